@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnscope.operators import classification as clf
 from churnscope.plans.scoring import evaluation_rows_for
+from churnscope.session import fresh_work_path
 from churnscope.sources.catalog import Tables
 
 
@@ -82,12 +83,13 @@ def threshold_metrics(spark: SparkSession, tables_dir: str, month=None) -> DataF
     return clf.threshold_sweep(_rows(spark, tables_dir, month))
 
 
-def model_evaluation_report(spark: SparkSession, tables_dir: str, out_dir: str, month=None) -> DataFrame:
+def model_evaluation_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None, month=None) -> DataFrame:
     """Write every model-quality table of month M under ``out_dir``.
 
     The evaluation rows are materialised once and each table reads that
     copy. Returns the comparison table.
     """
+    out_dir = out_dir or fresh_work_path(spark, "model_evaluation")
     base = f"{out_dir}/evaluation_rows"
     _rows(spark, tables_dir, month).write.mode("overwrite").parquet(base)
     rows = spark.read.parquet(base)

@@ -15,6 +15,7 @@ from churnscope.operators.distribution import grid_counts, histogram
 from churnscope.operators.quantiles import exact_quantiles
 from churnscope.plans.features import (
     feature_table,
+    write_feature_table,
     quantile_cut_rows,
     rfm_class_rows,
     with_row_features,
@@ -22,6 +23,7 @@ from churnscope.plans.features import (
 from churnscope.plans.scoring import scored_features
 from churnscope.schema import FEATURES, KNOWN_SEGMENTS
 from churnscope.sources.accounts import clean_accounts, clean_month, resolve_month
+from churnscope.session import fresh_work_path
 from churnscope.sources.catalog import Tables
 
 FEATURE_EXPORT_COLUMNS = [
@@ -121,24 +123,26 @@ def quantile_cut(spark, tables_dir, month=None, column: str = "rfm_frequency", q
 
 
 def build_feature_table(spark, tables_dir, month=None, out_path: str | None = None) -> DataFrame:
-    """Feature table of month M; written partitioned by month when ``out_path``."""
-    feats = month_features(spark, tables_dir, month)
-    if out_path:
-        from churnscope.plans.features import write_feature_table
-
-        write_feature_table(feats, out_path)
-        raw = Tables(spark, tables_dir).raw_accounts()
-        m = resolve_month(raw, month)
-        return spark.read.parquet(out_path).where(F.col("snapshot_month") == F.lit(m))
-    return feats
+    """Write the feature table of month M partitioned by month and return it
+    read back (the month's partition only)."""
+    raw = Tables(spark, tables_dir).raw_accounts()
+    m = resolve_month(raw, month)
+    feats = feature_table(clean_month(clean_accounts(raw), m))
+    out_path = out_path or fresh_work_path(spark, "features")
+    write_feature_table(feats, out_path)
+    return spark.read.parquet(out_path).where(F.col("snapshot_month") == F.lit(m)).select(*feats.columns)
 
 
 def feature_export_of(feats: DataFrame) -> DataFrame:
     return feats.select(*[c for c in FEATURE_EXPORT_COLUMNS if c in feats.columns])
 
 
-def feature_export(spark, tables_dir, month=None) -> DataFrame:
-    return feature_export_of(month_features(spark, tables_dir, month))
+def feature_export(spark, tables_dir, month=None, out_path: str | None = None) -> DataFrame:
+    """Write the analyst's feature columns of month M to a folder and return
+    them read back."""
+    out_path = out_path or fresh_work_path(spark, "feature_export")
+    feature_export_of(month_features(spark, tables_dir, month)).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 # ---- summaries --------------------------------------------------------------

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from churnscope.schema import QUADRANTS, Q_TOP
 from churnscope.plans.scoring import SCORED_COLUMNS, scored_features
+from churnscope.session import fresh_work_path
 from churnscope.sources.catalog import Tables
 
 
@@ -192,7 +193,7 @@ def score_bands(spark: SparkSession, tables_dir: str, month=None) -> DataFrame:
     return score_bands_of(_scored(spark, tables_dir, month))
 
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str, month=None,
+def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None, month=None,
                       flt: AccountFilter = NO_FILTER) -> DataFrame:
     """Recompute the overview for a selection and write its tables.
 
@@ -201,6 +202,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str, month=
     Writes quadrant_counts, churn_by_segment, top20_priority and kpis under
     ``out_dir`` and returns the KPI row read back.
     """
+    out_dir = out_dir or fresh_work_path(spark, "dashboard")
     sel_path = f"{out_dir}/selection"
     filtered(_scored(spark, tables_dir, month), flt).write.mode("overwrite").parquet(sel_path)
     sel = spark.read.parquet(sel_path)

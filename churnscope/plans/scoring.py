@@ -13,6 +13,7 @@ from churnscope.functions import features as fx
 from churnscope.operators.quantiles import exact_quantiles, quantile_cut
 from churnscope.plans.features import feature_table
 from churnscope.sources.accounts import clean_accounts, clean_month, resolve_month
+from churnscope.session import fresh_work_path
 from churnscope.sources.catalog import Tables
 from churnscope.sources.scores import latest_scores, models_by_role
 
@@ -67,9 +68,13 @@ def scored_features(tables: Tables, month: dt.date | str | None = None, approxim
     return with_quadrant_and_decile(joined, approximate=approximate)
 
 
-def scored_accounts(spark: SparkSession, tables_dir: str, month: dt.date | str | None = None) -> DataFrame:
-    """The scored table of month M: one row per account with a champion score."""
-    return scored_features(Tables(spark, tables_dir), month).select(*SCORED_COLUMNS)
+def scored_accounts(spark: SparkSession, tables_dir: str, month: dt.date | str | None = None,
+                    out_path: str | None = None) -> DataFrame:
+    """Write the scored table of month M (one row per account with a champion
+    score) partitioned by region, and return it read back."""
+    out_path = out_path or fresh_work_path(spark, "scored_accounts")
+    write_scored_accounts(scored_features(Tables(spark, tables_dir), month).select(*SCORED_COLUMNS), out_path)
+    return spark.read.parquet(out_path).select(*SCORED_COLUMNS)
 
 
 def write_scored_accounts(scored: DataFrame, path: str) -> None:

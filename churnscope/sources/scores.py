@@ -66,3 +66,25 @@ def latest_scores(score_log: DataFrame, model_ids: list[int], month: dt.date) ->
         .agg(F.max(F.struct("scored_at", "score_id", "score")).alias("p"))
     )
     return picked.select("cliente_id", "model_id", F.col("p.score").alias("score"))
+
+
+def latest_scores_by_month(score_log: DataFrame, model_ids: list[int], months: list[dt.date] | None = None) -> DataFrame:
+    """Latest non-null score per (cliente_id, model_id, calendar month).
+
+    Same rule as :func:`latest_scores`, for every month at once (or the
+    listed ones): one grouped pass with map-side reduction of the hot key.
+    """
+    rows = score_log.where(F.col("model_id").isin(model_ids) & F.col("score").isNotNull())
+    if months:
+        cond = None
+        for m in months:
+            start, end = month_range(m)
+            c = (F.col("scored_at") >= F.lit(start).cast("timestamp_ntz")) & (
+                F.col("scored_at") < F.lit(end).cast("timestamp_ntz")
+            )
+            cond = c if cond is None else cond | c
+        rows = rows.where(cond)
+    picked = rows.groupBy(
+        "cliente_id", "model_id", F.trunc(F.col("scored_at").cast("date"), "month").alias("month")
+    ).agg(F.max(F.struct("scored_at", "score_id", "score")).alias("p"))
+    return picked.select("cliente_id", "model_id", "month", F.col("p.score").alias("score"))
