@@ -13,6 +13,9 @@ time order, so it is built once here, in two levels:
    (at most buckets + groups rows) get a small window that turns them into
    offsets, joined back on (keys, bucket).
 
+The bucketed rows are checkpointed once, because every consumer must see
+the same bucket numbering.
+
 The inputs are normally already collapsed to distinct (key, value) rows with
 counts, so a value shared by a third of all rows is a single input row.
 """
@@ -24,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnscope.session import checkpoint_root
+
 _BUCKET = "_rt_bucket"
 
 
@@ -54,8 +59,15 @@ def running_totals(
     if buckets is None:
         buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort_exprs = [F.col(k).asc() for k in keys] + [_sort_col(o, d) for o, d in zip(order, desc)]
-    ranged = df.repartitionByRange(max(1, buckets), *sort_exprs).withColumn(
-        _BUCKET, F.spark_partition_id()
+    # The range partitioner samples its bounds, so two executions of the same
+    # exchange may number the buckets differently. The bucketed rows are
+    # therefore written once to the checkpoint folder, and the running sums,
+    # bucket totals and offsets all read that single copy.
+    checkpoint_root(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(max(1, buckets), *sort_exprs)
+        .withColumn(_BUCKET, F.spark_partition_id())
+        .checkpoint(eager=True)
     )
 
     agg = F.product if product else F.sum

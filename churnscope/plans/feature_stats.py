@@ -14,7 +14,11 @@ from churnscope.operators.distribution import box_stats as box_stats_op
 from churnscope.operators.distribution import grid_counts, histogram
 from churnscope.operators.quantiles import exact_quantiles
 from churnscope.plans.features import (
+    _edges_sql,
+    _qbin_sql,
+    feature_sql,
     feature_table,
+    row_feature_sql,
     write_feature_table,
     quantile_cut_rows,
     rfm_class_rows,
@@ -122,15 +126,30 @@ def quantile_cut(spark, tables_dir, month=None, column: str = "rfm_frequency", q
     return quantile_cut_rows(_clean_month(spark, tables_dir, month), column, q)
 
 
+FEATURE_TABLE_COLUMNS = [
+    "cliente_id",
+    "snapshot_month",
+    "rfm_total",
+    "rfm_segmento",
+    "engagement_score",
+    "friccion_score",
+    "profundidad_producto",
+    "ltv_estimado",
+    "mrr",
+    "nps_categoria",
+]
+
+
 def build_feature_table(spark, tables_dir, month=None, out_path: str | None = None) -> DataFrame:
-    """Write the feature table of month M partitioned by month and return it
-    read back (the month's partition only)."""
+    """Write the full feature table of month M (every clean and derived
+    column) partitioned by month, and return its headline columns read back
+    from the month's partition."""
     raw = Tables(spark, tables_dir).raw_accounts()
     m = resolve_month(raw, month)
     feats = feature_table(clean_month(clean_accounts(raw), m))
     out_path = out_path or fresh_work_path(spark, "features")
     write_feature_table(feats, out_path)
-    return spark.read.parquet(out_path).where(F.col("snapshot_month") == F.lit(m)).select(*feats.columns)
+    return spark.read.parquet(out_path).where(F.col("snapshot_month") == F.lit(m)).select(*FEATURE_TABLE_COLUMNS)
 
 
 def feature_export_of(feats: DataFrame) -> DataFrame:
@@ -279,3 +298,101 @@ def feature_density(spark, tables_dir, reference_month=None, month=None, column:
 def scatter_grid(spark, tables_dir, month=None, bx: int = 50, by: int = 50) -> DataFrame:
     scored = scored_features(Tables(spark, tables_dir), month)
     return grid_counts(scored, "ltv_estimado", "churn_score", bx, by, "cuadrante")
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------
+
+FE_RFM_RAW_SQL = row_feature_sql("SELECT cliente_id, rfm_recency, rfm_frequency, rfm_monetary, mrr FROM f0")
+FE_RFM_SCORES_SQL = feature_sql(
+    "SELECT cliente_id, rfm_recency_score, rfm_frequency_score, rfm_monetary_score, rfm_total FROM feat"
+)
+FE_RFM_SEGMENT_SQL = feature_sql("SELECT cliente_id, rfm_r, rfm_f, rfm_m, rfm_segmento FROM feat")
+FE_RFM_CLASS_SQL = feature_sql(
+    """SELECT cliente_id,
+  CASE WHEN rfm_r >= 4 AND rfm_f >= 4 AND rfm_m >= 4 THEN 'VIP'
+       WHEN rfm_r >= 4 AND rfm_f >= 4 THEN 'Fiel activo'
+       WHEN rfm_r >= 4 THEN 'Reciente'
+       WHEN rfm_m >= 4 THEN 'Ballena'
+       WHEN rfm_r >= 3 THEN 'En riesgo'
+       WHEN rfm_r <= 2 AND rfm_f <= 2 THEN 'Dormido'
+       ELSE 'Perdido' END AS rfm_clase
+FROM feat"""
+)
+FE_CHANGE_SIGNALS_SQL = row_feature_sql("SELECT cliente_id, delta_logins, pct_cambio_logins, delta_nps FROM f0")
+FE_FRICTION_SQL = row_feature_sql(
+    "SELECT cliente_id, tasa_resolucion, tasa_completacion, tickets_sin_resolver, friccion_score FROM f0"
+)
+FE_DEPTH_SQL = row_feature_sql("SELECT cliente_id, profundidad_producto FROM f0")
+FE_CONTRACT_SQL = row_feature_sql("SELECT cliente_id, en_periodo_renovacion, contrato_vencido FROM f0")
+FE_ENGAGEMENT_SQL = feature_sql("SELECT cliente_id, engagement_score FROM feat")
+FE_LTV_SQL = row_feature_sql("SELECT cliente_id, ltv_estimado, mrr FROM f0")
+FE_ONEHOT_SQL = row_feature_sql("SELECT cliente_id, seg_Enterprise, seg_SMB, seg_Startup, seg_Individual FROM f0")
+FE_NPS_CATEGORY_SQL = row_feature_sql("SELECT cliente_id, nps_categoria FROM f0")
+QUANTILE_CUT_SQL = row_feature_sql(
+    "SELECT cliente_id, rfm_frequency AS value, "
+    + _qbin_sql("rfm_frequency", "e")
+    + " AS bin, greatest(len(e) - 1, 1)::INTEGER AS n_bins FROM f0, (SELECT "
+    + _edges_sql("rfm_frequency", 5)
+    + " AS e FROM f0)"
+)
+BUILD_FEATURE_TABLE_SQL = feature_sql(
+    "SELECT cliente_id, snapshot_month, rfm_total, rfm_segmento, engagement_score, friccion_score, "
+    "profundidad_producto, ltv_estimado, mrr, nps_categoria FROM feat"
+)
+FEATURE_EXPORT_SQL = feature_sql(f"SELECT {', '.join(FEATURE_EXPORT_COLUMNS)} FROM feat")
+RFM_BY_SEGMENT_SQL = feature_sql(
+    """SELECT segmento, round_even(avg(rfm_total), 2) AS rfm_total,
+  round_even(avg(rfm_recency_score), 2) AS rfm_recency_score,
+  round_even(avg(rfm_frequency_score), 2) AS rfm_frequency_score,
+  round_even(avg(rfm_monetary_score), 2) AS rfm_monetary_score
+FROM feat WHERE segmento IS NOT NULL GROUP BY segmento"""
+)
+RFM_HEATMAP_SQL = feature_sql(
+    "SELECT segmento, rfm_total, count(*) AS n FROM feat "
+    "WHERE segmento IS NOT NULL AND rfm_total IS NOT NULL GROUP BY segmento, rfm_total"
+)
+_FRICTION_MEANS = """round_even(avg(friccion_score), 3) AS friccion_score,
+  round_even(avg(tasa_resolucion), 3) AS tasa_resolucion,
+  round_even(avg(tickets_sin_resolver), 3) AS tickets_sin_resolver"""
+FRICTION_BY_SEGMENT_SQL = row_feature_sql(
+    f"SELECT segmento, {_FRICTION_MEANS} FROM f0 WHERE segmento IS NOT NULL GROUP BY segmento"
+)
+FRICTION_BY_REGION_SQL = row_feature_sql(
+    f"""SELECT *, row_number() OVER (ORDER BY friccion_score DESC, region ASC)::INTEGER AS rank FROM (
+  SELECT region, {_FRICTION_MEANS} FROM f0 WHERE region IS NOT NULL GROUP BY region)"""
+)
+LTV_DESCRIBE_SQL = row_feature_sql(
+    """SELECT segmento, count(*) AS count, round_even(avg(ltv_estimado), 0) AS mean,
+  round_even(stddev_samp(ltv_estimado), 0) AS std, round_even(min(ltv_estimado), 0) AS min,
+  round_even(quantile_cont(ltv_estimado, 0.25), 0) AS p25, round_even(quantile_cont(ltv_estimado, 0.5), 0) AS p50,
+  round_even(quantile_cont(ltv_estimado, 0.75), 0) AS p75, round_even(max(ltv_estimado), 0) AS max
+FROM f0 WHERE segmento IS NOT NULL GROUP BY segmento"""
+)
+CHURN_CORRELATION_SQL = row_feature_sql(
+    "SELECT variable, correlacion, row_number() OVER (ORDER BY correlacion ASC NULLS LAST, variable ASC)::INTEGER AS rank FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{v}' AS variable, CASE WHEN var_pop({v}) FILTER (WHERE churn IS NOT NULL) = 0 "
+        f"OR var_pop(churn) FILTER (WHERE {v} IS NOT NULL) = 0 THEN NULL ELSE corr({v}, churn) END AS correlacion FROM f0"
+        for v in CORRELATION_VARIABLES
+    )
+    + ")"
+)
+BOX_STATS_SQL = row_feature_sql(
+    """, longv AS (
+  """
+    + " UNION ALL ".join(
+        f"SELECT '{v}' AS variable, CAST({g} AS VARCHAR) AS grupo, CAST({v} AS DOUBLE) AS value FROM f0 "
+        f"WHERE {g} IS NOT NULL AND {v} IS NOT NULL"
+        for v, g in BOX_PAIRS
+    )
+    + """
+), qs AS (
+  SELECT variable, grupo, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS mediana,
+         quantile_cont(value, 0.75) AS q3 FROM longv GROUP BY variable, grupo
+)
+SELECT l.variable, l.grupo, count(*) AS n, q1, mediana, q3,
+  min(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1)) AS bigote_inf,
+  max(value) FILTER (WHERE value <= q3 + 1.5 * (q3 - q1)) AS bigote_sup,
+  count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)) AS n_atipicos
+FROM longv l JOIN qs USING (variable, grupo) GROUP BY l.variable, l.grupo, q1, mediana, q3"""
+)

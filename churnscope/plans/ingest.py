@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.functions.parsing import normalize_header
+from churnscope.plans.features import CLEAN_ROWS_SQL
+from churnscope.schema import COUNT_COLUMNS
 from churnscope.sources.accounts import clean_accounts, coercion_report, write_clean_accounts
 from churnscope.session import fresh_work_path
 from churnscope.sources.catalog import Tables
@@ -82,3 +84,35 @@ def export_table(spark: SparkSession, tables_dir: str, out_path: str | None = No
     clean = clean_accounts(Tables(spark, tables_dir).raw_accounts()).select(*EXPORT_COLUMNS)
     write_export(clean, out_path, fmt, partition_by)
     return read_exported(spark, out_path, clean.schema, fmt, partition_by)
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------
+
+INGEST_ACCOUNTS_SQL = f"WITH {CLEAN_ROWS_SQL}\nSELECT * FROM clean"
+EXPORT_TABLE_SQL = f"WITH {CLEAN_ROWS_SQL}\nSELECT {', '.join(EXPORT_COLUMNS)} FROM clean"
+MERGE_MONTHLY_EXPORT_SQL = f"""WITH {CLEAN_ROWS_SQL},
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cliente_id ORDER BY snapshot_month DESC) AS _rn FROM clean) WHERE _rn = 1)
+SELECT cliente_id, snapshot_month AS last_month, snapshot_month = (SELECT max(snapshot_month) FROM clean) AS is_active,
+  segmento, region, tenure_meses, plan_precio, num_usuarios, churn, tiempo_al_evento, exported_at
+FROM latest"""
+COERCE_NUMERIC_SQL = " UNION ALL ".join(
+    [
+        f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_null, 0::BIGINT AS n_unparsable,
+  count(*) FILTER (WHERE {c} IS NULL) AS n_zeroed, count(*) FILTER (WHERE COALESCE({c}, 0) < 0) AS n_negative,
+  min(COALESCE({c}, 0))::DOUBLE AS min_value, max(COALESCE({c}, 0))::DOUBLE AS max_value FROM accounts"""
+        for c in COUNT_COLUMNS
+    ]
+    + [
+        """SELECT 'tiempo_al_evento', count(*) FILTER (WHERE tiempo_al_evento IS NULL OR isnan(tiempo_al_evento)), 0,
+  count(*) FILTER (WHERE tiempo_al_evento IS NULL OR isnan(tiempo_al_evento)),
+  count(*) FILTER (WHERE COALESCE(CASE WHEN isnan(tiempo_al_evento) THEN NULL ELSE tiempo_al_evento END, 0) < 0),
+  min(COALESCE(CASE WHEN isnan(tiempo_al_evento) THEN NULL ELSE tiempo_al_evento END, 0)),
+  max(COALESCE(CASE WHEN isnan(tiempo_al_evento) THEN NULL ELSE tiempo_al_evento END, 0)) FROM accounts""",
+        r"""SELECT 'plan_precio', count(*) FILTER (WHERE plan_precio IS NULL),
+  count(*) FILTER (WHERE plan_precio IS NOT NULL AND NOT regexp_full_match(regexp_replace(plan_precio, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+(\.[0-9]+)?')),
+  count(*) FILTER (WHERE plan_precio IS NULL OR NOT regexp_full_match(regexp_replace(plan_precio, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+(\.[0-9]+)?')),
+  count(*) FILTER (WHERE p < 0), min(p), max(p)
+FROM (SELECT plan_precio, CASE WHEN regexp_full_match(regexp_replace(plan_precio, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+(\.[0-9]+)?')
+      THEN CAST(regexp_replace(plan_precio, '^\s+|\s+$', '', 'g') AS DOUBLE) ELSE 0.0 END AS p FROM accounts)""",
+    ]
+)

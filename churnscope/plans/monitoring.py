@@ -13,7 +13,7 @@ from churnscope.functions.features import psi_label
 from churnscope.operators.bootstrap import paired_auc_bootstrap
 from churnscope.operators.classification import auc_roc
 from churnscope.operators.drift import ks_two_sample, psi_table
-from churnscope.plans.features import feature_table
+from churnscope.plans.features import CLEAN_ROWS_SQL, EARLIEST_MONTH_SQL, LATEST_MONTH_SQL, feature_table
 from churnscope.plans.scoring import champion_ids, evaluation_rows_for
 from churnscope.schema import FEATURES
 from churnscope.sources.accounts import clean_accounts, month_bounds, resolve_month
@@ -289,3 +289,58 @@ def score_log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.when(F.col("_known").isNull(), F.col("ids")).otherwise(0)).cast("bigint").alias("n_orphan"),
         F.count(F.lit(1)).alias("n_accounts"),
     )
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------
+
+_PSI_BIN_SQL = (
+    "CASE WHEN score >= 0 AND score <= 1 THEN ("
+    + " + ".join(f"(score >= {i / 10})::INTEGER" for i in range(1, 10))
+    + ") END"
+)
+_MONTHLY_SCORES_SQL = f"""WITH {CLEAN_ROWS_SQL},
+ms AS (
+  SELECT cliente_id, m AS month, score FROM (
+    SELECT cliente_id, score, date_trunc('month', scored_at)::DATE AS m,
+           row_number() OVER (PARTITION BY cliente_id, model_id, date_trunc('month', scored_at)
+                              ORDER BY scored_at DESC, score_id DESC) AS _rn
+    FROM score_log
+    WHERE model_id IN (SELECT model_id FROM model_registry WHERE role = 'champion') AND score IS NOT NULL
+  ) WHERE _rn = 1
+),
+sr AS (SELECT c.snapshot_month AS month, ms.score FROM clean c JOIN ms ON c.cliente_id = ms.cliente_id AND c.snapshot_month = ms.month),
+b AS (SELECT month, {_PSI_BIN_SQL} AS bin FROM sr),
+tot AS (SELECT month, count(*) AS n FROM b GROUP BY month),
+cnt AS (SELECT month, bin, count(*) AS c FROM b WHERE bin IS NOT NULL GROUP BY month, bin),
+sh AS (SELECT t.month, g.bin, t.n, CASE WHEN COALESCE(cnt.c, 0) = 0 THEN 1e-4 ELSE cnt.c / t.n END AS share
+       FROM tot t CROSS JOIN range(10) g(bin) LEFT JOIN cnt ON cnt.month = t.month AND cnt.bin = g.bin),
+ref AS (SELECT bin, share AS e FROM sh WHERE month = {EARLIEST_MONTH_SQL}),
+per AS (SELECT sh.month, sh.bin, sh.n, ref.e AS share_ref, sh.share AS share_act,
+               (sh.share - ref.e) * ln(sh.share / ref.e) AS term FROM sh JOIN ref USING (bin))"""
+
+PSI_SQL = (
+    _MONTHLY_SCORES_SQL
+    + f"""
+SELECT bin::INTEGER AS bin, share_ref, share_act, sum(term) OVER () AS psi
+FROM per WHERE month = {LATEST_MONTH_SQL}"""
+)
+PSI_BY_PERIOD_SQL = (
+    _MONTHLY_SCORES_SQL
+    + f"""
+SELECT month AS periodo, n, sum(term) AS psi,
+  CASE WHEN sum(term) < 0.10 THEN 'Estable' WHEN sum(term) < 0.20 THEN 'Leve' ELSE 'Reentrenar' END AS etiqueta
+FROM per WHERE month > {EARLIEST_MONTH_SQL} GROUP BY month, n"""
+)
+SCORE_LOG_QUALITY_SQL = """WITH d AS (
+  SELECT DISTINCT model_id, scored_at::DATE AS dia, cliente_id, score_id,
+         ingested_at > scored_at + INTERVAL 24 HOUR AS late, score IS NULL AS null_score
+  FROM score_log
+),
+r AS (SELECT model_id, scored_at::DATE AS dia, count(*) AS n_rows, count(DISTINCT score_id) AS ids,
+             count(DISTINCT cliente_id) AS n_accounts FROM score_log GROUP BY ALL),
+k AS (SELECT DISTINCT cliente_id FROM accounts)
+SELECT r.model_id, r.dia, r.n_rows, r.n_rows - r.ids AS n_repeated,
+  count(*) FILTER (WHERE d.late) AS n_late, count(*) FILTER (WHERE d.null_score) AS n_null_score,
+  count(*) FILTER (WHERE k.cliente_id IS NULL) AS n_orphan, r.n_accounts
+FROM r JOIN d USING (model_id, dia) LEFT JOIN k ON k.cliente_id = d.cliente_id
+GROUP BY r.model_id, r.dia, r.n_rows, r.ids, r.n_accounts"""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.schema import QUADRANTS, Q_TOP
-from churnscope.plans.scoring import SCORED_COLUMNS, scored_features
+from churnscope.plans.scoring import SCORED_COLUMNS, scored_features, scored_sql
 from churnscope.session import fresh_work_path
 from churnscope.sources.catalog import Tables
 
@@ -211,3 +211,55 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     top20_of(sel).write.mode("overwrite").parquet(f"{out_dir}/top20_priority")
     kpis(sel).write.mode("overwrite").parquet(f"{out_dir}/kpis")
     return spark.read.parquet(f"{out_dir}/kpis")
+
+
+# ---- reference SQL (DuckDB), default filter ----------------------------------
+
+_DEFAULT_FILTER = (
+    "churn_score BETWEEN 0.0 AND 1.0 AND ltv_estimado >= 0.0 AND cuadrante IN "
+    "('Máxima Prioridad', 'Intervención Ligera', 'Proteger Relación', 'Monitoreo Pasivo')"
+)
+GLOBAL_FILTER_SQL = scored_sql(
+    f"SELECT cliente_id, segmento, region, churn, ltv_estimado, mrr, churn_score, cuadrante, decil_riesgo, "
+    f"mrr_en_riesgo FROM scored WHERE {_DEFAULT_FILTER}"
+)
+KPI_SUMMARY_SQL = scored_sql(
+    f"""SELECT count(*) AS total_clientes, COALESCE(sum(churn), 0)::BIGINT AS churners,
+  CASE WHEN count(*) > 0 THEN COALESCE(sum(churn), 0) / count(*) ELSE 0.0 END AS tasa_churn,
+  COALESCE(sum(mrr), 0.0) AS mrr_total,
+  COALESCE(sum(mrr) FILTER (WHERE churn = 1), 0.0) AS mrr_en_riesgo_real,
+  CASE WHEN COALESCE(sum(mrr), 0.0) = 0 THEN NULL
+       ELSE 100.0 * COALESCE(sum(mrr) FILTER (WHERE churn = 1), 0.0) / sum(mrr) END AS pct_mrr_riesgo,
+  COALESCE(sum(mrr * churn_score), 0.0) AS mrr_en_riesgo_score
+FROM scored WHERE {_DEFAULT_FILTER}"""
+)
+QUADRANT_COUNTS_SQL = scored_sql(f"SELECT cuadrante, count(*) AS n FROM scored WHERE {_DEFAULT_FILTER} GROUP BY cuadrante")
+CHURN_BY_SEGMENT_SQL = scored_sql(
+    f"""SELECT segmento, count(*) AS n, avg(churn) AS tasa_churn, 100.0 * avg(churn) AS tasa_pct
+FROM scored WHERE segmento IS NOT NULL AND {_DEFAULT_FILTER} GROUP BY segmento"""
+)
+VALUE_COUNTS_SQL = scored_sql(
+    f"""SELECT 'segmento' AS dimension, segmento AS value, count(*) AS n_total,
+  count(*) FILTER (WHERE {_DEFAULT_FILTER}) AS n_selected FROM scored GROUP BY segmento
+UNION ALL
+SELECT 'region' AS dimension, region AS value, count(*) AS n_total,
+  count(*) FILTER (WHERE {_DEFAULT_FILTER}) AS n_selected FROM scored GROUP BY region"""
+)
+TOP20_PRIORITY_SQL = scored_sql(
+    f"""SELECT row_number() OVER (ORDER BY churn_score DESC, cliente_id ASC)::INTEGER AS rank, cliente_id, segmento,
+  region, churn_score, ltv_estimado, mrr, dias_renovacion, delta_nps, friccion_score
+FROM scored WHERE cuadrante = 'Máxima Prioridad' AND {_DEFAULT_FILTER}
+ORDER BY churn_score DESC, cliente_id ASC LIMIT 20"""
+)
+SCORE_BANDS_SQL = scored_sql(
+    """, bands AS (
+  SELECT 'alto' AS banda, cliente_id, churn_score FROM scored WHERE churn_score > 0.65
+  UNION ALL SELECT 'medio', cliente_id, churn_score FROM scored WHERE churn_score > 0.35 AND churn_score <= 0.65
+  UNION ALL SELECT 'bajo', cliente_id, churn_score FROM scored WHERE churn_score < 0.20
+  UNION ALL SELECT 'pool_cf', cliente_id, churn_score FROM scored WHERE churn_score > 0.55
+)
+SELECT banda, cliente_id, churn_score, band_size FROM (
+  SELECT *, row_number() OVER (PARTITION BY banda ORDER BY cliente_id) AS _rn,
+         count(*) OVER (PARTITION BY banda) AS band_size FROM bands
+) WHERE _rn <= 50"""
+)

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from churnscope.functions import features as fx
 from churnscope.operators.quantiles import exact_quantiles, quantile_cut
-from churnscope.plans.features import feature_table
+from churnscope.plans.features import (
+    CLEAN_ROWS_SQL,
+    FEATURE_TABLE_SQL,
+    LATEST_MONTH_SQL,
+    _edges_sql,
+    _qbin_sql,
+    feature_table,
+)
 from churnscope.sources.accounts import clean_accounts, clean_month, resolve_month
 from churnscope.session import fresh_work_path
 from churnscope.sources.catalog import Tables
@@ -114,3 +121,70 @@ def evaluation_rows_for(tables: Tables, month: dt.date | str | None = None) -> D
 
 def evaluation_rows(spark: SparkSession, tables_dir: str, month: dt.date | str | None = None) -> DataFrame:
     return evaluation_rows_for(Tables(spark, tables_dir), month)
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------
+
+SCORED_ROWS_SQL = (
+    """,
+champ_scores AS (
+  SELECT cliente_id, score AS churn_score FROM (
+    SELECT cliente_id, score,
+           row_number() OVER (PARTITION BY cliente_id, model_id ORDER BY scored_at DESC, score_id DESC) AS _rn
+    FROM score_log
+    WHERE model_id IN (SELECT model_id FROM model_registry WHERE role = 'champion')
+      AND score IS NOT NULL AND date_trunc('month', scored_at) = {month}
+  ) WHERE _rn = 1
+),
+s0 AS (SELECT feat.*, champ_scores.churn_score FROM feat JOIN champ_scores USING (cliente_id)),
+sq AS (SELECT quantile_cont(ltv_estimado, 0.5) AS ltv_median, """
+    + _edges_sql("churn_score", 10)
+    + """ AS e_d FROM s0),
+scored AS (
+  SELECT s0.*,
+    CASE WHEN s0.churn_score >= 0.40 AND s0.ltv_estimado >= ltv_median THEN 'Máxima Prioridad'
+         WHEN s0.churn_score >= 0.40 THEN 'Intervención Ligera'
+         WHEN s0.ltv_estimado >= ltv_median THEN 'Proteger Relación'
+         ELSE 'Monitoreo Pasivo' END AS cuadrante,
+    """
+    + _qbin_sql("s0.churn_score", "e_d")
+    + """ AS decil_riesgo,
+    s0.mrr * s0.churn_score AS mrr_en_riesgo
+  FROM s0, sq
+)"""
+)
+
+EVALUATION_ROWS_SQL = """,
+roles AS (SELECT model_id, role FROM model_registry WHERE role IN ('champion', 'challenger')),
+picked AS (
+  SELECT cliente_id, model_id, score FROM (
+    SELECT cliente_id, model_id, score,
+           row_number() OVER (PARTITION BY cliente_id, model_id ORDER BY scored_at DESC, score_id DESC) AS _rn
+    FROM score_log
+    WHERE model_id IN (SELECT model_id FROM roles) AND score IS NOT NULL
+      AND date_trunc('month', scored_at) = {month}
+  ) WHERE _rn = 1
+),
+ev AS (
+  SELECT c.cliente_id, roles.role AS model, c.churn AS y, picked.score
+  FROM clean c JOIN picked USING (cliente_id) JOIN roles USING (model_id)
+  WHERE c.snapshot_month = {month}
+)"""
+
+
+def scored_sql(select: str, month: str = LATEST_MONTH_SQL) -> str:
+    """Reference statement over the scored rows ``scored`` of a month."""
+    body = FEATURE_TABLE_SQL + SCORED_ROWS_SQL
+    return f"WITH {CLEAN_ROWS_SQL},\n{body.replace('{month}', month)}\n{select}"
+
+
+def evaluation_sql(select: str, month: str = LATEST_MONTH_SQL) -> str:
+    """Reference statement over the evaluation rows ``ev`` of a month."""
+    return f"WITH {CLEAN_ROWS_SQL}{EVALUATION_ROWS_SQL.replace('{month}', month)}\n{select}"
+
+
+SCORED_ACCOUNTS_SQL = scored_sql(
+    "SELECT cliente_id, segmento, region, churn, ltv_estimado, mrr, churn_score, cuadrante, decil_riesgo, mrr_en_riesgo FROM scored"
+)
+RISK_DECILES_SQL = scored_sql("SELECT cliente_id, churn_score, decil_riesgo FROM scored")
+EVALUATION_ROWS_REFERENCE_SQL = evaluation_sql("SELECT cliente_id, model, y, score FROM ev")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.operators.survival import kaplan_meier, survival_at
-from churnscope.plans.scoring import scored_features
+from churnscope.plans.features import CLEAN_ROWS_SQL, LATEST_MONTH_SQL
+from churnscope.plans.scoring import scored_features, scored_sql
 from churnscope.sources.accounts import clean_accounts, clean_month, resolve_month
 from churnscope.session import fresh_work_path
 from churnscope.sources.catalog import Tables
@@ -162,3 +163,73 @@ def survival_uplift_report(spark: SparkSession, tables_dir: str, out_dir: str |
     campaign_effect_of(campaign_outcomes(tables)).write.mode("overwrite").parquet(f"{out_dir}/campaign_effect")
     km_horizons_of(rows).write.mode("overwrite").parquet(f"{out_dir}/km_horizons")
     return spark.read.parquet(f"{out_dir}/km_horizons")
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------
+
+
+def _km_sql(source: str, group: str | None) -> str:
+    """Kaplan-Meier curve of ``source`` rows (tiempo_al_evento, churn[, grupo])."""
+    g = f"{group} AS grupo, " if group else ""
+    gk = "grupo, " if group else ""
+    part = "PARTITION BY grupo " if group else ""
+    return f""", kc AS (SELECT {g}tiempo_al_evento AS t, count(*) AS n, sum(churn) AS d FROM {source} GROUP BY ALL),
+kr AS (SELECT {gk}t, d, sum(n) OVER ({part}ORDER BY t DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS at_risk FROM kc),
+ke AS (SELECT {gk}t, at_risk::BIGINT AS at_risk, d::BIGINT AS deaths, 1 - d / at_risk AS f FROM kr WHERE d > 0),
+km AS (
+  SELECT DISTINCT {gk}0.0 AS t, NULL::BIGINT AS at_risk, NULL::BIGINT AS deaths, 1.0 AS survival FROM kc
+  UNION ALL
+  SELECT {gk}t, at_risk, deaths,
+         product(f) OVER ({part}ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS survival FROM ke
+)"""
+
+
+_CLEAN_MONTH = f"""WITH {CLEAN_ROWS_SQL},
+cm AS (SELECT * FROM clean WHERE snapshot_month = {LATEST_MONTH_SQL})"""
+
+KM_GLOBAL_SQL = _CLEAN_MONTH + _km_sql("cm", None) + "\nSELECT t, at_risk, deaths, survival FROM km"
+KM_HORIZONS_SQL = (
+    _CLEAN_MONTH
+    + _km_sql("cm", None)
+    + """
+SELECT h AS horizonte, min(t) AS t_evento, arg_min(survival, t) AS supervivencia
+FROM km, (VALUES (30), (60), (90), (180), (365)) hs(h) WHERE t >= h GROUP BY h"""
+)
+KM_90D_BY_SEGMENT_SQL = (
+    _CLEAN_MONTH
+    + ", cs AS (SELECT * FROM cm WHERE segmento IS NOT NULL)"
+    + _km_sql("cs", "segmento")
+    + """
+SELECT s.grupo AS segmento,
+  COALESCE((SELECT arg_min(survival, t) FROM km k WHERE k.grupo = s.grupo AND k.t >= 90),
+           (SELECT arg_max(survival, t) FROM km k WHERE k.grupo = s.grupo)) AS supervivencia_90d,
+  s.n
+FROM (SELECT segmento AS grupo, count(*) AS n FROM cs GROUP BY segmento) s"""
+)
+KM_BY_GROUP_SQL = scored_sql(
+    ", big AS (SELECT * FROM scored WHERE segmento IS NOT NULL AND segmento IN "
+    "(SELECT segmento FROM scored WHERE segmento IS NOT NULL GROUP BY segmento HAVING count(*) >= 10))"
+    + _km_sql("big", "segmento")
+    + "\nSELECT grupo, t, at_risk, deaths, survival FROM km"
+)
+CAMPAIGN_EFFECT_SQL = f"""WITH {CLEAN_ROWS_SQL},
+ca AS (SELECT DISTINCT * FROM campaign_assignments),
+per AS (SELECT campaign, cliente_id, count(DISTINCT arm) AS arms, min(arm) AS arm,
+               date_trunc('month', min(assigned_at))::DATE AS am FROM ca GROUP BY campaign, cliente_id),
+lastc AS (SELECT cliente_id, max(snapshot_month) AS lc FROM clean WHERE churn = 1 GROUP BY cliente_id),
+o AS (SELECT p.campaign, p.cliente_id, p.arm, c.segmento,
+             CASE WHEN l.lc IS NOT NULL AND l.lc >= p.am THEN 1 ELSE 0 END AS y
+      FROM per p JOIN clean c ON c.cliente_id = p.cliente_id AND c.snapshot_month = p.am
+      LEFT JOIN lastc l ON l.cliente_id = p.cliente_id
+      WHERE p.arms = 1),
+g AS (
+  SELECT campaign, segmento, arm, y FROM o WHERE segmento IS NOT NULL
+  UNION ALL SELECT campaign, '(todos)' AS segmento, arm, y FROM o
+)
+SELECT campaign, segmento,
+  count(*) FILTER (WHERE arm = 'tratamiento') AS n_tratamiento,
+  count(*) FILTER (WHERE arm = 'control') AS n_control,
+  avg(y) FILTER (WHERE arm = 'tratamiento') AS churn_tratamiento,
+  avg(y) FILTER (WHERE arm = 'control') AS churn_control,
+  avg(y) FILTER (WHERE arm = 'control') - avg(y) FILTER (WHERE arm = 'tratamiento') AS efecto
+FROM g GROUP BY campaign, segmento"""
