@@ -57,7 +57,10 @@ def histogram(
     counts = binned.groupBy(group_alias, "bin").agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy(group_alias).agg(F.sum("n").alias("_rows"))
     grid = totals.select(group_alias, "_rows", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    full = grid.join(counts, [group_alias, "bin"], "left")
+    # Null-safe on the group: a null group value is a group of its own.
+    cells = counts.select(F.col(group_alias).alias("_g"), F.col("bin").alias("_b"), "n")
+    cond = [F.col(group_alias).eqNullSafe(F.col("_g")), F.col("bin") == F.col("_b")]
+    full = grid.join(cells, cond, "left").select(group_alias, "_rows", "bin", "n")
     width = (hi_c - lo_c) / F.lit(float(bins))
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return full.select(
