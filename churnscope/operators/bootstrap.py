@@ -5,7 +5,7 @@ bootstrap: each account gets an independent Poisson(1) weight per replicate,
 drawn from a hash of (account, replicate, seed). Replicates are therefore
 reproducible, independent of row order and partitioning, and computed in
 parallel: the accounts are crossed with a fixed-size replicate range and
-every replicate's weighted AUC comes from distinct-score running totals
+every replicate's weighted AUC comes from running sums in score-rank order
 keyed by (replicate, model).
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.operators.running import running_totals
@@ -32,9 +32,20 @@ def poisson_weight(key_col: str, replicate_col: str, seed: int) -> F.Column:
     return w
 
 
-def weighted_auc(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """AUC per key from (keys..., score, pos_w, neg_w) weighted counts."""
-    cum = running_totals(rows, keys, ["score"], ["neg_w"])
+def weighted_auc_by_rank(counts: DataFrame, keys: list[str], chunk: int) -> DataFrame:
+    """AUC per key from (keys..., rank, pos_w, neg_w), rank = dense score rank.
+
+    Because the rank is a known integer, rows are bucketed by rank range
+    (rank // chunk), a pure function: no sampling, no checkpoint, and no
+    task holds more than ``chunk`` ranks of one replicate.
+    """
+    bucketed = counts.withColumn("_chunk", F.floor(F.col("rank") / chunk))
+    w_in = Window.partitionBy(*keys, "_chunk").orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = bucketed.select("*", F.sum("neg_w").over(w_in).alias("_in"))
+    totals = bucketed.groupBy(*keys, "_chunk").agg(F.sum("neg_w").alias("_tot"))
+    w_off = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_chunk", F.coalesce(F.sum("_tot").over(w_off), F.lit(0.0)).alias("_off"))
+    cum = within.join(offsets, [*keys, "_chunk"]).withColumn("cum_neg_w", F.col("_in") + F.col("_off"))
     return cum.groupBy(*keys).agg(
         F.sum(F.col("pos_w") * (F.col("cum_neg_w") - F.col("neg_w") / 2.0)).alias("_num"),
         F.sum("pos_w").alias("_p"),
@@ -42,22 +53,39 @@ def weighted_auc(rows: DataFrame, keys: list[str]) -> DataFrame:
     ).select(*keys, F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_num") / (F.col("_p") * F.col("_n"))).alias("auc"))
 
 
-def paired_auc_bootstrap(pairs: DataFrame, replicates: int = 1000, seed: int = 42) -> DataFrame:
+def _weighted_auc_one_window(weighted: DataFrame) -> DataFrame:
+    """AUC per (b, model) when a replicate's ranks fit one task.
+
+    Negatives strictly below and at-or-below each rank come from two frames
+    of the same window (one sort); their mean counts ties one half. The
+    final aggregate reuses the window's (b, model) partitioning.
+    """
+    neg = (F.col("w") * (1 - F.col("y"))).cast("double")
+    w = Window.partitionBy("b", "model").orderBy("rank")
+    below = F.coalesce(F.sum(neg).over(w.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    upto = F.sum(neg).over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = weighted.select(
+        "b", "model", (F.col("w") * F.col("y")).cast("double").alias("pos_w"), neg.alias("neg_w"),
+        ((below + upto) / 2.0).alias("_neg_mid"),
+    )
+    return rows.groupBy("b", "model").agg(
+        F.sum(F.col("pos_w") * F.col("_neg_mid")).alias("_num"), F.sum("pos_w").alias("_p"), F.sum("neg_w").alias("_n")
+    ).select("b", "model", F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_num") / (F.col("_p") * F.col("_n"))).alias("auc"))
+
+
+def paired_auc_bootstrap(pairs: DataFrame, replicates: int = 1000, seed: int = 42, chunk: int = 100_000) -> DataFrame:
     """Replicate AUC differences (champion - challenger).
 
     ``pairs`` holds (cliente_id, y, s_champ, s_chall), one row per account.
-    Returns (b, diff) for every replicate in which both classes appear.
+    Each model's distinct scores are ranked once (the order is the same in
+    every replicate); replicate rows then carry the rank instead of the
+    score. Returns (b, diff) for every replicate in which both classes
+    appear.
     """
     spark = pairs.sparkSession
-    reps = spark.range(replicates).select(F.col("id").cast("int").alias("b"))
-    # The replicate range has a fixed size: bounded broadcast.
-    weighted = pairs.crossJoin(F.broadcast(reps)).select(
-        "b", "y", "s_champ", "s_chall", poisson_weight("cliente_id", "b", seed).alias("w")
-    ).where(F.col("w") > 0)
-    long = weighted.select(
-        "b",
+    long = pairs.select(
+        "cliente_id",
         "y",
-        "w",
         F.inline(
             F.array(
                 F.struct(F.lit("champion").alias("model"), F.col("s_champ").alias("score")),
@@ -65,11 +93,25 @@ def paired_auc_bootstrap(pairs: DataFrame, replicates: int = 1000, seed: int = 4
             )
         ),
     )
-    counts = long.groupBy("b", "model", "score").agg(
-        F.sum(F.col("w") * F.col("y")).cast("double").alias("pos_w"),
-        F.sum(F.col("w") * (1 - F.col("y"))).cast("double").alias("neg_w"),
+    distinct = long.select("model", "score").distinct().withColumn("_one", F.lit(1).cast("bigint"))
+    ranks = running_totals(distinct, ["model"], ["score"], ["_one"]).select(
+        "model", "score", F.col("cum__one").alias("rank")
     )
-    auc = weighted_auc(counts, ["b", "model"])
+    ranked = long.join(ranks, ["model", "score"]).select("cliente_id", "y", "model", "rank")
+    reps = spark.range(replicates).select(F.col("id").cast("int").alias("b"))
+    # The replicate range has a fixed size: bounded broadcast.
+    weighted = ranked.crossJoin(F.broadcast(reps)).select(
+        "b", "model", "rank", "y", poisson_weight("cliente_id", "b", seed).alias("w")
+    ).where(F.col("w") > 0)
+    n_ranks = ranks.agg(F.max("rank")).first()[0] or 0
+    if n_ranks <= chunk:
+        auc = _weighted_auc_one_window(weighted)
+    else:
+        counts = weighted.groupBy("b", "model", "rank").agg(
+            F.sum(F.col("w") * F.col("y")).cast("double").alias("pos_w"),
+            F.sum(F.col("w") * (1 - F.col("y"))).cast("double").alias("neg_w"),
+        )
+        auc = weighted_auc_by_rank(counts, ["b", "model"], chunk)
     wide = auc.groupBy("b").agg(
         F.max(F.when(F.col("model") == "champion", F.col("auc"))).alias("a1"),
         F.max(F.when(F.col("model") == "challenger", F.col("auc"))).alias("a2"),

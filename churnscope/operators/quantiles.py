@@ -45,7 +45,9 @@ def exact_quantiles(
     values = long_values(df, value_cols, keys).where(F.col("value").isNotNull())
     counts = values.groupBy(*kc, "value").agg(F.count(F.lit(1)).alias("n"))
     cum = running_totals(counts, kc, ["value"], ["n"])
-    totals = counts.groupBy(*kc).agg(F.sum("n").alias("total"))
+    # The running count reads the checkpointed buckets; its maximum is the
+    # group total, so the input is not aggregated a second time.
+    totals = cum.groupBy(*kc).agg(F.max("cum_n").alias("total"))
     wanted = totals.select(
         *kc,
         F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("i", "p"),
@@ -124,17 +126,17 @@ def quantile_edges(
     for row in quant.collect():
         key = _key_of(row, keys)
         out.setdefault(key, {}).setdefault(row["column"], []).append((row["i"], row["quantile"]))
-    edges: dict[tuple, dict[str, list[float]]] = {}
-    for key, cols in out.items():
-        edges[key] = {}
-        for col, pairs in cols.items():
-            vals = [round(v, EDGE_DIGITS) for _, v in sorted(pairs)]
-            distinct: list[float] = []
-            for v in vals:
-                if not distinct or v != distinct[-1]:
-                    distinct.append(v)
-            edges[key][col] = distinct
-    return edges
+    return {key: {col: distinct_edges(pairs) for col, pairs in cols.items()} for key, cols in out.items()}
+
+
+def distinct_edges(pairs: list[tuple[int, float]]) -> list[float]:
+    """Rounded edges in quantile order with repeats dropped."""
+    distinct: list[float] = []
+    for _, v in sorted(pairs):
+        r = round(v, EDGE_DIGITS)
+        if not distinct or r != distinct[-1]:
+            distinct.append(r)
+    return distinct
 
 
 def bin_from_edges(value: Column, edges: list[float]) -> Column:

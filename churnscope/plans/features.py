@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions import features as fx
 from churnscope.operators.quantiles import by_key, quantile_cut, quantile_cut_many
+from churnscope.session import checkpoint_root
 from churnscope.sources.accounts import clean_accounts, clean_month, read_raw_accounts, resolve_month
 
 
@@ -94,14 +95,19 @@ def with_engagement(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return df.withColumn("engagement_score", by_key(keys, per_key, null))
 
 
-def feature_table(clean_rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def feature_table(clean_rows: DataFrame, keys: list[str] | None = None, materialize: bool = False) -> DataFrame:
     """All churn features for clean rows; month quantities within ``keys``.
 
     Pass the rows of one month (``keys`` empty), or several months with
     ``keys=["snapshot_month"]`` to derive each month against its own edges
-    and maxima in one job.
+    and maxima in one job. With ``materialize`` the row-local features are
+    checkpointed first, so the edge and maxima passes and the final
+    projection read one copy instead of re-running the dedupe.
     """
     rows = with_row_features(clean_rows)
+    if materialize:
+        checkpoint_root(rows.sparkSession)
+        rows = rows.checkpoint(eager=True)
     rows = with_rfm_scores(rows, keys)
     return with_engagement(rows, keys)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.functions import features as fx
-from churnscope.operators.quantiles import exact_quantiles, quantile_cut
+from churnscope.operators.quantiles import bin_from_edges, distinct_edges, exact_quantiles, quantile_edges
 from churnscope.plans.features import (
     CLEAN_ROWS_SQL,
     FEATURE_TABLE_SQL,
@@ -20,7 +20,7 @@ from churnscope.plans.features import (
     feature_table,
 )
 from churnscope.sources.accounts import clean_accounts, clean_month, resolve_month
-from churnscope.session import fresh_work_path
+from churnscope.session import checkpoint_root, fresh_work_path
 from churnscope.sources.catalog import Tables
 from churnscope.sources.scores import latest_scores, models_by_role
 
@@ -46,16 +46,26 @@ def with_quadrant_and_decile(scored: DataFrame, approximate: bool = False) -> Da
     """Quadrant, risk decile and money at risk from churn_score and LTV.
 
     The LTV median (mean of the two middle values when the count is even)
-    and the decile edges are month-level quantities over the rows given.
+    and the decile edges of churn_score are month-level quantities over the
+    rows given; both come from one quantile pass.
     """
-    q = exact_quantiles(scored, ["ltv_estimado"], [0.5]).collect()
-    median = F.lit(q[0]["quantile"] if q else None).cast("double")
-    out = scored.select(
+    probs = [i / 10 for i in range(11)]
+    if approximate:
+        median_rows = exact_quantiles(scored, ["ltv_estimado"], [0.5]).collect()
+        median_value = median_rows[0]["quantile"] if median_rows else None
+        edges = quantile_edges(scored, ["churn_score"], 10, approximate=True).get((), {}).get("churn_score")
+    else:
+        qs = exact_quantiles(scored, ["ltv_estimado", "churn_score"], probs).collect()
+        median_value = next((r["quantile"] for r in qs if r["column"] == "ltv_estimado" and r["i"] == 5), None)
+        edges = distinct_edges([(r["i"], r["quantile"]) for r in qs if r["column"] == "churn_score"])
+    median = F.lit(median_value).cast("double")
+    decile = bin_from_edges(F.col("churn_score").cast("double"), edges) if edges else F.lit(None).cast("int")
+    return scored.select(
         "*",
         fx.cuadrante(F.col("churn_score"), F.col("ltv_estimado"), median).alias("cuadrante"),
+        decile.alias("decil_riesgo"),
         (F.col("mrr") * F.col("churn_score")).alias("mrr_en_riesgo"),
     )
-    return quantile_cut(out, "churn_score", 10, out_col="decil_riesgo", approximate=approximate)
 
 
 def scored_features(tables: Tables, month: dt.date | str | None = None, approximate: bool = False) -> DataFrame:
@@ -65,13 +75,16 @@ def scored_features(tables: Tables, month: dt.date | str | None = None, approxim
     feature column plus churn_score, cuadrante, decil_riesgo and
     mrr_en_riesgo.
     """
+    checkpoint_root(tables.spark)
     raw = tables.raw_accounts()
     m = resolve_month(raw, month)
-    feats = feature_table(clean_month(clean_accounts(raw), m))
+    feats = feature_table(clean_month(clean_accounts(raw), m), materialize=True)
     scores = latest_scores(tables.score_log(), champion_ids(tables), m).select(
         "cliente_id", F.col("score").alias("churn_score")
     )
-    joined = feats.join(scores, "cliente_id", "inner")
+    # Checkpointed once: the quantile pass and the final projection both read
+    # this copy instead of re-running the feature and score lineage.
+    joined = feats.join(scores, "cliente_id", "inner").checkpoint(eager=True)
     return with_quadrant_and_decile(joined, approximate=approximate)
 
 
