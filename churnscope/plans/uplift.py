@@ -46,7 +46,12 @@ def campaign_rows(tables: Tables, campaign: str) -> DataFrame:
     joined = outcomes.select("cliente_id", "arm", "assigned_month", "y").join(
         feats.withColumnRenamed("snapshot_month", "assigned_month"), ["cliente_id", "assigned_month"], "inner"
     )
-    return with_split(joined, label="y")
+    # Stratified by outcome within each arm: every outcome class still gets
+    # a test share within one row of 25 %, and both arms keep the same
+    # outcome mix in train and test, so the arm models learn the effect
+    # that the held-out accounts show.
+    strata = joined.withColumn("_stratum", F.concat_ws("|", F.col("arm"), F.col("y").cast("string")))
+    return with_split(strata, label="_stratum").drop("_stratum")
 
 
 def uplift_scores(spark: SparkSession, tables_dir: str, store_dir: str | None = None, campaign: str = DEFAULT_CAMPAIGN) -> DataFrame:
@@ -63,7 +68,7 @@ def uplift_scores(spark: SparkSession, tables_dir: str, store_dir: str | None =
         def fit():
             est = GBTClassifier(seed=SEED, **UPLIFT_GB)
             return Pipeline(stages=[assembler(), est]).fit(sized(train.where(F.col("arm") == arm)))
-        return store.get_or_fit(f"uplift_{arm}", {"campaign": campaign, "input": fp, **UPLIFT_GB}, fit)
+        return store.get_or_fit(f"uplift_{arm}", {"campaign": campaign, "input": fp, "split": "arm-outcome", **UPLIFT_GB}, fit)
 
     p_t = arm_model(TREATMENT).transform(test).select("cliente_id", "arm", probability_of_churn().alias("p_treat"))
     p_c = arm_model(CONTROL).transform(test).select("cliente_id", probability_of_churn().alias("p_control"))
