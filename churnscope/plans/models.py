@@ -302,16 +302,28 @@ def blend_of(gb: DataFrame, rf: DataFrame, lr: DataFrame) -> DataFrame:
     )
 
 
+# Weight of the blend in the calibrated score: isotonic maps are flat on
+# pooled blocks, so a vanishing share of the blend breaks those ties in blend
+# order while moving no probability by more than this amount.
+TIE_BREAK = 1e-6
+
+
 def ensemble_scores(models: ChurnModels, rows: DataFrame) -> DataFrame:
-    """(cliente_id, gb, rf, lr, blend, churn_score) for any feature rows:
-    the blend through the isotonic map, clipped to [0, 1]."""
+    """(cliente_id, gb, rf, lr, blend, churn_score) for any feature rows.
+
+    churn_score is the blend through the isotonic map, clipped to [0, 1],
+    mixed with the blend at weight 1e-6: a convex combination of two values
+    in [0, 1], so it stays in [0, 1], keeps the calibration to within 1e-6
+    and orders accounts the isotonic map would tie by their blend.
+    """
     blended = blend_of(
         score_with(models.gb(), rows, "gb"), score_with(models.rf(), rows, "rf"), score_with(models.lr(), rows, "lr")
     )
     iso = models.isotonic().transform(blended.withColumn("features", F.col("blend")))
+    calibrated = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("prediction")))
     return iso.select(
         "cliente_id", "gb", "rf", "lr", "blend",
-        F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("prediction"))).alias("churn_score"),
+        ((1.0 - TIE_BREAK) * calibrated + TIE_BREAK * F.col("blend")).alias("churn_score"),
     )
 
 
