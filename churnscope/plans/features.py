@@ -101,13 +101,16 @@ def feature_table(clean_rows: DataFrame, keys: list[str] | None = None, material
     Pass the rows of one month (``keys`` empty), or several months with
     ``keys=["snapshot_month"]`` to derive each month against its own edges
     and maxima in one job. With ``materialize`` the row-local features are
-    checkpointed first, so the edge and maxima passes and the final
-    projection read one copy instead of re-running the dedupe.
+    checkpointed first (without the free-text notes), so the edge and maxima
+    passes and the final projection read one copy instead of re-running the
+    dedupe.
     """
     rows = with_row_features(clean_rows)
     if materialize:
+        # Free-text notes are not a feature input: left out of the copy so
+        # the scan can skip them.
         checkpoint_root(rows.sparkSession)
-        rows = rows.checkpoint(eager=True)
+        rows = rows.drop("notas").checkpoint(eager=True)
     rows = with_rfm_scores(rows, keys)
     return with_engagement(rows, keys)
 

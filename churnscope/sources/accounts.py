@@ -82,19 +82,21 @@ def _coerced(name: str) -> Column:
 def clean_accounts(raw: DataFrame) -> DataFrame:
     """One typed row per (cliente_id, snapshot_month), latest export wins.
 
-    The latest row is taken with ``max(struct(exported_at, ...))`` in a
-    grouped aggregate, so Spark combines repeats map-side before the shuffle
-    instead of sorting every re-export in a window. Rows equal in key and
-    ``exported_at`` are copies, so the struct comparison never decides
-    between different contents. A filter on ``snapshot_month`` placed above
-    this aggregate is pushed below it into the Parquet scan.
+    Each column is taken with ``max_by(column, exported_at)`` in one grouped
+    aggregate: Spark combines repeats map-side before the shuffle instead of
+    sorting every re-export in a window, and because every column is its own
+    aggregate, a query that uses a few columns has the others (such as the
+    multi-KB notes) pruned from the Parquet scan. Rows equal in key and
+    ``exported_at`` are copies, so a tie never decides between different
+    contents. A filter on ``snapshot_month`` placed above this aggregate is
+    pushed below it into the scan.
     """
     rest = [c for c in CLEAN_COLUMNS if c not in ("cliente_id", "snapshot_month", "exported_at")]
     latest = raw.groupBy("cliente_id", "snapshot_month").agg(
-        F.max(F.struct("exported_at", *rest)).alias("r")
+        F.max("exported_at").alias("exported_at"),
+        *[F.max_by(c, "exported_at").alias(c) for c in rest],
     )
-    flat = latest.select("cliente_id", "snapshot_month", "r.*")
-    return flat.select(*[_coerced(c) for c in CLEAN_COLUMNS])
+    return latest.select(*[_coerced(c) for c in CLEAN_COLUMNS])
 
 
 def load_clean_accounts(spark: SparkSession, path: str) -> DataFrame:
