@@ -5,7 +5,6 @@ statistics, histograms, density comparison and exports.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,7 +57,7 @@ def _clean_month(spark: SparkSession, tables_dir: str, month) -> DataFrame:
 
 
 def month_features(spark: SparkSession, tables_dir: str, month=None) -> DataFrame:
-    return feature_table(_clean_month(spark, tables_dir, month))
+    return feature_table(_clean_month(spark, tables_dir, month), materialize=True)
 
 
 def _row_features(spark: SparkSession, tables_dir: str, month) -> DataFrame:
@@ -146,7 +145,7 @@ def build_feature_table(spark, tables_dir, month=None, out_path: str | None = No
     from the month's partition."""
     raw = Tables(spark, tables_dir).raw_accounts()
     m = resolve_month(raw, month)
-    feats = feature_table(clean_month(clean_accounts(raw), m))
+    feats = feature_table(clean_month(clean_accounts(raw), m), materialize=True, keep_notes=True)
     out_path = out_path or fresh_work_path(spark, "features")
     write_feature_table(feats, out_path)
     return spark.read.parquet(out_path).where(F.col("snapshot_month") == F.lit(m)).select(*FEATURE_TABLE_COLUMNS)
@@ -286,7 +285,7 @@ def feature_density(spark, tables_dir, reference_month=None, month=None, column:
     r = resolve_month(raw, reference_month, default="earliest")
     m = resolve_month(raw, month)
     clean = clean_accounts(raw).where(F.col("snapshot_month").isin([r, m]))
-    feats = feature_table(clean, keys=["snapshot_month"])
+    feats = feature_table(clean, keys=["snapshot_month"], materialize=True)
     # The same month can be both samples (R = M); each row joins the samples it belongs to.
     tagged = feats.select("snapshot_month", F.col(column).cast("double").alias("v"))
     samples = tagged.where(F.col("snapshot_month") == F.lit(r)).select(F.lit("referencia").alias("sample"), "v").unionByName(

@@ -95,7 +95,9 @@ def with_engagement(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return df.withColumn("engagement_score", by_key(keys, per_key, null))
 
 
-def feature_table(clean_rows: DataFrame, keys: list[str] | None = None, materialize: bool = False) -> DataFrame:
+def feature_table(
+    clean_rows: DataFrame, keys: list[str] | None = None, materialize: bool = False, keep_notes: bool = False
+) -> DataFrame:
     """All churn features for clean rows; month quantities within ``keys``.
 
     Pass the rows of one month (``keys`` empty), or several months with
@@ -110,7 +112,7 @@ def feature_table(clean_rows: DataFrame, keys: list[str] | None = None, material
         # Free-text notes are not a feature input: left out of the copy so
         # the scan can skip them.
         checkpoint_root(rows.sparkSession)
-        rows = rows.drop("notas").checkpoint(eager=True)
+        rows = (rows if keep_notes else rows.drop("notas")).checkpoint(eager=True)
     rows = with_rfm_scores(rows, keys)
     return with_engagement(rows, keys)
 

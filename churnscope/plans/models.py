@@ -126,9 +126,18 @@ def training_month(tables: Tables, month=None) -> dt.date:
     return resolve_month(tables.raw_accounts(), month, default="earliest")
 
 
+def model_matrix_columns(df: DataFrame) -> DataFrame:
+    """FEATURES ready for the learners: a feature absent from the input
+    enters as 0 (decided when the plan is built), and nulls become 0."""
+    missing = [f for f in FEATURES if f not in df.columns]
+    if missing:
+        df = df.select("*", *[F.lit(0).alias(f) for f in missing])
+    return df.na.fill(0, FEATURES)
+
+
 def month_feature_rows(tables: Tables, month: dt.date) -> DataFrame:
-    feats = feature_table(clean_month(clean_accounts(tables.raw_accounts()), month))
-    return feats.na.fill(0, FEATURES)
+    feats = feature_table(clean_month(clean_accounts(tables.raw_accounts()), month), materialize=True)
+    return model_matrix_columns(feats)
 
 
 def training_rows(tables: Tables, month=None) -> DataFrame:

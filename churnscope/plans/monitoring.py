@@ -74,7 +74,7 @@ def psi_by_period(spark: SparkSession, tables_dir: str, reference_month=None) ->
 def drift_rows(tables: Tables, r: dt.date, m: dt.date) -> DataFrame:
     """(feature, sample, value) of the feature tables of R ('a') and M ('b')."""
     clean = clean_accounts(tables.raw_accounts()).where(F.col("snapshot_month").isin([r, m]))
-    feats = feature_table(clean, keys=["snapshot_month"])
+    feats = feature_table(clean, keys=["snapshot_month"], materialize=True)
     vals = F.array(*[F.struct(F.lit(f).alias("feature"), F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias("value")) for f in FEATURES])
     long = feats.select("snapshot_month", F.inline(vals))
     a = long.where(F.col("snapshot_month") == F.lit(r)).select("feature", F.lit("a").alias("sample"), "value")
@@ -237,17 +237,16 @@ def monitoring_run(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 def monitor_report(spark: SparkSession, tables_dir: str, reference_month=None, drift_out: str | None = None) -> DataFrame:
     """PSI per later month with the number of drifted features of the last
     month on every row; the per-feature drift table (4 decimals) is written
-    to ``drift_out`` when given."""
+    to ``drift_out`` (a new folder under the work folder by default)."""
+    drift_out = drift_out or fresh_work_path(spark, "feature_drift")
     tables = Tables(spark, tables_dir)
     lo, hi = month_bounds(tables.raw_accounts())
     r = resolve_month(tables.raw_accounts(), reference_month) if reference_month else lo
     drift = ks_drift_of(tables, r, hi)
-    if drift_out:
-        drift.select(
-            "feature", F.bround("ks_stat", 4).alias("ks_stat"), F.bround("ks_p", 4).alias("ks_p"), "drifted"
-        ).write.mode("overwrite").parquet(drift_out)
-        drift = spark.read.parquet(drift_out)
-    n_drifted = drift.agg(F.count_if(F.col("drifted")).alias("n_drifted"))
+    drift.select(
+        "feature", F.bround("ks_stat", 4).alias("ks_stat"), F.bround("ks_p", 4).alias("ks_p"), "drifted"
+    ).write.mode("overwrite").parquet(drift_out)
+    n_drifted = spark.read.parquet(drift_out).agg(F.count_if(F.col("drifted")).alias("n_drifted"))
     per = psi_by_period_of(monthly_champion_scores(tables), r)
     return per.crossJoin(n_drifted).select("periodo", "psi", "etiqueta", "n_drifted")
 

@@ -42,7 +42,7 @@ def campaign_rows(tables: Tables, campaign: str) -> DataFrame:
     outcomes = campaign_outcomes(tables).where(F.col("campaign") == F.lit(campaign))
     months = [r[0] for r in outcomes.select("assigned_month").distinct().collect()]
     clean = clean_accounts(tables.raw_accounts()).where(F.col("snapshot_month").isin(months))
-    feats = feature_table(clean, keys=["snapshot_month"]).na.fill(0, FEATURES)
+    feats = feature_table(clean, keys=["snapshot_month"], materialize=True).na.fill(0, FEATURES)
     joined = outcomes.select("cliente_id", "arm", "assigned_month", "y").join(
         feats.withColumnRenamed("snapshot_month", "assigned_month"), ["cliente_id", "assigned_month"], "inner"
     )

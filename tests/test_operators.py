@@ -334,3 +334,13 @@ def test_filter_lists(spark):
     assert filtered(df, AccountFilter(quadrants=[])).count() == 0
     assert filtered(df, AccountFilter(segments=["SMB"])).count() == 1
     assert filtered(df, AccountFilter(regions=["norte"])).count() == 0
+
+
+def test_absent_model_feature_enters_as_zero(spark):
+    from churnscope.plans.models import model_matrix_columns
+    from churnscope.schema import FEATURES
+
+    present = [f for f in FEATURES if f != "api_calls_30d"]
+    df = spark.createDataFrame([tuple([None] + [1.0] * (len(present) - 1))], ", ".join(f"{f} double" for f in present))
+    row = model_matrix_columns(df).first()
+    assert row["api_calls_30d"] == 0 and row[present[0]] == 0.0
