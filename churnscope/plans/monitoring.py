@@ -17,7 +17,7 @@ from churnscope.plans.features import CLEAN_ROWS_SQL, EARLIEST_MONTH_SQL, LATEST
 from churnscope.plans.scoring import champion_ids, evaluation_rows_for
 from churnscope.schema import FEATURES
 from churnscope.sources.accounts import clean_accounts, month_bounds, resolve_month
-from churnscope.session import fresh_work_path
+from churnscope.session import checkpoint_root, fresh_work_path
 from churnscope.sources.catalog import Tables
 from churnscope.sources.scores import latest_scores_by_month, models_by_role
 
@@ -111,6 +111,13 @@ def paired_rows(tables: Tables, month) -> DataFrame:
 
 
 def champion_challenger_of(pairs: DataFrame, replicates: int = 1000, seed: int = 42) -> DataFrame:
+    """Exact AUC difference and paired-bootstrap summary with a decision.
+
+    The paired rows feed three passes (count, exact AUC, replicates), so
+    they are checkpointed once.
+    """
+    checkpoint_root(pairs.sparkSession)
+    pairs = pairs.checkpoint(eager=True)
     long = pairs.select(
         "cliente_id",
         "y",
