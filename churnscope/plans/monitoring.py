@@ -24,16 +24,19 @@ from churnscope.sources.scores import latest_scores_by_month, models_by_role
 PSI_ACTIONS = ["Ninguna", "Investigar origen del drift", "REENTRENAR EL MODELO INMEDIATAMENTE"]
 
 
-def monthly_champion_scores(tables: Tables) -> DataFrame:
-    """Scored rows of every month: (month, cliente_id, churn_score).
+def monthly_champion_scores(tables: Tables, with_segment: bool = False) -> DataFrame:
+    """Scored rows of every month: (month, cliente_id, churn_score[, segmento]).
 
     A clean account row of month m joined to its latest champion score of
     calendar month m, for all months in one pass.
     """
-    clean = clean_accounts(tables.raw_accounts()).select("cliente_id", F.col("snapshot_month").alias("month"))
+    extra = ["segmento"] if with_segment else []
+    clean = clean_accounts(tables.raw_accounts()).select(
+        "cliente_id", F.col("snapshot_month").alias("month"), *extra
+    )
     scores = latest_scores_by_month(tables.score_log(), champion_ids(tables))
     return clean.join(scores, ["cliente_id", "month"], "inner").select(
-        "month", "cliente_id", F.col("score").alias("churn_score")
+        "month", "cliente_id", F.col("score").alias("churn_score"), *extra
     )
 
 
@@ -71,6 +74,32 @@ def psi_by_period(spark: SparkSession, tables_dir: str, reference_month=None) ->
     return psi_by_period_of(monthly_champion_scores(tables), r)
 
 
+def psi_by_segment(spark: SparkSession, tables_dir: str, reference_month=None) -> DataFrame:
+    """PSI of champion scores per later month and segment, each segment
+    against its own scores in the reference month.
+
+    Shows which segment moves a month's score distribution. Segments are
+    taken as stored; null segments and segments absent from the reference
+    month are left out. One grouped PSI job over (month, segment).
+    """
+    tables = Tables(spark, tables_dir)
+    r = resolve_month(tables.raw_accounts(), reference_month, default="earliest")
+    scored = monthly_champion_scores(tables, with_segment=True).where(F.col("segmento").isNotNull())
+    ref = scored.where(F.col("month") == F.lit(r)).select("segmento", F.col("churn_score").alias("score"))
+    later = scored.where(F.col("month") > F.lit(r)).join(ref.select("segmento").distinct(), "segmento", "left_semi")
+    cells = later.select(F.col("month").alias("periodo"), "segmento").distinct()
+    expected = ref.join(cells, "segmento").select("periodo", "segmento", F.lit("expected").alias("sample"), "score")
+    actual = later.select(
+        F.col("month").alias("periodo"), "segmento", F.lit("actual").alias("sample"), F.col("churn_score").alias("score")
+    )
+    table = psi_table(expected.unionByName(actual), ["periodo", "segmento"])
+    per = table.groupBy("periodo", "segmento").agg(F.first("psi").alias("psi"))
+    n = actual.groupBy("periodo", "segmento").agg(F.count(F.lit(1)).alias("n"))
+    return per.join(n, ["periodo", "segmento"]).select(
+        "periodo", "segmento", "n", "psi", psi_label(F.col("psi")).alias("etiqueta")
+    )
+
+
 def drift_rows(tables: Tables, r: dt.date, m: dt.date) -> DataFrame:
     """(feature, sample, value) of the feature tables of R ('a') and M ('b')."""
     clean = clean_accounts(tables.raw_accounts()).where(F.col("snapshot_month").isin([r, m]))
@@ -350,3 +379,28 @@ SELECT r.model_id, r.dia, r.n_rows, r.n_rows - r.ids AS n_repeated,
   count(*) FILTER (WHERE k.cliente_id IS NULL) AS n_orphan, r.n_accounts
 FROM r JOIN d USING (model_id, dia) LEFT JOIN k ON k.cliente_id = d.cliente_id
 GROUP BY r.model_id, r.dia, r.n_rows, r.ids, r.n_accounts"""
+
+PSI_BY_SEGMENT_SQL = f"""WITH {CLEAN_ROWS_SQL},
+ms AS (
+  SELECT cliente_id, m AS month, score FROM (
+    SELECT cliente_id, score, date_trunc('month', scored_at)::DATE AS m,
+           row_number() OVER (PARTITION BY cliente_id, model_id, date_trunc('month', scored_at)
+                              ORDER BY scored_at DESC, score_id DESC) AS _rn
+    FROM score_log
+    WHERE model_id IN (SELECT model_id FROM model_registry WHERE role = 'champion') AND score IS NOT NULL
+  ) WHERE _rn = 1
+),
+sr AS (SELECT c.snapshot_month AS month, c.segmento, ms.score FROM clean c
+       JOIN ms ON c.cliente_id = ms.cliente_id AND c.snapshot_month = ms.month WHERE c.segmento IS NOT NULL),
+b AS (SELECT month, segmento, {_PSI_BIN_SQL} AS bin FROM sr),
+tot AS (SELECT month, segmento, count(*) AS n FROM b GROUP BY month, segmento),
+cnt AS (SELECT month, segmento, bin, count(*) AS c FROM b WHERE bin IS NOT NULL GROUP BY month, segmento, bin),
+sh AS (SELECT t.month, t.segmento, g.bin, t.n, CASE WHEN COALESCE(cnt.c, 0) = 0 THEN 1e-4 ELSE cnt.c / t.n END AS share
+       FROM tot t CROSS JOIN range(10) g(bin)
+       LEFT JOIN cnt ON cnt.month = t.month AND cnt.segmento = t.segmento AND cnt.bin = g.bin),
+ref AS (SELECT segmento, bin, share AS e FROM sh WHERE month = {EARLIEST_MONTH_SQL})
+SELECT sh.month AS periodo, sh.segmento, sh.n, sum((sh.share - ref.e) * ln(sh.share / ref.e)) AS psi,
+  CASE WHEN sum((sh.share - ref.e) * ln(sh.share / ref.e)) < 0.10 THEN 'Estable'
+       WHEN sum((sh.share - ref.e) * ln(sh.share / ref.e)) < 0.20 THEN 'Leve' ELSE 'Reentrenar' END AS etiqueta
+FROM sh JOIN ref USING (segmento, bin) WHERE sh.month > {EARLIEST_MONTH_SQL}
+GROUP BY sh.month, sh.segmento, sh.n"""
