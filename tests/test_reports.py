@@ -127,3 +127,25 @@ def test_survival_uplift_report_side_tables(spark, medium_dir):
     assert_same_rows(read(spark, f"{out}/km_global"), survival.km_global(spark, medium_dir).toPandas())
     assert_same_rows(read(spark, f"{out}/campaign_effect"), survival.campaign_effect(spark, medium_dir).toPandas())
     assert os.path.isdir(f"{out}/km_by_group/cuadrante")
+
+
+def test_approximate_deciles_stay_within_one_of_exact(spark, medium_dir):
+    from churnscope.plans import scoring
+
+    exact = scoring.risk_deciles(spark, medium_dir).toPandas().set_index("cliente_id")["decil_riesgo"]
+    approx = scoring.approx_risk_deciles(spark, medium_dir).toPandas().set_index("cliente_id")
+    assert (approx["decil_riesgo"] - exact.loc[approx.index]).abs().max() <= 1
+    ordered = approx.sort_values("churn_score")
+    assert (np.diff(ordered["decil_riesgo"].to_numpy()) >= 0).all()
+
+
+def test_distribution_tables_laws(spark, medium_dir):
+    dens = feature_stats.feature_density(spark, medium_dir).toPandas()
+    for _, part in dens.groupby("sample"):
+        width = (part["hi"].iloc[0] - part["lo"].iloc[0]) / 25
+        assert len(part) == 25 and (part["densidad"] * width).sum() == pytest.approx(1.0)
+    grid = feature_stats.scatter_grid(spark, medium_dir).toPandas()
+    kpi = overview.kpi_summary(spark, medium_dir, flt=overview.AccountFilter(score_lo=-1e9, score_hi=1e9, ltv_min=-1e18)).first()
+    assert grid["n"].sum() == kpi["total_clientes"]
+    hist = feature_stats.score_histogram(spark, medium_dir).toPandas()
+    assert (hist.groupby("grupo").size() == 30).all()
