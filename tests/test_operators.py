@@ -344,3 +344,21 @@ def test_absent_model_feature_enters_as_zero(spark):
     df = spark.createDataFrame([tuple([None] + [1.0] * (len(present) - 1))], ", ".join(f"{f} double" for f in present))
     row = model_matrix_columns(df).first()
     assert row["api_calls_30d"] == 0 and row[present[0]] == 0.0
+
+
+def test_bootstrap_paths_agree_and_replicates_are_reproducible(spark):
+    from churnscope.operators.bootstrap import paired_auc_bootstrap
+
+    rnd = random.Random(12)
+    rows = []
+    for i in range(300):
+        y = 1 if rnd.random() < 0.3 else 0
+        rows.append((f"c{i:04d}", y, round(min(1.0, max(0.0, 0.3 * y + rnd.random() * 0.7)), 2), round(rnd.random(), 1)))
+    pairs = spark.createDataFrame(rows, "cliente_id string, y int, s_champ double, s_chall double")
+    one = {r["b"]: r["diff"] for r in paired_auc_bootstrap(pairs, replicates=25).collect()}
+    chunked = {r["b"]: r["diff"] for r in paired_auc_bootstrap(pairs, replicates=25, chunk=7).collect()}
+    again = {r["b"]: r["diff"] for r in paired_auc_bootstrap(pairs.repartition(3), replicates=25).collect()}
+    assert one.keys() == chunked.keys() == again.keys() and len(one) == 25
+    for b in one:
+        assert one[b] == pytest.approx(chunked[b], abs=1e-12)
+        assert one[b] == pytest.approx(again[b], abs=1e-12)
