@@ -47,11 +47,12 @@ class AccountFilter:
         return F.coalesce(p, F.lit(False))
 
 
-NO_FILTER = AccountFilter()
+DEFAULT_FILTER = AccountFilter()
 
 
-def filtered(scored: DataFrame, flt: AccountFilter = NO_FILTER) -> DataFrame:
-    return scored.where(flt.predicate())
+def filtered(scored: DataFrame, flt: AccountFilter | None = None) -> DataFrame:
+    """Rows passing ``flt``; ``None`` applies no filter at all."""
+    return scored if flt is None else scored.where(flt.predicate())
 
 
 def kpis(scored: DataFrame) -> DataFrame:
@@ -120,7 +121,7 @@ def top20_of(scored: DataFrame) -> DataFrame:
     )
 
 
-def value_counts_of(scored: DataFrame, flt: AccountFilter = NO_FILTER) -> DataFrame:
+def value_counts_of(scored: DataFrame, flt: AccountFilter = DEFAULT_FILTER) -> DataFrame:
     """Rows per segment and per region value (null included), with how many
     of them the filter selects. One grouped pass over both dimensions."""
     sel = flt.predicate().cast("int")
@@ -165,27 +166,27 @@ def _scored(spark: SparkSession, tables_dir: str, month) -> DataFrame:
 
 
 def global_filter(spark: SparkSession, tables_dir: str, month: dt.date | str | None = None,
-                  flt: AccountFilter = NO_FILTER) -> DataFrame:
+                  flt: AccountFilter = DEFAULT_FILTER) -> DataFrame:
     return filtered(_scored(spark, tables_dir, month), flt).select(*SCORED_COLUMNS)
 
 
-def kpi_summary(spark: SparkSession, tables_dir: str, month=None, flt: AccountFilter = NO_FILTER) -> DataFrame:
+def kpi_summary(spark: SparkSession, tables_dir: str, month=None, flt: AccountFilter | None = None) -> DataFrame:
     return kpis(filtered(_scored(spark, tables_dir, month), flt))
 
 
-def quadrant_counts(spark: SparkSession, tables_dir: str, month=None, flt: AccountFilter = NO_FILTER) -> DataFrame:
+def quadrant_counts(spark: SparkSession, tables_dir: str, month=None, flt: AccountFilter | None = None) -> DataFrame:
     return quadrant_counts_of(filtered(_scored(spark, tables_dir, month), flt))
 
 
-def churn_by_segment(spark: SparkSession, tables_dir: str, month=None, flt: AccountFilter = NO_FILTER) -> DataFrame:
+def churn_by_segment(spark: SparkSession, tables_dir: str, month=None, flt: AccountFilter | None = None) -> DataFrame:
     return churn_by_segment_of(filtered(_scored(spark, tables_dir, month), flt))
 
 
-def top20_priority(spark: SparkSession, tables_dir: str, month=None, flt: AccountFilter = NO_FILTER) -> DataFrame:
+def top20_priority(spark: SparkSession, tables_dir: str, month=None, flt: AccountFilter | None = None) -> DataFrame:
     return top20_of(filtered(_scored(spark, tables_dir, month), flt))
 
 
-def value_counts(spark: SparkSession, tables_dir: str, month=None, flt: AccountFilter = NO_FILTER) -> DataFrame:
+def value_counts(spark: SparkSession, tables_dir: str, month=None, flt: AccountFilter = DEFAULT_FILTER) -> DataFrame:
     return value_counts_of(_scored(spark, tables_dir, month), flt)
 
 
@@ -194,7 +195,7 @@ def score_bands(spark: SparkSession, tables_dir: str, month=None) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None, month=None,
-                      flt: AccountFilter = NO_FILTER) -> DataFrame:
+                      flt: AccountFilter | None = None) -> DataFrame:
     """Recompute the overview for a selection and write its tables.
 
     The filtered scored rows are written once and every overview table is
@@ -213,7 +214,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/kpis")
 
 
-# ---- reference SQL (DuckDB), default filter ----------------------------------
+# ---- reference SQL (DuckDB); global_filter and value_counts use the filter's defaults
 
 _DEFAULT_FILTER = (
     "churn_score BETWEEN 0.0 AND 1.0 AND ltv_estimado >= 0.0 AND cuadrante IN "
@@ -231,12 +232,12 @@ KPI_SUMMARY_SQL = scored_sql(
   CASE WHEN COALESCE(sum(mrr), 0.0) = 0 THEN NULL
        ELSE 100.0 * COALESCE(sum(mrr) FILTER (WHERE churn = 1), 0.0) / sum(mrr) END AS pct_mrr_riesgo,
   COALESCE(sum(mrr * churn_score), 0.0) AS mrr_en_riesgo_score
-FROM scored WHERE {_DEFAULT_FILTER}"""
+FROM scored"""
 )
-QUADRANT_COUNTS_SQL = scored_sql(f"SELECT cuadrante, count(*) AS n FROM scored WHERE {_DEFAULT_FILTER} GROUP BY cuadrante")
+QUADRANT_COUNTS_SQL = scored_sql("SELECT cuadrante, count(*) AS n FROM scored GROUP BY cuadrante")
 CHURN_BY_SEGMENT_SQL = scored_sql(
     f"""SELECT segmento, count(*) AS n, avg(churn) AS tasa_churn, 100.0 * avg(churn) AS tasa_pct
-FROM scored WHERE segmento IS NOT NULL AND {_DEFAULT_FILTER} GROUP BY segmento"""
+FROM scored WHERE segmento IS NOT NULL GROUP BY segmento"""
 )
 VALUE_COUNTS_SQL = scored_sql(
     f"""SELECT 'segmento' AS dimension, segmento AS value, count(*) AS n_total,
@@ -248,7 +249,7 @@ SELECT 'region' AS dimension, region AS value, count(*) AS n_total,
 TOP20_PRIORITY_SQL = scored_sql(
     f"""SELECT row_number() OVER (ORDER BY churn_score DESC, cliente_id ASC)::INTEGER AS rank, cliente_id, segmento,
   region, churn_score, ltv_estimado, mrr, dias_renovacion, delta_nps, friccion_score
-FROM scored WHERE cuadrante = 'Máxima Prioridad' AND {_DEFAULT_FILTER}
+FROM scored WHERE cuadrante = 'Máxima Prioridad'
 ORDER BY churn_score DESC, cliente_id ASC LIMIT 20"""
 )
 SCORE_BANDS_SQL = scored_sql(
