@@ -82,6 +82,7 @@ def reference_queries() -> dict[str, str]:
         "km_90d_by_segment": sv.KM_90D_BY_SEGMENT_SQL,
         "km_by_group": sv.KM_BY_GROUP_SQL,
         "campaign_effect": sv.CAMPAIGN_EFFECT_SQL,
+        "retention_cohorts": sv.RETENTION_COHORTS_SQL,
         "psi": mo.PSI_SQL,
         "psi_by_period": mo.PSI_BY_PERIOD_SQL,
         "psi_by_segment": mo.PSI_BY_SEGMENT_SQL,

@@ -148,6 +148,34 @@ def campaign_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return campaign_effect_of(campaign_outcomes(Tables(spark, tables_dir)))
 
 
+def retention_cohorts_of(clean: DataFrame) -> DataFrame:
+    """Share of each first-month cohort still present in every later month.
+
+    The cohort of an account is the first snapshot month it appears in;
+    accounts stop appearing after the month they churn, so presence is
+    retention. Two grouped passes and one key join, no per-account state.
+    """
+    present = clean.select("cliente_id", F.col("snapshot_month").alias("month")).distinct()
+    cohorts = present.groupBy("cliente_id").agg(F.min("month").alias("cohort"))
+    active = present.join(cohorts, "cliente_id").groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("n_active")
+    )
+    sizes = active.where(F.col("month") == F.col("cohort")).select("cohort", F.col("n_active").alias("cohort_size"))
+    return active.join(sizes, "cohort").select(
+        "cohort",
+        "month",
+        F.months_between("month", "cohort").cast("int").alias("months_since"),
+        "n_active",
+        "cohort_size",
+        (F.col("n_active") / F.col("cohort_size")).alias("retention"),
+    )
+
+
+def retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly retention of accounts by the month they first appear."""
+    return retention_cohorts_of(clean_accounts(Tables(spark, tables_dir).raw_accounts()))
+
+
 def survival_uplift_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None, month=None) -> DataFrame:
     """Write the survival and campaign tables of month M under ``out_dir``."""
     out_dir = out_dir or fresh_work_path(spark, "survival_uplift")
@@ -233,3 +261,11 @@ SELECT campaign, segmento,
   avg(y) FILTER (WHERE arm = 'control') AS churn_control,
   avg(y) FILTER (WHERE arm = 'control') - avg(y) FILTER (WHERE arm = 'tratamiento') AS efecto
 FROM g GROUP BY campaign, segmento"""
+
+RETENTION_COHORTS_SQL = f"""WITH {CLEAN_ROWS_SQL},
+p AS (SELECT DISTINCT cliente_id, snapshot_month AS month FROM clean),
+c AS (SELECT cliente_id, min(month) AS cohort FROM p GROUP BY cliente_id),
+a AS (SELECT cohort, month, count(*) AS n_active FROM p JOIN c USING (cliente_id) GROUP BY cohort, month)
+SELECT a.cohort, a.month, datediff('month', a.cohort, a.month)::INTEGER AS months_since, a.n_active,
+  s.n_active AS cohort_size, a.n_active / s.n_active AS retention
+FROM a JOIN a s ON s.cohort = a.cohort AND s.month = s.cohort"""
