@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from churnscope.functions.features import psi_label
 from churnscope.operators.bootstrap import paired_auc_bootstrap
 from churnscope.operators.classification import auc_roc
-from churnscope.operators.drift import ks_two_sample, psi_table
+from churnscope.operators.drift import ks_two_sample, psi_against_reference, psi_table
 from churnscope.plans.features import CLEAN_ROWS_SQL, EARLIEST_MONTH_SQL, LATEST_MONTH_SQL, feature_table
 from churnscope.plans.scoring import champion_ids, evaluation_rows_for
 from churnscope.schema import FEATURES
@@ -54,18 +54,16 @@ def psi(spark: SparkSession, tables_dir: str, reference_month=None, month=None)
 
 
 def psi_by_period_of(scored: DataFrame, r: dt.date) -> DataFrame:
-    """PSI of every later month against R in one grouped job."""
+    """PSI of every later month against R in one grouped job.
+
+    The reference month is binned and counted once; each later month is
+    binned and counted per month; only the (month, bin) count tables meet.
+    """
     ref = scored.where(F.col("month") == F.lit(r)).select(F.col("churn_score").alias("score"))
-    later = scored.where(F.col("month") > F.lit(r))
-    months = later.select(F.col("month").alias("periodo")).distinct()
-    # The reference sample is compared with every later month: cross it with
-    # the (calendar-bounded) list of months.
-    expected = ref.crossJoin(F.broadcast(months)).select("periodo", F.lit("expected").alias("sample"), "score")
-    actual = later.select(F.col("month").alias("periodo"), F.lit("actual").alias("sample"), F.col("churn_score").alias("score"))
-    table = psi_table(expected.unionByName(actual), ["periodo"])
-    n = later.groupBy(F.col("month").alias("periodo")).agg(F.count(F.lit(1)).alias("n"))
-    per = table.groupBy("periodo").agg(F.first("psi").alias("psi"))
-    return per.join(n, "periodo").select("periodo", "n", "psi", psi_label(F.col("psi")).alias("etiqueta"))
+    later = scored.where(F.col("month") > F.lit(r)).select(F.col("month").alias("periodo"), F.col("churn_score").alias("score"))
+    table = psi_against_reference(ref, later, "periodo")
+    per = table.groupBy("periodo").agg(F.first("n").alias("n"), F.first("psi").alias("psi"))
+    return per.select("periodo", "n", "psi", psi_label(F.col("psi")).alias("etiqueta"))
 
 
 def psi_by_period(spark: SparkSession, tables_dir: str, reference_month=None) -> DataFrame:
@@ -80,24 +78,18 @@ def psi_by_segment(spark: SparkSession, tables_dir: str, reference_month=None) -
 
     Shows which segment moves a month's score distribution. Segments are
     taken as stored; null segments and segments absent from the reference
-    month are left out. One grouped PSI job over (month, segment).
+    month are left out. Both sides are counted per (month, segment, bin)
+    before they meet, so no segment's reference rows are copied per month.
     """
     tables = Tables(spark, tables_dir)
     r = resolve_month(tables.raw_accounts(), reference_month, default="earliest")
     scored = monthly_champion_scores(tables, with_segment=True).where(F.col("segmento").isNotNull())
     ref = scored.where(F.col("month") == F.lit(r)).select("segmento", F.col("churn_score").alias("score"))
     later = scored.where(F.col("month") > F.lit(r)).join(ref.select("segmento").distinct(), "segmento", "left_semi")
-    cells = later.select(F.col("month").alias("periodo"), "segmento").distinct()
-    expected = ref.join(cells, "segmento").select("periodo", "segmento", F.lit("expected").alias("sample"), "score")
-    actual = later.select(
-        F.col("month").alias("periodo"), "segmento", F.lit("actual").alias("sample"), F.col("churn_score").alias("score")
-    )
-    table = psi_table(expected.unionByName(actual), ["periodo", "segmento"])
-    per = table.groupBy("periodo", "segmento").agg(F.first("psi").alias("psi"))
-    n = actual.groupBy("periodo", "segmento").agg(F.count(F.lit(1)).alias("n"))
-    return per.join(n, ["periodo", "segmento"]).select(
-        "periodo", "segmento", "n", "psi", psi_label(F.col("psi")).alias("etiqueta")
-    )
+    actual = later.select(F.col("month").alias("periodo"), "segmento", F.col("churn_score").alias("score"))
+    table = psi_against_reference(ref, actual, "periodo", ["segmento"])
+    per = table.groupBy("periodo", "segmento").agg(F.first("n").alias("n"), F.first("psi").alias("psi"))
+    return per.select("periodo", "segmento", "n", "psi", psi_label(F.col("psi")).alias("etiqueta"))
 
 
 def drift_rows(tables: Tables, r: dt.date, m: dt.date) -> DataFrame:
