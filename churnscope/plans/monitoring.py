@@ -318,6 +318,62 @@ def score_log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def score_freshness_of(accounts: DataFrame, score_log: DataFrame, model_ids: list[int], stale_days: float = 31.0) -> DataFrame:
+    """Age of each account's latest production score at the end of each month.
+
+    ``accounts`` holds (cliente_id, month); ``score_log`` the raw log. The
+    latest non-null score of ``model_ids`` at or before the month's end (the
+    first instant of the next month) may come from any earlier month. The
+    log is first reduced to its latest instant per (account, calendar month),
+    an aggregate with a map-side partial step, so the reseller account that
+    holds a large share of the log is a handful of rows before the shuffle.
+    A running maximum over each account's months then answers the as-of
+    question without a range join. Accounts never scored get a null age and
+    count as stale.
+    """
+    per_month = (
+        score_log.where(F.col("model_id").isin(model_ids) & F.col("score").isNotNull())
+        .groupBy("cliente_id", F.trunc(F.col("scored_at").cast("date"), "month").alias("month"))
+        .agg(F.max("scored_at").alias("scored_at"))
+        .select("cliente_id", "month", "scored_at", F.lit(False).alias("_is_account"))
+    )
+    wanted = accounts.select(
+        "cliente_id", "month", F.lit(None).cast("timestamp_ntz").alias("scored_at"), F.lit(True).alias("_is_account")
+    )
+    # Within a month the score row sorts before the account row, so a score
+    # of month m counts at the end of month m.
+    upto = Window.partitionBy("cliente_id").orderBy("month", "_is_account").rowsBetween(Window.unboundedPreceding, 0)
+    as_of = per_month.unionByName(wanted).withColumn("last_scored_at", F.max("scored_at").over(upto))
+    # The gap is a day-to-second interval, exact to the microsecond and
+    # free of the session time zone.
+    gap = F.add_months(F.col("month"), 1).cast("timestamp_ntz") - F.col("last_scored_at")
+    age = (
+        F.extract(F.lit("DAY"), gap) * 86400
+        + F.extract(F.lit("HOUR"), gap) * 3600
+        + F.extract(F.lit("MINUTE"), gap) * 60
+        + F.extract(F.lit("SECOND"), gap)
+    ).cast("double") / F.lit(86400.0)
+    return as_of.where(F.col("_is_account")).select(
+        "cliente_id",
+        "month",
+        "last_scored_at",
+        age.alias("age_days"),
+        (F.col("last_scored_at").isNull() | (age > F.lit(stale_days))).alias("stale"),
+    )
+
+
+def score_freshness(spark: SparkSession, tables_dir: str, stale_days: float = 31.0) -> DataFrame:
+    """Per account and snapshot month, how old the latest champion score is
+    at month end, and whether it is older than ``stale_days``.
+
+    A stale score was computed from inputs the account has since changed,
+    so its quadrant and priority are out of date.
+    """
+    tables = Tables(spark, tables_dir)
+    accounts = clean_accounts(tables.raw_accounts()).select("cliente_id", F.col("snapshot_month").alias("month"))
+    return score_freshness_of(accounts, tables.score_log(), champion_ids(tables), stale_days)
+
+
 # ---- reference SQL (DuckDB) --------------------------------------------------
 
 _PSI_BIN_SQL = (
@@ -396,3 +452,14 @@ SELECT sh.month AS periodo, sh.segmento, sh.n, sum((sh.share - ref.e) * ln(sh.sh
        WHEN sum((sh.share - ref.e) * ln(sh.share / ref.e)) < 0.20 THEN 'Leve' ELSE 'Reentrenar' END AS etiqueta
 FROM sh JOIN ref USING (segmento, bin) WHERE sh.month > {EARLIEST_MONTH_SQL}
 GROUP BY sh.month, sh.segmento, sh.n"""
+
+SCORE_FRESHNESS_SQL = f"""WITH {CLEAN_ROWS_SQL},
+s AS (SELECT cliente_id, scored_at FROM score_log
+      WHERE model_id IN (SELECT model_id FROM model_registry WHERE role = 'champion') AND score IS NOT NULL),
+a AS (SELECT c.cliente_id, c.snapshot_month AS month, max(s.scored_at) AS last_scored_at
+      FROM clean c LEFT JOIN s ON s.cliente_id = c.cliente_id AND s.scored_at < (c.snapshot_month + INTERVAL 1 MONTH)
+      GROUP BY c.cliente_id, c.snapshot_month)
+SELECT cliente_id, month, last_scored_at,
+  (epoch((month + INTERVAL 1 MONTH)::TIMESTAMP) - epoch(last_scored_at)) / 86400.0 AS age_days,
+  last_scored_at IS NULL OR (epoch((month + INTERVAL 1 MONTH)::TIMESTAMP) - epoch(last_scored_at)) / 86400.0 > 31 AS stale
+FROM a"""
