@@ -5,6 +5,7 @@ champion-challenger test, the alert table and the scoring-log quality report.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,13 +25,13 @@ from churnscope.sources.scores import latest_scores_by_month, models_by_role
 PSI_ACTIONS = ["Ninguna", "Investigar origen del drift", "REENTRENAR EL MODELO INMEDIATAMENTE"]
 
 
-def monthly_champion_scores(tables: Tables, with_segment: bool = False) -> DataFrame:
-    """Scored rows of every month: (month, cliente_id, churn_score[, segmento]).
+def monthly_champion_scores(tables: Tables, extra: Sequence[str] = ()) -> DataFrame:
+    """Scored rows of every month: (month, cliente_id, churn_score, extra...).
 
     A clean account row of month m joined to its latest champion score of
     calendar month m, for all months in one pass.
     """
-    extra = ["segmento"] if with_segment else []
+    extra = list(extra)
     clean = clean_accounts(tables.raw_accounts()).select(
         "cliente_id", F.col("snapshot_month").alias("month"), *extra
     )
@@ -72,24 +73,38 @@ def psi_by_period(spark: SparkSession, tables_dir: str, reference_month=None) ->
     return psi_by_period_of(monthly_champion_scores(tables), r)
 
 
-def psi_by_segment(spark: SparkSession, tables_dir: str, reference_month=None) -> DataFrame:
-    """PSI of champion scores per later month and segment, each segment
-    against its own scores in the reference month.
+def psi_by_group_of(tables: Tables, r: dt.date, group: str) -> DataFrame:
+    """PSI of champion scores per later month and value of ``group``, each
+    group against its own scores in reference month R.
 
-    Shows which segment moves a month's score distribution. Segments are
-    taken as stored; null segments and segments absent from the reference
-    month are left out. Both sides are counted per (month, segment, bin)
-    before they meet, so no segment's reference rows are copied per month.
+    Group values are taken as stored; null values and values absent from
+    the reference month are left out. Both sides are counted per (month,
+    group, bin) before they meet, so no group's reference rows are copied
+    per month.
     """
+    scored = monthly_champion_scores(tables, [group]).where(F.col(group).isNotNull())
+    ref = scored.where(F.col("month") == F.lit(r)).select(group, F.col("churn_score").alias("score"))
+    later = scored.where(F.col("month") > F.lit(r)).join(ref.select(group).distinct(), group, "left_semi")
+    actual = later.select(F.col("month").alias("periodo"), group, F.col("churn_score").alias("score"))
+    table = psi_against_reference(ref, actual, "periodo", [group])
+    per = table.groupBy("periodo", group).agg(F.first("n").alias("n"), F.first("psi").alias("psi"))
+    return per.select("periodo", group, "n", "psi", psi_label(F.col("psi")).alias("etiqueta"))
+
+
+def psi_by_segment(spark: SparkSession, tables_dir: str, reference_month=None) -> DataFrame:
+    """PSI of champion scores per later month and segment against that
+    segment in the reference month: shows which segment moves a drift alert."""
+    tables = Tables(spark, tables_dir)
+    r = resolve_month(tables.raw_accounts(), reference_month, default="earliest")
+    return psi_by_group_of(tables, r, "segmento")
+
+
+def psi_by_region(spark: SparkSession, tables_dir: str, reference_month=None) -> DataFrame:
+    """PSI of champion scores per later month and region against that region
+    in the reference month: shows where a month's score shift comes from."""
     tables = Tables(spark, tables_dir)
     r = resolve_month(tables.raw_accounts(), reference_month, default="earliest")
-    scored = monthly_champion_scores(tables, with_segment=True).where(F.col("segmento").isNotNull())
-    ref = scored.where(F.col("month") == F.lit(r)).select("segmento", F.col("churn_score").alias("score"))
-    later = scored.where(F.col("month") > F.lit(r)).join(ref.select("segmento").distinct(), "segmento", "left_semi")
-    actual = later.select(F.col("month").alias("periodo"), "segmento", F.col("churn_score").alias("score"))
-    table = psi_against_reference(ref, actual, "periodo", ["segmento"])
-    per = table.groupBy("periodo", "segmento").agg(F.first("n").alias("n"), F.first("psi").alias("psi"))
-    return per.select("periodo", "segmento", "n", "psi", psi_label(F.col("psi")).alias("etiqueta"))
+    return psi_by_group_of(tables, r, "region")
 
 
 def drift_rows(tables: Tables, r: dt.date, m: dt.date) -> DataFrame:
@@ -428,7 +443,9 @@ SELECT r.model_id, r.dia, r.n_rows, r.n_rows - r.ids AS n_repeated,
 FROM r JOIN d USING (model_id, dia) LEFT JOIN k ON k.cliente_id = d.cliente_id
 GROUP BY r.model_id, r.dia, r.n_rows, r.ids, r.n_accounts"""
 
-PSI_BY_SEGMENT_SQL = f"""WITH {CLEAN_ROWS_SQL},
+def _psi_by_group_sql(g: str) -> str:
+    """PSI per later month and value of column ``g``, each value against itself in the earliest month."""
+    return f"""WITH {CLEAN_ROWS_SQL},
 ms AS (
   SELECT cliente_id, m AS month, score FROM (
     SELECT cliente_id, score, date_trunc('month', scored_at)::DATE AS m,
@@ -438,20 +455,24 @@ ms AS (
     WHERE model_id IN (SELECT model_id FROM model_registry WHERE role = 'champion') AND score IS NOT NULL
   ) WHERE _rn = 1
 ),
-sr AS (SELECT c.snapshot_month AS month, c.segmento, ms.score FROM clean c
-       JOIN ms ON c.cliente_id = ms.cliente_id AND c.snapshot_month = ms.month WHERE c.segmento IS NOT NULL),
-b AS (SELECT month, segmento, {_PSI_BIN_SQL} AS bin FROM sr),
-tot AS (SELECT month, segmento, count(*) AS n FROM b GROUP BY month, segmento),
-cnt AS (SELECT month, segmento, bin, count(*) AS c FROM b WHERE bin IS NOT NULL GROUP BY month, segmento, bin),
-sh AS (SELECT t.month, t.segmento, g.bin, t.n, CASE WHEN COALESCE(cnt.c, 0) = 0 THEN 1e-4 ELSE cnt.c / t.n END AS share
+sr AS (SELECT c.snapshot_month AS month, c.{g}, ms.score FROM clean c
+       JOIN ms ON c.cliente_id = ms.cliente_id AND c.snapshot_month = ms.month WHERE c.{g} IS NOT NULL),
+b AS (SELECT month, {g}, {_PSI_BIN_SQL} AS bin FROM sr),
+tot AS (SELECT month, {g}, count(*) AS n FROM b GROUP BY month, {g}),
+cnt AS (SELECT month, {g}, bin, count(*) AS c FROM b WHERE bin IS NOT NULL GROUP BY month, {g}, bin),
+sh AS (SELECT t.month, t.{g}, g.bin, t.n, CASE WHEN COALESCE(cnt.c, 0) = 0 THEN 1e-4 ELSE cnt.c / t.n END AS share
        FROM tot t CROSS JOIN range(10) g(bin)
-       LEFT JOIN cnt ON cnt.month = t.month AND cnt.segmento = t.segmento AND cnt.bin = g.bin),
-ref AS (SELECT segmento, bin, share AS e FROM sh WHERE month = {EARLIEST_MONTH_SQL})
-SELECT sh.month AS periodo, sh.segmento, sh.n, sum((sh.share - ref.e) * ln(sh.share / ref.e)) AS psi,
+       LEFT JOIN cnt ON cnt.month = t.month AND cnt.{g} = t.{g} AND cnt.bin = g.bin),
+ref AS (SELECT {g}, bin, share AS e FROM sh WHERE month = {EARLIEST_MONTH_SQL})
+SELECT sh.month AS periodo, sh.{g}, sh.n, sum((sh.share - ref.e) * ln(sh.share / ref.e)) AS psi,
   CASE WHEN sum((sh.share - ref.e) * ln(sh.share / ref.e)) < 0.10 THEN 'Estable'
        WHEN sum((sh.share - ref.e) * ln(sh.share / ref.e)) < 0.20 THEN 'Leve' ELSE 'Reentrenar' END AS etiqueta
-FROM sh JOIN ref USING (segmento, bin) WHERE sh.month > {EARLIEST_MONTH_SQL}
-GROUP BY sh.month, sh.segmento, sh.n"""
+FROM sh JOIN ref USING ({g}, bin) WHERE sh.month > {EARLIEST_MONTH_SQL}
+GROUP BY sh.month, sh.{g}, sh.n"""
+
+
+PSI_BY_SEGMENT_SQL = _psi_by_group_sql("segmento")
+PSI_BY_REGION_SQL = _psi_by_group_sql("region")
 
 SCORE_FRESHNESS_SQL = f"""WITH {CLEAN_ROWS_SQL},
 s AS (SELECT cliente_id, scored_at FROM score_log

@@ -86,6 +86,7 @@ def reference_queries() -> dict[str, str]:
         "psi": mo.PSI_SQL,
         "psi_by_period": mo.PSI_BY_PERIOD_SQL,
         "psi_by_segment": mo.PSI_BY_SEGMENT_SQL,
+        "psi_by_region": mo.PSI_BY_REGION_SQL,
         "score_freshness": mo.SCORE_FRESHNESS_SQL,
         "score_log_quality": mo.SCORE_LOG_QUALITY_SQL,
     }
