@@ -149,3 +149,43 @@ def test_distribution_tables_laws(spark, medium_dir):
     assert grid["n"].sum() == kpi["total_clientes"]
     hist = feature_stats.score_histogram(spark, medium_dir).toPandas()
     assert (hist.groupby("grupo").size() == 30).all()
+
+
+def test_score_freshness_on_hand_built_rows(spark):
+    import datetime as dt
+
+    ts = dt.datetime
+    # Made-up accounts and scoring-log rows for this test.
+    accounts = spark.createDataFrame(
+        [
+            ("A", dt.date(2026, 1, 1)),  # scored in January
+            ("A", dt.date(2026, 2, 1)),  # not scored in February: January's score carries over
+            ("B", dt.date(2026, 1, 1)),  # only a null score and a challenger score: never scored
+            ("C", dt.date(2026, 3, 1)),  # only scored after March ends
+            ("D", dt.date(2026, 3, 1)),  # scored at the last instant of March, twice (a copy)
+        ],
+        "cliente_id string, month date",
+    )
+    log = spark.createDataFrame(
+        [
+            (1, "A", 1, ts(2026, 1, 10, 12), 0.4),
+            (2, "A", 1, ts(2026, 1, 20, 0), 0.5),
+            (3, "B", 1, ts(2026, 1, 5), None),
+            (4, "B", 2, ts(2026, 1, 6), 0.7),
+            (5, "C", 1, ts(2026, 4, 1), 0.2),
+            (6, "D", 1, ts(2026, 3, 31, 23, 59, 59, 500000), 0.9),
+            (6, "D", 1, ts(2026, 3, 31, 23, 59, 59, 500000), 0.9),
+        ],
+        "score_id long, cliente_id string, model_id long, scored_at timestamp_ntz, score double",
+    )
+    got = {
+        (r["cliente_id"], r["month"]): (r["last_scored_at"], r["age_days"], r["stale"])
+        for r in monitoring.score_freshness_of(accounts, log, [1]).collect()
+    }
+    assert len(got) == 5
+    assert got[("A", dt.date(2026, 1, 1))] == (ts(2026, 1, 20), 12.0, False)
+    assert got[("A", dt.date(2026, 2, 1))] == (ts(2026, 1, 20), 40.0, True)
+    assert got[("B", dt.date(2026, 1, 1))] == (None, None, True)
+    assert got[("C", dt.date(2026, 3, 1))] == (None, None, True)
+    last, age, stale = got[("D", dt.date(2026, 3, 1))]
+    assert last == ts(2026, 3, 31, 23, 59, 59, 500000) and math.isclose(age, 0.5 / 86400) and not stale
