@@ -362,3 +362,20 @@ def test_bootstrap_paths_agree_and_replicates_are_reproducible(spark):
     for b in one:
         assert one[b] == pytest.approx(chunked[b], abs=1e-12)
         assert one[b] == pytest.approx(again[b], abs=1e-12)
+
+    # Brute force: the weighted pair count of every replicate, with the same
+    # per-(account, replicate) Poisson weights.
+    from churnscope.operators.bootstrap import poisson_weight
+
+    reps = spark.range(25).select(F.col("id").cast("int").alias("b"))
+    drawn = pairs.crossJoin(reps).select("cliente_id", "b", poisson_weight("cliente_id", "b", 42).alias("w")).collect()
+    weight = {(r["cliente_id"], r["b"]): r["w"] for r in drawn}
+
+    def weighted_auc(b, col):
+        pos = [(weight[(c, b)], s) for c, y, s in ((r[0], r[1], r[col]) for r in rows) if y == 1]
+        neg = [(weight[(c, b)], s) for c, y, s in ((r[0], r[1], r[col]) for r in rows) if y == 0]
+        num = sum(wi * wj * (1.0 if si > sj else 0.5 if si == sj else 0.0) for wi, si in pos for wj, sj in neg)
+        return num / (sum(w for w, _ in pos) * sum(w for w, _ in neg))
+
+    for b in one:
+        assert one[b] == pytest.approx(weighted_auc(b, 2) - weighted_auc(b, 3), abs=1e-12)
