@@ -53,19 +53,19 @@ def weighted_auc_by_rank(counts: DataFrame, keys: list[str], chunk: int) -> Data
     ).select(*keys, F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_num") / (F.col("_p") * F.col("_n"))).alias("auc"))
 
 
-def _weighted_auc_one_window(counts: DataFrame) -> DataFrame:
+def _weighted_auc_one_window(rows: DataFrame) -> DataFrame:
     """AUC per (b, model) from (b, model, rank, pos_w, neg_w) when a
-    replicate's distinct ranks fit one task.
+    replicate's rows fit one task; a rank may repeat.
 
-    Each rank is one row, so the window sorts at most the number of distinct
-    scores per (b, model), however many accounts share them. Negatives
-    strictly below a rank plus half of those at it count ties one half. The
+    Negatives strictly below and at-or-below each rank come from two frames
+    of the same window (one sort); their mean counts ties one half. The
     final aggregate reuses the window's (b, model) partitioning.
     """
-    w = Window.partitionBy("b", "model").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce(F.sum("neg_w").over(w), F.lit(0.0))
-    rows = counts.select("b", "model", "pos_w", "neg_w", (below + F.col("neg_w") / 2.0).alias("_neg_mid"))
-    return rows.groupBy("b", "model").agg(
+    w = Window.partitionBy("b", "model").orderBy("rank")
+    below = F.coalesce(F.sum("neg_w").over(w.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    upto = F.sum("neg_w").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    mids = rows.select("b", "model", "pos_w", "neg_w", ((below + upto) / 2.0).alias("_neg_mid"))
+    return mids.groupBy("b", "model").agg(
         F.sum(F.col("pos_w") * F.col("_neg_mid")).alias("_num"), F.sum("pos_w").alias("_p"), F.sum("neg_w").alias("_n")
     ).select("b", "model", F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_num") / (F.col("_p") * F.col("_n"))).alias("auc"))
 
@@ -99,18 +99,24 @@ def paired_auc_bootstrap(pairs: DataFrame, replicates: int = 1000, seed: int = 4
     # The replicate range has a fixed size: bounded broadcast.
     weighted = ranked.crossJoin(F.broadcast(reps)).select(
         "b", "model", "rank", "y", poisson_weight("cliente_id", "b", seed).alias("w")
-    ).where(F.col("w") > 0)
-    # Accounts sharing a score collapse to one row per (b, model, rank),
-    # with a map-side partial step before the shuffle.
-    counts = weighted.groupBy("b", "model", "rank").agg(
-        F.sum(F.col("w") * F.col("y")).cast("double").alias("pos_w"),
-        F.sum(F.col("w") * (1 - F.col("y"))).cast("double").alias("neg_w"),
+    ).where(F.col("w") > 0).select(
+        "b",
+        "model",
+        "rank",
+        (F.col("w") * F.col("y")).cast("double").alias("pos_w"),
+        (F.col("w") * (1 - F.col("y"))).cast("double").alias("neg_w"),
     )
-    n_ranks = ranks.agg(F.max("rank")).first()[0] or 0
-    if n_ranks <= chunk:
-        auc = _weighted_auc_one_window(counts)
+    # A replicate holds at most one row per account and model. When that
+    # fits one task the window runs on the rows themselves; otherwise
+    # accounts sharing a score collapse first to one row per (b, model,
+    # rank), with a map-side partial step, and only if the distinct ranks
+    # still do not fit one task are they cut into rank ranges.
+    if pairs.count() <= chunk:
+        auc = _weighted_auc_one_window(weighted)
     else:
-        auc = weighted_auc_by_rank(counts, ["b", "model"], chunk)
+        counts = weighted.groupBy("b", "model", "rank").agg(F.sum("pos_w").alias("pos_w"), F.sum("neg_w").alias("neg_w"))
+        n_ranks = ranks.agg(F.max("rank")).first()[0] or 0
+        auc = _weighted_auc_one_window(counts) if n_ranks <= chunk else weighted_auc_by_rank(counts, ["b", "model"], chunk)
     wide = auc.groupBy("b").agg(
         F.max(F.when(F.col("model") == "champion", F.col("auc"))).alias("a1"),
         F.max(F.when(F.col("model") == "challenger", F.col("auc"))).alias("a2"),

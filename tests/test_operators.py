@@ -357,10 +357,13 @@ def test_bootstrap_paths_agree_and_replicates_are_reproducible(spark):
     pairs = spark.createDataFrame(rows, "cliente_id string, y int, s_champ double, s_chall double")
     one = {r["b"]: r["diff"] for r in paired_auc_bootstrap(pairs, replicates=25).collect()}
     chunked = {r["b"]: r["diff"] for r in paired_auc_bootstrap(pairs, replicates=25, chunk=7).collect()}
+    # More accounts than the chunk but at most 101 distinct scores: the per-rank counts path.
+    counted = {r["b"]: r["diff"] for r in paired_auc_bootstrap(pairs, replicates=25, chunk=150).collect()}
     again = {r["b"]: r["diff"] for r in paired_auc_bootstrap(pairs.repartition(3), replicates=25).collect()}
-    assert one.keys() == chunked.keys() == again.keys() and len(one) == 25
+    assert one.keys() == chunked.keys() == counted.keys() == again.keys() and len(one) == 25
     for b in one:
         assert one[b] == pytest.approx(chunked[b], abs=1e-12)
+        assert one[b] == pytest.approx(counted[b], abs=1e-12)
         assert one[b] == pytest.approx(again[b], abs=1e-12)
 
     # Brute force: the weighted pair count of every replicate, with the same
