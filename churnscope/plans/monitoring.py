@@ -84,9 +84,9 @@ def psi_by_group_of(tables: Tables, r: dt.date, group: str) -> DataFrame:
     """
     scored = monthly_champion_scores(tables, [group]).where(F.col(group).isNotNull())
     ref = scored.where(F.col("month") == F.lit(r)).select(group, F.col("churn_score").alias("score"))
-    later = scored.where(F.col("month") > F.lit(r)).join(ref.select(group).distinct(), group, "left_semi")
+    later = scored.where(F.col("month") > F.lit(r))
     actual = later.select(F.col("month").alias("periodo"), group, F.col("churn_score").alias("score"))
-    table = psi_against_reference(ref, actual, "periodo", [group])
+    table = psi_against_reference(ref, actual, "periodo", [group], reference_keys_only=True)
     per = table.groupBy("periodo", group).agg(F.first("n").alias("n"), F.first("psi").alias("psi"))
     return per.select("periodo", group, "n", "psi", psi_label(F.col("psi")).alias("etiqueta"))
 
