@@ -50,6 +50,7 @@ def _update_state(spark: SparkSession, store: str, work_dir: str) -> DataFrame:
     """Stream the store's new rows through the keyed state; returns the latest
     entry of every digest: (digest, keeper, n)."""
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     for key, value in _STATE_STORE.items():
         session.conf.set(key, value)
     arrivals = session.readStream.schema(spark.read.parquet(store).schema).parquet(store)
