@@ -27,6 +27,8 @@ from churnscope.session import fresh_work_path
 #: at most this many numbers are broadcast, whatever the corpus size.
 FILTER_SLOTS = 1 << 18
 _STATE_STORE = {
+    # Each partition has a store of its own: without this, each reserves disk space.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
