@@ -117,9 +117,8 @@ def near_links(fingerprints: DataFrame) -> DataFrame:
     flipped = [
         F.struct(F.lit(i).alias("open"), F.lit(bits[j]).cast("bigint").alias("flip")) for i in range(32) for j in range(i + 1, 32)
     ]
-    completed = met.select("fingerprint", "variant", "rest", F.explode(F.array(*open_bit)).alias("w")).union(
-        met.where("exact and n_exact > 1").select("fingerprint", "variant", "rest", F.explode(F.array(*flipped)).alias("w"))
-    )
+    ways = F.when(F.col("exact") & (F.col("n_exact") > 1), F.array(*open_bit, *flipped)).otherwise(F.array(*open_bit))
+    completed = met.select("fingerprint", "variant", "rest", F.explode(ways).alias("w"))
     closed = F.col("rest").bitwiseXOR(F.col("w.flip")).bitwiseAND(F.expr("~shiftleft(1L, w.open)"))
     return (
         completed.groupBy("variant", F.col("w.open").alias("open"), (F.col("w.flip") > 0).alias("three"), closed.alias("closed"))
