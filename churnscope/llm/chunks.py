@@ -17,10 +17,23 @@ import numpy as np
 # Unicode White_Space as a character class; Python's own \s has four controls more.
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
+_PAIRS = ("  ", " \n", "\n ", "\n\n")
+_RARE = "\0\t\x0b\x0c\r"
+_RARE_WIDE = _RARE + "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 
 EncodeChunks = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 
+def _chunks(text: str) -> list[str]:
+    """The chunks of a text. Where all blanks are single spaces and line feeds,
+    cutting before them gives the chunks much faster than the pattern."""
+    rare = _RARE if text.isascii() else _RARE_WIDE
+    if any(pair in text for pair in _PAIRS) or any(blank in text for blank in rare):
+        return _CHUNK.findall(text)
+    cut = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+    return cut if cut[0] else cut[1:]
+
+
 class _Codes(dict):
     """Numbers its keys in the order they are first asked for."""
 
@@ -63,7 +76,7 @@ class ChunkEncoder:
         if len(self._codes) > self._limit:
             self._forget()
         code = self._codes.__getitem__
-        rows = [list(map(code, _CHUNK.findall(t))) for t in texts]
+        rows = [list(map(code, _chunks(t))) for t in texts]
         self._learn()
         chunks = np.fromiter(chain.from_iterable(rows), np.int64, sum(map(len, rows)))
         counts = self._counts[chunks]

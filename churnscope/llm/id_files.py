@@ -48,9 +48,8 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inside[: len(ids)] = ids
     padded[:, :FRAME] = inside.reshape(frames, FRAME)
 
-    widths = np.zeros(padded.shape, np.uint8)
-    for bits in sorted({1, *BITS[:-1] + 1}):
-        widths[padded >= np.uint64(1 << int(bits) - 1)] = bits
+    # The exponent of the next float is the number of bits (or one more: it fits as well).
+    widths = np.frexp(padded.astype(np.float64))[1].astype(np.uint8)
     selector = np.full((frames, FRAME), ESCAPE, np.uint8)
     widest, reach = widths[:, :FRAME].copy(), 1
     for s in range(ESCAPE - 1, -1, -1):
