@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.llm.documents import keep_rows, read_documents, row_key
-from churnscope.session import fresh_work_path
+from churnscope.session import checkpoint_root, fresh_work_path
 
 #: Size of the filter that keeps texts without a repeat out of the comparison:
 #: at most this many numbers are broadcast, whatever the corpus size.
@@ -92,10 +92,11 @@ def duplicate_groups(docs: DataFrame, work_dir: str | None = None) -> DataFrame:
     repeats is. Rows without doc_id are kept only if the whole group has none.
     """
     spark = docs.sparkSession
+    checkpoint_root(spark)
     work_dir = work_dir or fresh_work_path(spark, "exact-dedup")
     store = f"{work_dir}/content"
     _arrive(docs, store)
-    entries = _update_state(spark, store, work_dir)
+    entries = _update_state(spark, store, work_dir).checkpoint()
     rows = spark.read.parquet(store).select(
         "key", "digest", "content", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")
     )
