@@ -50,7 +50,7 @@ class ChunkEncoder:
     chunks are met early: results stay the same, and memory stays bounded.
     """
 
-    def __init__(self, encode: EncodeChunks, limit: int = 800_000):
+    def __init__(self, encode: EncodeChunks, limit: int = 600_000):
         self._encode = encode
         self._limit = limit
         self._codes = _Codes()

@@ -20,6 +20,8 @@ from churnscope.llm.documents import read_documents, text_slices
 
 BUCKETS = 1 << 16
 SMOOTHING = 0.1
+#: Text bytes scored at once; each character takes a row of scores.
+SLICE_BYTES = 1 << 19
 UNKNOWN = "und"
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 _SHIFT = np.uint32(16)
@@ -51,7 +53,7 @@ def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, np.ndarray] = {}
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             grams, starts = _features(batch.column("text").to_pylist())
             for lang, a, b in zip(batch.column("lang").to_pylist(), starts[:-1], starts[1:]):
                 counts = held.setdefault(lang, np.zeros(BUCKETS + 1, np.int64))
@@ -80,12 +82,12 @@ def predict(docs: DataFrame, langs: list[str], log_probability: np.ndarray, keep
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, prior = model.value[:-1], model.value[-1]
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             grams, starts = _features(batch.column("text").to_pylist())
             per_char = table[grams[:, 0]] + table[grams[:, 1]]
             # From each text's start to before its two blanks; [::2] drops the blanks.
             cuts = np.stack((starts[:-1], starts[1:] - 2), axis=1).ravel()
-            sums = np.add.reduceat(np.vstack((per_char, np.zeros((2, len(langs))))), cuts, axis=0, dtype=np.float64)[::2]
+            sums = np.add.reduceat(np.vstack((per_char, np.zeros((2, len(langs)), np.float32))), cuts, axis=0, dtype=np.float64)[::2]
             scores = sums * (cuts[1::2] > cuts[::2])[:, None] + prior
             scores = np.exp(scores - scores.max(axis=1, keepdims=True))
             scores /= scores.sum(axis=1, keepdims=True)
