@@ -9,12 +9,10 @@ position with a broadcast of the (small) list of wanted positions.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnscope.operators.running import running_totals
 
@@ -31,45 +29,11 @@ def long_values(df: DataFrame, value_cols: Sequence[str], keys: Sequence[str] =
     return df.select(*keys, F.inline(pairs))
 
 
-# Largest number of distinct (group, column, value) rows whose order
-# statistics are finished on the driver; beyond it the distributed path runs.
-LOCAL_LIMIT = 100_000
-
-
-def _quantile_from_counts(pairs: list[tuple[float, int]], probs: Sequence[float]) -> list[float]:
-    """Linear-interpolated quantiles from sorted (value, count) pairs."""
-    cum, acc = [], 0
-    for _, c in pairs:
-        acc += c
-        cum.append(acc)
-    n = acc
-
-    def at(rank: int) -> float:
-        lo, hi = 0, len(cum) - 1
-        while lo < hi:
-            mid = (lo + hi) // 2
-            if cum[mid] > rank:
-                hi = mid
-            else:
-                lo = mid + 1
-        return pairs[lo][0]
-
-    out = []
-    for p in probs:
-        pos = p * (n - 1)
-        lo = math.floor(pos)
-        hi = math.ceil(pos)
-        v_lo, v_hi = at(lo), at(hi)
-        out.append(v_lo + (pos - lo) * (v_hi - v_lo))
-    return out
-
-
 def exact_quantiles(
     df: DataFrame,
     value_cols: Sequence[str],
     probs: Sequence[float],
     keys: Sequence[str] = (),
-    local_limit: int = LOCAL_LIMIT,
 ) -> DataFrame:
     """Linearly interpolated quantiles of each value column, per key group.
 
@@ -77,34 +41,13 @@ def exact_quantiles(
     (0-based); between two positions the value is interpolated. Returns
     (keys..., column, i, p, quantile) with i the index into ``probs``.
 
-    The values are first collapsed to distinct (group, value, count) rows.
-    When there are at most ``local_limit`` of them, that small result is
-    read once and the order statistics are picked from it directly;
-    otherwise running counts over range buckets locate them in a
-    distributed job, so no task or driver ever holds a large group.
+    The values are first collapsed to distinct (group, value, count) rows;
+    running counts over range buckets then locate the order statistics, so no
+    task or driver ever holds a large group.
     """
     kc = [*keys, "column"]
     values = long_values(df, value_cols, keys).where(F.col("value").isNotNull())
     counts = values.groupBy(*kc, "value").agg(F.count(F.lit(1)).alias("n"))
-    head = counts.limit(local_limit + 1).collect() if local_limit > 0 else None
-    if head is not None and len(head) <= local_limit:
-        groups: dict[tuple, list[tuple[float, int]]] = {}
-        for r in head:
-            groups.setdefault(tuple(r[k] for k in kc), []).append((r["value"], r["n"]))
-        rows = []
-        for key, pairs in groups.items():
-            pairs.sort()
-            for i, (p, q) in enumerate(zip(probs, _quantile_from_counts(pairs, probs))):
-                rows.append((*key, i, float(p), float(q)))
-        fields = [f for f in counts.schema.fields if f.name in kc]
-        schema = T.StructType(
-            fields + [T.StructField("i", T.IntegerType()), T.StructField("p", T.DoubleType()), T.StructField("quantile", T.DoubleType())]
-        )
-        return df.sparkSession.createDataFrame(rows, schema)
-    return _distributed_quantiles(counts, kc, probs)
-
-
-def _distributed_quantiles(counts: DataFrame, kc: list[str], probs: Sequence[float]) -> DataFrame:
     cum = running_totals(counts, kc, ["value"], ["n"])
     # The running count reads the checkpointed buckets; its maximum is the
     # group total, so the input is not aggregated a second time.

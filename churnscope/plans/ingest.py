@@ -31,9 +31,10 @@ def ingest_accounts(spark: SparkSession, tables_dir: str, out_path: str | None =
 
 
 def merge_monthly_export(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Apply every monthly export, in month order, to the current-state table
-    under ``state_dir`` and return the table. Months already applied there
-    are skipped, so a rerun resumes after the last applied month."""
+    """Merge every monthly export into the current-state table under
+    ``state_dir`` and return the table. Only rows exported after what was
+    applied there are merged, so a rerun changes nothing and a corrected export
+    replaces the month's old rows."""
     state_dir = state_dir or fresh_work_path(spark, "current_state")
     clean = clean_accounts(Tables(spark, tables_dir).raw_accounts())
     return current_state(spark, merge_months(spark, clean, state_dir))

@@ -241,17 +241,23 @@ def _model_names(tables: Tables) -> tuple[str, str]:
     return by_role.get("champion", ""), by_role.get("challenger", "")
 
 
-def alerts(spark: SparkSession, tables_dir: str, reference_month=None, month=None, replicates: int = 1000) -> DataFrame:
+def alerts(spark: SparkSession, tables_dir: str, reference_month=None, month=None, replicates: int = 1000,
+           out_path: str | None = None) -> DataFrame:
+    """Write the alert table to ``out_path`` (default: a new folder under the
+    work folder) and return what was written."""
     tables = Tables(spark, tables_dir)
     lo, hi = month_bounds(tables.raw_accounts())
     r = resolve_month(tables.raw_accounts(), reference_month) if reference_month else lo
     m = resolve_month(tables.raw_accounts(), month) if month else hi
-    return alerts_of(
+    found = alerts_of(
         psi_by_period_of(monthly_champion_scores(tables), r),
         ks_drift_of(tables, r, m),
         champion_challenger_of(paired_rows(tables, m), replicates),
         _model_names(tables),
     )
+    out_path = out_path or fresh_work_path(spark, "alerts")
+    found.write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 def monitoring_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, reference_month=None, month=None,

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 def build_session(
     master: str = "local[*]",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     app_name: str = "churnscope",
     checkpoint_dir: str | None = None,
 ) -> SparkSession:
@@ -29,7 +29,6 @@ def build_session(
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -38,6 +37,8 @@ def build_session(
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
+    if shuffle_partitions:  # else the cluster's own value holds
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
@@ -72,3 +73,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared work folder for one run."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def disk_state_session(spark: SparkSession) -> SparkSession:
+    """A session for streams whose keyed state never expires: the state lies on
+    disk, and the caller's own settings stay as they are."""
+    session = spark.newSession()
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
+    # Each partition has a store of its own: without this, each reserves disk space.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    return session

@@ -1,12 +1,12 @@
 """The current-state account table: each account's latest clean row.
 
-Monthly exports are applied in snapshot_month order as upserts keyed by
-cliente_id. Each applied month produces a new version folder of the table
-(``<state>/applied_month=YYYY-MM-DD``); a version is complete once Spark has
-written its ``_SUCCESS`` marker, so a job that stops mid-write resumes from
-the last complete version. Because the kept row is the one with the
-greatest (snapshot_month, exported_at), applying a month twice, or several
-months in one batch, gives the same table.
+Monthly exports are merged as upserts keyed by cliente_id. Each merge writes a
+new version folder (``<state>/version=N``) with the accounts and, last, the
+list of what has been applied: for each month the greatest ``exported_at``. A
+version counts once that list is complete, so a job that stops mid-write
+resumes from the version before. Rows exported later than what was applied for
+their month are pending, whichever month they correct; applying the same rows
+again changes nothing.
 """
 
 from __future__ import annotations
@@ -39,23 +39,19 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def applied_months(spark: SparkSession, state_dir: str) -> list[dt.date]:
-    """Months whose version folder was written completely, ascending."""
+def latest_version(spark: SparkSession, state_dir: str) -> int | None:
+    """Number of the newest version that was written completely."""
     fs, root, jvm = _fs(spark, state_dir)
     if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("applied_month="):
-            done = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(done):
-                out.append(dt.date.fromisoformat(name.split("=", 1)[1]))
-    return sorted(out)
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+    numbers = [int(n.split("=", 1)[1]) for n in names if n.startswith("version=")]
+    done = [n for n in numbers if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{_version_path(state_dir, n)}/applied/_SUCCESS"))]
+    return max(done, default=None)
 
 
-def _version_path(state_dir: str, month: dt.date) -> str:
-    return f"{state_dir.rstrip('/')}/applied_month={month.isoformat()}"
+def _version_path(state_dir: str, version: int) -> str:
+    return f"{state_dir.rstrip('/')}/version={version}"
 
 
 def upsert(state: DataFrame | None, month_rows: DataFrame) -> DataFrame:
@@ -72,30 +68,36 @@ def upsert(state: DataFrame | None, month_rows: DataFrame) -> DataFrame:
 
 
 def merge_months(spark: SparkSession, clean: DataFrame, state_dir: str, months: list[dt.date] | None = None) -> str:
-    """Apply the given months (default: every month of ``clean``) in order.
+    """Merge all pending rows of the given months (default: every month of
+    ``clean``) in one pass and return the path of the newest version.
 
-    Months already applied are skipped, so a rerun after a stop continues
-    where it left off. Returns the path of the newest version.
+    A corrected export of a month that was applied before is pending again. If
+    nothing is pending, the table stays as it is.
     """
-    if months is None:
-        months = [r[0] for r in clean.select("snapshot_month").distinct().orderBy("snapshot_month").collect()]
-    done = applied_months(spark, state_dir)
-    last = done[-1] if done else None
-    for m in sorted(months):
-        if last is not None and m <= last:
-            continue
-        state = spark.read.parquet(_version_path(state_dir, last)) if last is not None else None
-        merged = upsert(state, clean.where(F.col("snapshot_month") == F.lit(m)))
-        merged.write.mode("overwrite").parquet(_version_path(state_dir, m))
-        last = m
-    if last is None:
-        raise ValueError("no month to apply")
-    return _version_path(state_dir, last)
+    version = latest_version(spark, state_dir)
+    rows = clean if months is None else clean.where(F.col("snapshot_month").isin(months))
+    state = None
+    applied = spark.createDataFrame([], f"snapshot_month date, applied_at {clean.schema['exported_at'].dataType.simpleString()}")
+    if version is not None:
+        path = _version_path(state_dir, version)
+        state, applied = spark.read.parquet(f"{path}/accounts"), spark.read.parquet(f"{path}/applied")
+    # One row per month: small enough for every task.
+    pending = rows.join(F.broadcast(applied), "snapshot_month", "left").where(
+        F.col("applied_at").isNull() | (F.col("exported_at") > F.col("applied_at"))
+    )
+    newest = pending.groupBy("snapshot_month").agg(F.max("exported_at").alias("applied_at"))
+    now_applied = applied.union(newest).groupBy("snapshot_month").agg(F.max("applied_at").alias("applied_at"))
+    if version is not None and pending.isEmpty():
+        return _version_path(state_dir, version)
+    path = _version_path(state_dir, 0 if version is None else version + 1)
+    upsert(state, pending).write.mode("overwrite").parquet(f"{path}/accounts")
+    now_applied.write.mode("overwrite").parquet(f"{path}/applied")
+    return path
 
 
 def current_state(spark: SparkSession, version_path: str) -> DataFrame:
     """The current-state table with last_month and is_active."""
-    state = spark.read.parquet(version_path)
+    state = spark.read.parquet(f"{version_path}/accounts")
     latest = state.agg(F.max("snapshot_month").alias("_m")).first()["_m"]
     return state.select(
         "cliente_id",

@@ -54,6 +54,21 @@ def test_upsert_is_idempotent_and_order_free(spark, odd_dir):
     assert_same_rows(a, want)
 
 
+def test_corrected_export_of_an_applied_month_replaces_its_rows(spark, small_dir):
+    clean = clean_accounts(read_raw_accounts(spark, f"{small_dir}/accounts.parquet"))
+    state_dir = fresh("corrected")
+    first = merge_months(spark, clean, state_dir)
+    assert merge_months(spark, clean, state_dir) == first
+    last = clean.agg(F.max("snapshot_month")).first()[0]
+    corrected = clean.where(F.col("snapshot_month") == F.lit(last)).withColumns(
+        {"num_usuarios": F.lit(4321).cast("bigint"), "exported_at": F.col("exported_at") + F.expr("interval 90 days")}
+    )
+    table = current_state(spark, merge_months(spark, corrected, state_dir))
+    assert table.count() == current_state(spark, first).count()
+    assert {r[0] for r in table.where("is_active").select("num_usuarios").collect()} == {4321}
+    assert table.where("not is_active and num_usuarios = 4321").count() == 0
+
+
 @pytest.mark.parametrize("fmt", ["csv", "parquet"])
 def test_export_round_trip(spark, odd_dir, fmt):
     clean = clean_accounts(read_raw_accounts(spark, f"{odd_dir}/accounts.parquet"))
@@ -137,3 +152,17 @@ def test_logistic_regression_matches_the_unique_optimum(spark, medium_dir):
     want = 1 / (1 + np.exp(-(w[0] + zt @ w[1:])))
     got = scores.loc[test.index].to_numpy()
     assert np.allclose(got, want, rtol=1e-3, atol=1e-9)
+
+
+def test_stream_monitor_counts_messages_that_arrive_months_later_once(spark, small_dir):
+    folder, work = fresh("late"), fresh("late-work")
+    log = spark.read.parquet(f"{small_dir}/score_log.parquet")
+    spark.read.parquet(f"{small_dir}/model_registry.parquet").write.parquet(f"{folder}/model_registry.parquet")
+    held_back = F.col("score_id") % 10 == 0
+    later = F.expr("interval 90 days")
+    log.where(~held_back).write.parquet(f"{folder}/score_log.parquet")
+    stream_score_monitor(spark, folder, work)
+    # The rows held back, and every message once more, arrive three months later.
+    log.withColumn("ingested_at", F.col("ingested_at") + later).write.mode("append").parquet(f"{folder}/score_log.parquet")
+    found = stream_score_monitor(spark, folder, work).toPandas()
+    assert_same_rows(found, stream_score_monitor(spark, small_dir, fresh("at-once")).toPandas())

@@ -142,23 +142,20 @@ def test_exact_quantiles_match_numpy_linear(spark):
     df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "x double")
     probs = [0, 0.1, 0.25, 0.5, 0.75, 0.9, 1]
     want = np.quantile(np.array(vals), probs)
-    # local_limit=0 forces the distributed running-count path.
-    for limit in (100_000, 0):
-        got = {r["i"]: r["quantile"] for r in exact_quantiles(df, ["x"], probs, local_limit=limit).collect()}
-        for i, w in enumerate(want):
-            assert got[i] == pytest.approx(w, abs=1e-12)
+    got = {r["i"]: r["quantile"] for r in exact_quantiles(df, ["x"], probs).collect()}
+    for i, w in enumerate(want):
+        assert got[i] == pytest.approx(w, abs=1e-12)
 
 
-def test_keyed_quantiles_agree_between_paths(spark):
+def test_keyed_quantiles_match_numpy_linear(spark):
     rnd = random.Random(8)
     rows = [(g, rnd.choice([1.0, 2.0, 2.0, rnd.random()])) for g in ("a", "b", "c") for _ in range(200)]
     df = spark.createDataFrame(rows, "g string, x double")
     probs = [i / 10 for i in range(11)]
-    fast = {(r["g"], r["i"]): r["quantile"] for r in exact_quantiles(df, ["x"], probs, ["g"]).collect()}
-    slow = {(r["g"], r["i"]): r["quantile"] for r in exact_quantiles(df, ["x"], probs, ["g"], local_limit=0).collect()}
-    assert fast.keys() == slow.keys()
-    for k in fast:
-        assert fast[k] == pytest.approx(slow[k], abs=1e-12)
+    got = {(r["g"], r["i"]): r["quantile"] for r in exact_quantiles(df, ["x"], probs, ["g"]).collect()}
+    for g in ("a", "b", "c"):
+        want = np.quantile([x for k, x in rows if k == g], probs)
+        assert [got[g, i] for i in range(11)] == pytest.approx(want.tolist(), abs=1e-12)
 
 
 def test_quantile_cut_drops_duplicate_edges_and_renumbers(spark):
