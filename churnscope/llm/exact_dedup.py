@@ -21,19 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.llm.documents import keep_rows, read_documents, row_key
-from churnscope.session import checkpoint_root, fresh_work_path
+from churnscope.session import checkpoint_root, disk_state_session, fresh_work_path
 
 #: Size of the filter that keeps texts without a repeat out of the comparison:
 #: at most this many numbers are broadcast, whatever the corpus size.
 FILTER_SLOTS = 1 << 18
-_STATE_STORE = {
-    # Each partition has a store of its own: without this, each reserves disk space.
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
-}
 
 
 def normalised(text: str = "text") -> Column:
@@ -51,11 +43,7 @@ def _arrive(docs: DataFrame, store: str) -> None:
 def _update_state(spark: SparkSession, store: str, work_dir: str) -> DataFrame:
     """Stream the store's new rows through the keyed state; returns the latest
     entry of every digest: (digest, keeper, n)."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
-    for key, value in _STATE_STORE.items():
-        session.conf.set(key, value)
-    arrivals = session.readStream.schema(spark.read.parquet(store).schema).parquet(store)
+    arrivals = disk_state_session(spark).readStream.schema(spark.read.parquet(store).schema).parquet(store)
     # Rows without an id give way to rows with one.
     identity = F.struct(
         F.col("key.id").isNull().alias("no_id"),
