@@ -83,6 +83,8 @@ def disk_state_session(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
-    # Each partition has a store of its own: without this, each reserves disk space.
-    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    # Each partition has a store of its own: they share one memory bound, write
+    # changes only, and reserve no disk space.
+    for key, value in {"boundedMemoryUsage": "true", "maxMemoryUsageMB": "200", "changelogCheckpointing.enabled": "true", "allowFAllocate": "false"}.items():
+        session.conf.set(f"spark.sql.streaming.stateStore.rocksdb.{key}", value)
     return session
