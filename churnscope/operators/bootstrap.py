@@ -1,22 +1,26 @@
 """Paired bootstrap of the ROC AUC difference between two models.
 
-Resampling n accounts with replacement is approximated by the Poisson
-bootstrap: each account gets an independent Poisson(1) weight per replicate,
-drawn from a hash of (account, replicate, seed). Replicates are therefore
-reproducible, independent of row order and partitioning, and computed in
-parallel: the accounts are crossed with a fixed-size replicate range and
-every replicate's weighted AUC comes from running sums in score-rank order
-keyed by (replicate, model).
+A model's AUC is the mean, over the accounts of one class, of the share of the
+other class that the account is ranked correctly against. These shares are
+computed once per account from running totals over distinct scores. A resample
+then only reweights accounts: to first order, its AUC difference is the weighted
+mean of their share differences. So every replicate is one group of a plain
+aggregate that combines before the shuffle, at any number of accounts.
+
+Resampling with replacement is approximated by independent Poisson(1) weights
+drawn from a hash of (account, replicate, seed): replicates are reproducible and
+do not depend on row order or partitioning.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.operators.running import running_totals
+from churnscope.session import checkpoint_root
 
 # Cumulative Poisson(1) probabilities P(K <= k), k = 0..11.
 POISSON1_CDF = [sum(math.exp(-1.0) / math.factorial(j) for j in range(k + 1)) for k in range(12)]
@@ -32,95 +36,57 @@ def poisson_weight(key_col: str, replicate_col: str, seed: int) -> F.Column:
     return w
 
 
-def weighted_auc_by_rank(counts: DataFrame, keys: list[str], chunk: int) -> DataFrame:
-    """AUC per key from (keys..., rank, pos_w, neg_w), rank = dense score rank.
-
-    Because the rank is a known integer, rows are bucketed by rank range
-    (rank // chunk), a pure function: no sampling, no checkpoint, and no
-    task holds more than ``chunk`` ranks of one replicate.
-    """
-    bucketed = counts.withColumn("_chunk", F.floor(F.col("rank") / chunk))
-    w_in = Window.partitionBy(*keys, "_chunk").orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = bucketed.select("*", F.sum("neg_w").over(w_in).alias("_in"))
-    totals = bucketed.groupBy(*keys, "_chunk").agg(F.sum("neg_w").alias("_tot"))
-    w_off = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_chunk", F.coalesce(F.sum("_tot").over(w_off), F.lit(0.0)).alias("_off"))
-    cum = within.join(offsets, [*keys, "_chunk"]).withColumn("cum_neg_w", F.col("_in") + F.col("_off"))
-    return cum.groupBy(*keys).agg(
-        F.sum(F.col("pos_w") * (F.col("cum_neg_w") - F.col("neg_w") / 2.0)).alias("_num"),
-        F.sum("pos_w").alias("_p"),
-        F.sum("neg_w").alias("_n"),
-    ).select(*keys, F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_num") / (F.col("_p") * F.col("_n"))).alias("auc"))
-
-
-def _weighted_auc_one_window(rows: DataFrame) -> DataFrame:
-    """AUC per (b, model) from (b, model, rank, pos_w, neg_w) when a
-    replicate's rows fit one task; a rank may repeat.
-
-    Negatives strictly below and at-or-below each rank come from two frames
-    of the same window (one sort); their mean counts ties one half. The
-    final aggregate reuses the window's (b, model) partitioning.
-    """
-    w = Window.partitionBy("b", "model").orderBy("rank")
-    below = F.coalesce(F.sum("neg_w").over(w.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    upto = F.sum("neg_w").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    mids = rows.select("b", "model", "pos_w", "neg_w", ((below + upto) / 2.0).alias("_neg_mid"))
-    return mids.groupBy("b", "model").agg(
-        F.sum(F.col("pos_w") * F.col("_neg_mid")).alias("_num"), F.sum("pos_w").alias("_p"), F.sum("neg_w").alias("_n")
-    ).select("b", "model", F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_num") / (F.col("_p") * F.col("_n"))).alias("auc"))
-
-
-def paired_auc_bootstrap(pairs: DataFrame, replicates: int = 1000, seed: int = 42, chunk: int = 100_000) -> DataFrame:
-    """Replicate AUC differences (champion - challenger).
-
-    ``pairs`` holds (cliente_id, y, s_champ, s_chall), one row per account.
-    Each model's distinct scores are ranked once (the order is the same in
-    every replicate); replicate rows then carry the rank instead of the
-    score. Returns (b, diff) for every replicate in which both classes
-    appear.
-    """
-    spark = pairs.sparkSession
-    long = pairs.select(
-        "cliente_id",
-        "y",
-        F.inline(
-            F.array(
-                F.struct(F.lit("champion").alias("model"), F.col("s_champ").alias("score")),
-                F.struct(F.lit("challenger").alias("model"), F.col("s_chall").alias("score")),
-            )
-        ),
+def _ranked_shares(pairs: DataFrame, score: str) -> DataFrame:
+    """Per distinct score: the share of negatives that a positive with this score
+    beats, and the share of positives that beat a negative with it; ties count
+    one half. Null where the other class is empty."""
+    counts = pairs.groupBy(score).agg(
+        F.sum("y").cast("bigint").alias("pos"), F.sum(1 - F.col("y")).cast("bigint").alias("neg")
     )
-    distinct = long.select("model", "score").distinct().withColumn("_one", F.lit(1).cast("bigint"))
-    ranks = running_totals(distinct, ["model"], ["score"], ["_one"]).select(
-        "model", "score", F.col("cum__one").alias("rank")
+    cum = running_totals(counts, [], [score], ["pos", "neg"])
+    totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    return cum.crossJoin(F.broadcast(totals)).select(
+        score,
+        F.try_divide(F.col("cum_neg") - F.col("neg") / 2.0, F.col("N")).alias(f"{score}_pos"),
+        F.try_divide(F.col("P") - F.col("cum_pos") + F.col("pos") / 2.0, F.col("P")).alias(f"{score}_neg"),
     )
-    ranked = long.join(ranks, ["model", "score"]).select("cliente_id", "y", "model", "rank")
-    reps = spark.range(replicates).select(F.col("id").cast("int").alias("b"))
-    # The replicate range has a fixed size: bounded broadcast.
-    weighted = ranked.crossJoin(F.broadcast(reps)).select(
-        "b", "model", "rank", "y", poisson_weight("cliente_id", "b", seed).alias("w")
-    ).where(F.col("w") > 0).select(
-        "b",
-        "model",
-        "rank",
-        (F.col("w") * F.col("y")).cast("double").alias("pos_w"),
-        (F.col("w") * (1 - F.col("y"))).cast("double").alias("neg_w"),
+
+
+def ranking_gaps(pairs: DataFrame) -> DataFrame:
+    """(cliente_id, y, gap) from (cliente_id, y, s_champ, s_chall).
+
+    ``gap`` is the share of the other class that the champion ranks correctly
+    against the account, minus the challenger's. Its mean over either class is
+    the exact AUC difference. Materialised once for the passes that follow.
+    """
+    checkpoint_root(pairs.sparkSession)
+    shares = pairs.join(_ranked_shares(pairs, "s_champ"), "s_champ").join(_ranked_shares(pairs, "s_chall"), "s_chall")
+    gap = F.when(F.col("y") == 1, F.col("s_champ_pos") - F.col("s_chall_pos")).otherwise(
+        F.col("s_champ_neg") - F.col("s_chall_neg")
     )
-    # A replicate holds at most one row per account and model. When that
-    # fits one task the window runs on the rows themselves; otherwise
-    # accounts sharing a score collapse first to one row per (b, model,
-    # rank), with a map-side partial step, and only if the distinct ranks
-    # still do not fit one task are they cut into rank ranges.
-    if pairs.count() <= chunk:
-        auc = _weighted_auc_one_window(weighted)
-    else:
-        counts = weighted.groupBy("b", "model", "rank").agg(F.sum("pos_w").alias("pos_w"), F.sum("neg_w").alias("neg_w"))
-        n_ranks = ranks.agg(F.max("rank")).first()[0] or 0
-        auc = _weighted_auc_one_window(counts) if n_ranks <= chunk else weighted_auc_by_rank(counts, ["b", "model"], chunk)
-    wide = auc.groupBy("b").agg(
-        F.max(F.when(F.col("model") == "champion", F.col("auc"))).alias("a1"),
-        F.max(F.when(F.col("model") == "challenger", F.col("auc"))).alias("a2"),
+    return shares.select("cliente_id", "y", gap.alias("gap")).checkpoint(eager=True)
+
+
+def auc_difference(gaps: DataFrame) -> DataFrame:
+    """One row: accounts and exact AUC difference (null if a class is empty)."""
+    return gaps.agg(F.count(F.lit(1)).alias("n"), F.avg(F.when(F.col("y") == 1, F.col("gap"))).alias("auc_diff"))
+
+
+def paired_auc_bootstrap(gaps: DataFrame, replicates: int = 1000, seed: int = 42) -> DataFrame:
+    """(b, diff): AUC difference of every replicate in which both classes appear."""
+    drawn = gaps.select(
+        "cliente_id", "y", "gap", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("b")
+    ).select("b", "y", "gap", poisson_weight("cliente_id", "b", seed).alias("w"))
+    positive, negative = F.col("w") * F.col("y"), F.col("w") * (1 - F.col("y"))
+    sums = drawn.groupBy("b").agg(
+        F.sum(positive).alias("p"),
+        F.sum(negative).alias("n"),
+        F.sum(positive * F.col("gap")).alias("gap_p"),
+        F.sum(negative * F.col("gap")).alias("gap_n"),
     )
-    return wide.where(F.col("a1").isNotNull() & F.col("a2").isNotNull()).select(
-        "b", (F.col("a1") - F.col("a2")).alias("diff")
+    exact = auc_difference(gaps).select("auc_diff")
+    return (
+        sums.where((F.col("p") > 0) & (F.col("n") > 0))
+        .crossJoin(F.broadcast(exact))
+        .select("b", (F.col("gap_p") / F.col("p") + F.col("gap_n") / F.col("n") - F.col("auc_diff")).alias("diff"))
     )

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.features import psi_label
-from churnscope.operators.bootstrap import paired_auc_bootstrap
-from churnscope.operators.classification import auc_roc
+from churnscope.operators.bootstrap import auc_difference, paired_auc_bootstrap, ranking_gaps
 from churnscope.operators.drift import ks_two_sample, psi_against_reference, psi_table
 from churnscope.plans.features import CLEAN_ROWS_SQL, EARLIEST_MONTH_SQL, LATEST_MONTH_SQL, feature_table
 from churnscope.plans.scoring import champion_ids, evaluation_rows_for
@@ -147,36 +146,15 @@ def paired_rows(tables: Tables, month) -> DataFrame:
 
 
 def champion_challenger_of(pairs: DataFrame, replicates: int = 1000, seed: int = 42) -> DataFrame:
-    """Exact AUC difference and paired-bootstrap summary with a decision.
-
-    The paired rows feed three passes (count, exact AUC, replicates), so
-    they are checkpointed once.
-    """
-    checkpoint_root(pairs.sparkSession)
-    pairs = pairs.checkpoint(eager=True)
-    long = pairs.select(
-        "cliente_id",
-        "y",
-        F.inline(
-            F.array(
-                F.struct(F.lit("champion").alias("model"), F.col("s_champ").alias("score")),
-                F.struct(F.lit("challenger").alias("model"), F.col("s_chall").alias("score")),
-            )
-        ),
-    )
-    auc = auc_roc(long).groupBy().agg(
-        F.max(F.when(F.col("model") == "champion", F.col("auc_roc"))).alias("a1"),
-        F.max(F.when(F.col("model") == "challenger", F.col("auc_roc"))).alias("a2"),
-    ).select((F.col("a1") - F.col("a2")).alias("auc_diff"))
-    diffs = paired_auc_bootstrap(pairs, replicates, seed)
-    stats = diffs.agg(
+    """Exact AUC difference and paired-bootstrap summary with a decision."""
+    gaps = ranking_gaps(pairs)
+    stats = paired_auc_bootstrap(gaps, replicates, seed).agg(
         F.avg("diff").alias("mean_diff"),
         F.percentile("diff", F.array(F.lit(0.025), F.lit(0.975))).alias("_ci"),
         F.avg((F.col("diff") > 0).cast("double")).alias("_gt"),
         F.avg((F.col("diff") < 0).cast("double")).alias("_lt"),
     )
-    n = pairs.agg(F.count(F.lit(1)).alias("n"))
-    out = n.crossJoin(auc).crossJoin(stats).select(
+    out = auc_difference(gaps).crossJoin(stats).select(
         "n",
         "auc_diff",
         "mean_diff",

@@ -343,39 +343,45 @@ def test_absent_model_feature_enters_as_zero(spark):
     assert row["api_calls_30d"] == 0 and row[present[0]] == 0.0
 
 
-def test_bootstrap_paths_agree_and_replicates_are_reproducible(spark):
-    from churnscope.operators.bootstrap import paired_auc_bootstrap
-
-    rnd = random.Random(12)
-    rows = []
-    for i in range(300):
-        y = 1 if rnd.random() < 0.3 else 0
-        rows.append((f"c{i:04d}", y, round(min(1.0, max(0.0, 0.3 * y + rnd.random() * 0.7)), 2), round(rnd.random(), 1)))
+def test_bootstrap_agrees_with_resampled_accounts(spark):
+    from churnscope.operators.bootstrap import auc_difference, paired_auc_bootstrap, ranking_gaps
+
+    rng = np.random.default_rng(12)
+    n, replicates = 400, 1000
+    y = (rng.random(n) < 0.25).astype(int)
+    champ = np.round(np.clip(0.25 * y + rng.random(n) * 0.75, 0, 1), 2)
+    chall = np.round(np.clip(0.18 * y + rng.random(n) * 0.8, 0, 1), 1)
+    rows = [(f"c{i:04d}", int(y[i]), float(champ[i]), float(chall[i])) for i in range(n)]
     pairs = spark.createDataFrame(rows, "cliente_id string, y int, s_champ double, s_chall double")
-    one = {r["b"]: r["diff"] for r in paired_auc_bootstrap(pairs, replicates=25).collect()}
-    chunked = {r["b"]: r["diff"] for r in paired_auc_bootstrap(pairs, replicates=25, chunk=7).collect()}
-    # More accounts than the chunk but at most 101 distinct scores: the per-rank counts path.
-    counted = {r["b"]: r["diff"] for r in paired_auc_bootstrap(pairs, replicates=25, chunk=150).collect()}
-    again = {r["b"]: r["diff"] for r in paired_auc_bootstrap(pairs.repartition(3), replicates=25).collect()}
-    assert one.keys() == chunked.keys() == counted.keys() == again.keys() and len(one) == 25
-    for b in one:
-        assert one[b] == pytest.approx(chunked[b], abs=1e-12)
-        assert one[b] == pytest.approx(counted[b], abs=1e-12)
-        assert one[b] == pytest.approx(again[b], abs=1e-12)
-
-    # Brute force: the weighted pair count of every replicate, with the same
-    # per-(account, replicate) Poisson weights.
-    from churnscope.operators.bootstrap import poisson_weight
-
-    reps = spark.range(25).select(F.col("id").cast("int").alias("b"))
-    drawn = pairs.crossJoin(reps).select("cliente_id", "b", poisson_weight("cliente_id", "b", 42).alias("w")).collect()
-    weight = {(r["cliente_id"], r["b"]): r["w"] for r in drawn}
-
-    def weighted_auc(b, col):
-        pos = [(weight[(c, b)], s) for c, y, s in ((r[0], r[1], r[col]) for r in rows) if y == 1]
-        neg = [(weight[(c, b)], s) for c, y, s in ((r[0], r[1], r[col]) for r in rows) if y == 0]
-        num = sum(wi * wj * (1.0 if si > sj else 0.5 if si == sj else 0.0) for wi, si in pos for wj, sj in neg)
-        return num / (sum(w for w, _ in pos) * sum(w for w, _ in neg))
-
-    for b in one:
-        assert one[b] == pytest.approx(weighted_auc(b, 2) - weighted_auc(b, 3), abs=1e-12)
+
+    def auc(picked, score):
+        pos, neg = score[picked][y[picked] == 1][:, None], score[picked][y[picked] == 0][None, :]
+        return ((pos > neg) + 0.5 * (pos == neg)).mean()
+
+    everyone = np.arange(n)
+    exact = auc(everyone, champ) - auc(everyone, chall)
+    resampled = np.array([auc(p, champ) - auc(p, chall) for p in rng.integers(0, n, (replicates, n))])
+    low, high = np.percentile(resampled, [2.5, 97.5])
+
+    gaps = ranking_gaps(pairs)
+    summary = auc_difference(gaps).first()
+    assert summary["n"] == n and summary["auc_diff"] == pytest.approx(exact, abs=1e-12)
+    found = {r["b"]: r["diff"] for r in paired_auc_bootstrap(gaps, replicates).collect()}
+    diffs = np.array(list(found.values()))
+    assert len(diffs) == replicates
+    assert abs(diffs.mean() - exact) <= 3 * diffs.std() / math.sqrt(replicates)
+    assert np.abs(np.percentile(diffs, [2.5, 97.5]) - [low, high]).max() <= 0.2 * (high - low)
+    p_found, p_resampled = (2 * min((d > 0).mean(), (d < 0).mean()) for d in (diffs, resampled))
+    assert abs(p_found - p_resampled) <= 0.03
+
+    again = {r["b"]: r["diff"] for r in paired_auc_bootstrap(ranking_gaps(pairs.repartition(3)), replicates).collect()}
+    assert again == pytest.approx(found, abs=1e-12)
+
+
+def test_bootstrap_of_one_class_has_no_replicates(spark):
+    from churnscope.operators.bootstrap import auc_difference, paired_auc_bootstrap, ranking_gaps
+
+    pairs = spark.createDataFrame([("a", 0, 0.1, 0.2), ("b", 0, 0.3, 0.2)], "cliente_id string, y int, s_champ double, s_chall double")
+    gaps = ranking_gaps(pairs)
+    assert auc_difference(gaps).first()["auc_diff"] is None
+    assert paired_auc_bootstrap(gaps, 20).count() == 0

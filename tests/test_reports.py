@@ -72,7 +72,7 @@ def test_champion_challenger_agrees_with_exact_difference(spark, medium_dir):
     assert cc["auc_diff"] == pytest.approx(exact, abs=1e-12)
     assert cc["ci_low"] <= cc["mean_diff"] <= cc["ci_high"]
     width = cc["ci_high"] - cc["ci_low"]
-    assert abs(cc["mean_diff"] - exact) < 3 * (width / 3.92) / math.sqrt(1000) * 3
+    assert abs(cc["mean_diff"] - exact) < 3 * (width / 3.92) / math.sqrt(1000)
     assert 0.0 <= cc["p_value"] <= 1.0
     assert cc["significant"] == (cc["p_value"] < 0.05)
 
