@@ -65,8 +65,9 @@ def descending_curve(counts: DataFrame, keys: Sequence[str] = ("model",)) -> Dat
     keys = list(keys)
     withone = counts.withColumn("_one", F.lit(1).cast("bigint"))
     cum = running_totals(withone, keys, ["score"], ["pos", "neg", "_one"], descending=True)
-    totals = class_totals(counts, keys)
-    return cum.join(totals, keys, "inner").select(
+    # One row per model, summed from the materialised running totals.
+    totals = class_totals(cum, keys)
+    return cum.join(F.broadcast(totals), keys, "inner").select(
         *keys,
         F.col("cum__one").cast("int").alias("point"),
         F.col("score").alias("threshold"),

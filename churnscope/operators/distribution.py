@@ -109,7 +109,8 @@ def box_stats(long_df: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.max(F.when(F.col("i") == 1, F.col("quantile"))).alias("mediana"),
         F.max(F.when(F.col("i") == 2, F.col("quantile"))).alias("q3"),
     )
-    fenced = vals.join(quart, keys, "inner").select(
+    # One row per box of the chart: the values stay where they are.
+    fenced = vals.join(F.broadcast(quart), keys, "inner").select(
         *keys,
         "value",
         "q1",

@@ -23,7 +23,7 @@ from churnscope.plans.features import (
     rfm_class_rows,
     with_row_features,
 )
-from churnscope.plans.scoring import scored_features
+from churnscope.plans.scoring import scored_rows
 from churnscope.schema import FEATURES, KNOWN_SEGMENTS
 from churnscope.sources.accounts import clean_accounts, clean_month, resolve_month
 from churnscope.session import fresh_work_path
@@ -272,7 +272,7 @@ def box_stats(spark, tables_dir, month=None) -> DataFrame:
 
 def score_histogram(spark, tables_dir, month=None, column: str = "churn_score", bins: int = 30,
                     group: str = "churn") -> DataFrame:
-    scored = scored_features(Tables(spark, tables_dir), month)
+    scored = scored_rows(Tables(spark, tables_dir), month, [column, group])
     return histogram(scored, column, bins, group=group)
 
 
@@ -295,7 +295,7 @@ def feature_density(spark, tables_dir, reference_month=None, month=None, column:
 
 
 def scatter_grid(spark, tables_dir, month=None, bx: int = 50, by: int = 50) -> DataFrame:
-    scored = scored_features(Tables(spark, tables_dir), month)
+    scored = scored_rows(Tables(spark, tables_dir), month)
     return grid_counts(scored, "ltv_estimado", "churn_score", bx, by, "cuadrante")
 
 

@@ -24,17 +24,23 @@ from churnscope.sources.scores import latest_scores_by_month, models_by_role
 PSI_ACTIONS = ["Ninguna", "Investigar origen del drift", "REENTRENAR EL MODELO INMEDIATAMENTE"]
 
 
-def monthly_champion_scores(tables: Tables, extra: Sequence[str] = ()) -> DataFrame:
-    """Scored rows of every month: (month, cliente_id, churn_score, extra...).
+def monthly_champion_scores(
+    tables: Tables, extra: Sequence[str] = (), months: list[dt.date] | None = None
+) -> DataFrame:
+    """Scored rows of every month, or of ``months``: (month, cliente_id,
+    churn_score, extra...).
 
     A clean account row of month m joined to its latest champion score of
     calendar month m, for all months in one pass.
     """
     extra = list(extra)
-    clean = clean_accounts(tables.raw_accounts()).select(
+    clean = clean_accounts(tables.raw_accounts())
+    if months:
+        clean = clean.where(F.col("snapshot_month").isin(months))
+    clean = clean.select(
         "cliente_id", F.col("snapshot_month").alias("month"), *extra
     )
-    scores = latest_scores_by_month(tables.score_log(), champion_ids(tables))
+    scores = latest_scores_by_month(tables.score_log(), champion_ids(tables), months)
     return clean.join(scores, ["cliente_id", "month"], "inner").select(
         "month", "cliente_id", F.col("score").alias("churn_score"), *extra
     )
@@ -46,7 +52,7 @@ def psi(spark: SparkSession, tables_dir: str, reference_month=None, month=None)
     raw = tables.raw_accounts()
     r = resolve_month(raw, reference_month, default="earliest")
     m = resolve_month(raw, month)
-    scored = monthly_champion_scores(tables).where(F.col("month").isin([r, m]))
+    scored = monthly_champion_scores(tables, months=[r, m])
     samples = scored.where(F.col("month") == F.lit(r)).select(F.lit("expected").alias("sample"), F.col("churn_score").alias("score")).unionByName(
         scored.where(F.col("month") == F.lit(m)).select(F.lit("actual").alias("sample"), F.col("churn_score").alias("score"))
     )

@@ -6,13 +6,14 @@ and score bands.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.schema import QUADRANTS, Q_TOP
-from churnscope.plans.scoring import SCORED_COLUMNS, scored_features, scored_sql
+from churnscope.plans.scoring import SCORED_COLUMNS, scored_rows, scored_sql
 from churnscope.session import fresh_work_path
 from churnscope.sources.catalog import Tables
 
@@ -161,8 +162,12 @@ def score_bands_of(scored: DataFrame, first_n: int = 50) -> DataFrame:
 # ---- registered queries: (spark, tables folder) -> DataFrame -------------
 
 
-def _scored(spark: SparkSession, tables_dir: str, month) -> DataFrame:
-    return scored_features(Tables(spark, tables_dir), month)
+# Columns that the priority list shows beside the scored ones.
+PRIORITY_DETAILS = ["dias_renovacion", "delta_nps", "friccion_score"]
+
+
+def _scored(spark: SparkSession, tables_dir: str, month, extra: Sequence[str] = ()) -> DataFrame:
+    return scored_rows(Tables(spark, tables_dir), month, extra)
 
 
 def global_filter(spark: SparkSession, tables_dir: str, month: dt.date | str | None = None,
@@ -183,7 +188,7 @@ def churn_by_segment(spark: SparkSession, tables_dir: str, month=None, flt: Acco
 
 
 def top20_priority(spark: SparkSession, tables_dir: str, month=None, flt: AccountFilter | None = None) -> DataFrame:
-    return top20_of(filtered(_scored(spark, tables_dir, month), flt))
+    return top20_of(filtered(_scored(spark, tables_dir, month, PRIORITY_DETAILS), flt))
 
 
 def value_counts(spark: SparkSession, tables_dir: str, month=None, flt: AccountFilter = DEFAULT_FILTER) -> DataFrame:
@@ -205,7 +210,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out_dir = out_dir or fresh_work_path(spark, "dashboard")
     sel_path = f"{out_dir}/selection"
-    filtered(_scored(spark, tables_dir, month), flt).write.mode("overwrite").parquet(sel_path)
+    filtered(_scored(spark, tables_dir, month, PRIORITY_DETAILS), flt).write.mode("overwrite").parquet(sel_path)
     sel = spark.read.parquet(sel_path)
     quadrant_counts_of(sel).write.mode("overwrite").parquet(f"{out_dir}/quadrant_counts")
     churn_by_segment_of(sel).write.mode("overwrite").parquet(f"{out_dir}/churn_by_segment")

@@ -5,8 +5,9 @@ labelled evaluation rows every model-quality report reads.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.functions import features as fx
@@ -18,6 +19,7 @@ from churnscope.plans.features import (
     _edges_sql,
     _qbin_sql,
     feature_table,
+    with_row_features,
 )
 from churnscope.sources.accounts import clean_accounts, clean_month, resolve_month
 from churnscope.session import checkpoint_root, fresh_work_path
@@ -42,7 +44,7 @@ def champion_ids(tables: Tables) -> list[int]:
     return [mid for mid, (role, _) in models_by_role(tables.registry(), ["champion"]).items()]
 
 
-def with_quadrant_and_decile(scored: DataFrame, approximate: bool = False) -> DataFrame:
+def with_quadrant_and_decile(scored: DataFrame) -> DataFrame:
     """Quadrant, risk decile and money at risk from churn_score and LTV.
 
     The LTV median (mean of the two middle values when the count is even)
@@ -50,42 +52,62 @@ def with_quadrant_and_decile(scored: DataFrame, approximate: bool = False) -> Da
     rows given; both come from one quantile pass.
     """
     probs = [i / 10 for i in range(11)]
-    if approximate:
-        median_rows = exact_quantiles(scored, ["ltv_estimado"], [0.5]).collect()
-        median_value = median_rows[0]["quantile"] if median_rows else None
-        edges = quantile_edges(scored, ["churn_score"], 10, approximate=True).get((), {}).get("churn_score")
-    else:
-        qs = exact_quantiles(scored, ["ltv_estimado", "churn_score"], probs).collect()
-        median_value = next((r["quantile"] for r in qs if r["column"] == "ltv_estimado" and r["i"] == 5), None)
-        edges = distinct_edges([(r["i"], r["quantile"]) for r in qs if r["column"] == "churn_score"])
+    qs = exact_quantiles(scored, ["ltv_estimado", "churn_score"], probs).collect()
+    median_value = next((r["quantile"] for r in qs if r["column"] == "ltv_estimado" and r["i"] == 5), None)
+    edges = distinct_edges([(r["i"], r["quantile"]) for r in qs if r["column"] == "churn_score"])
     median = F.lit(median_value).cast("double")
-    decile = bin_from_edges(F.col("churn_score").cast("double"), edges) if edges else F.lit(None).cast("int")
     return scored.select(
         "*",
         fx.cuadrante(F.col("churn_score"), F.col("ltv_estimado"), median).alias("cuadrante"),
-        decile.alias("decil_riesgo"),
+        _decile(edges).alias("decil_riesgo"),
         (F.col("mrr") * F.col("churn_score")).alias("mrr_en_riesgo"),
     )
 
 
-def scored_features(tables: Tables, month: dt.date | str | None = None, approximate: bool = False) -> DataFrame:
+def _decile(edges: list[float] | None) -> Column:
+    return bin_from_edges(F.col("churn_score").cast("double"), edges) if edges else F.lit(None).cast("int")
+
+
+def _with_scores(tables: Tables, accounts: DataFrame, month: dt.date) -> DataFrame:
+    """Accounts with a champion score in ``month``, as one checkpointed copy
+    that the quantile pass and the final projection both read."""
+    checkpoint_root(tables.spark)
+    scores = latest_scores(tables.score_log(), champion_ids(tables), month).select(
+        "cliente_id", F.col("score").alias("churn_score")
+    )
+    return accounts.join(scores, "cliente_id", "inner").checkpoint(eager=True)
+
+
+def scored_features(tables: Tables, month: dt.date | str | None = None) -> DataFrame:
     """Feature rows of month M with the champion's production score.
 
     Accounts without a champion score in M are left out. Carries every
     feature column plus churn_score, cuadrante, decil_riesgo and
-    mrr_en_riesgo.
+    mrr_en_riesgo. Jobs that need only a few columns use :func:`scored_rows`.
     """
-    checkpoint_root(tables.spark)
     raw = tables.raw_accounts()
     m = resolve_month(raw, month)
     feats = feature_table(clean_month(clean_accounts(raw), m), materialize=True)
-    scores = latest_scores(tables.score_log(), champion_ids(tables), m).select(
-        "cliente_id", F.col("score").alias("churn_score")
-    )
-    # Checkpointed once: the quantile pass and the final projection both read
-    # this copy instead of re-running the feature and score lineage.
-    joined = feats.join(scores, "cliente_id", "inner").checkpoint(eager=True)
-    return with_quadrant_and_decile(joined, approximate=approximate)
+    return with_quadrant_and_decile(_with_scores(tables, feats, m))
+
+
+def scored_rows(tables: Tables, month: dt.date | str | None = None, extra: Sequence[str] = ()) -> DataFrame:
+    """Scored accounts of month M with ``SCORED_COLUMNS`` and the ``extra`` ones.
+
+    Same rows as :func:`scored_features`. Columns that follow from an account's
+    own row need no pass over the month, and only the named ones are read and
+    kept; RFM scores and engagement do, so naming one of them computes the
+    whole feature table.
+    """
+    raw = tables.raw_accounts()
+    m = resolve_month(raw, month)
+    local = with_row_features(clean_month(clean_accounts(raw), m))
+    wanted = list(dict.fromkeys([*SCORED_COLUMNS, *extra]))
+    derived = ["churn_score", "cuadrante", "decil_riesgo", "mrr_en_riesgo"]
+    inputs = [c for c in wanted if c not in derived]
+    if not set(inputs) <= set(local.columns):
+        return scored_features(tables, m).select(*wanted)
+    return with_quadrant_and_decile(_with_scores(tables, local.select(*inputs), m)).select(*wanted)
 
 
 def scored_accounts(spark: SparkSession, tables_dir: str, month: dt.date | str | None = None,
@@ -93,7 +115,7 @@ def scored_accounts(spark: SparkSession, tables_dir: str, month: dt.date | str |
     """Write the scored table of month M (one row per account with a champion
     score) partitioned by region, and return it read back."""
     out_path = out_path or fresh_work_path(spark, "scored_accounts")
-    write_scored_accounts(scored_features(Tables(spark, tables_dir), month).select(*SCORED_COLUMNS), out_path)
+    write_scored_accounts(scored_rows(Tables(spark, tables_dir), month), out_path)
     return spark.read.parquet(out_path).select(*SCORED_COLUMNS)
 
 
@@ -102,16 +124,23 @@ def write_scored_accounts(scored: DataFrame, path: str) -> None:
     scored.write.mode("overwrite").partitionBy("region").parquet(path)
 
 
+def risk_deciles_of(tables: Tables, month: dt.date | str | None = None, approximate: bool = False) -> DataFrame:
+    """Risk decile 1 (lowest) to 10 of each account with a champion score."""
+    raw = tables.raw_accounts()
+    m = resolve_month(raw, month)
+    scored = _with_scores(tables, clean_month(clean_accounts(raw), m).select("cliente_id"), m)
+    edges = quantile_edges(scored, ["churn_score"], 10, approximate=approximate).get((), {}).get("churn_score")
+    return scored.select("cliente_id", "churn_score", _decile(edges).alias("decil_riesgo"))
+
+
 def risk_deciles(spark: SparkSession, tables_dir: str, month: dt.date | str | None = None) -> DataFrame:
-    """Risk decile 1 (lowest) to 10 of each scored account."""
-    return scored_features(Tables(spark, tables_dir), month).select("cliente_id", "churn_score", "decil_riesgo")
+    """Risk deciles from exact quantile edges."""
+    return risk_deciles_of(Tables(spark, tables_dir), month)
 
 
 def approx_risk_deciles(spark: SparkSession, tables_dir: str, month: dt.date | str | None = None) -> DataFrame:
     """Risk deciles from approximate quantile edges (rank error <= n / 10000)."""
-    return scored_features(Tables(spark, tables_dir), month, approximate=True).select(
-        "cliente_id", "churn_score", "decil_riesgo"
-    )
+    return risk_deciles_of(Tables(spark, tables_dir), month, approximate=True)
 
 
 def evaluation_rows_for(tables: Tables, month: dt.date | str | None = None) -> DataFrame:

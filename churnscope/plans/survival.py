@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnscope.operators.survival import kaplan_meier, survival_at
 from churnscope.plans.features import CLEAN_ROWS_SQL, LATEST_MONTH_SQL
-from churnscope.plans.scoring import scored_features, scored_sql
+from churnscope.plans.scoring import scored_rows, scored_sql
 from churnscope.sources.accounts import clean_accounts, clean_month, resolve_month
 from churnscope.session import fresh_work_path
 from churnscope.sources.catalog import Tables
@@ -32,18 +32,19 @@ def km_global(spark: SparkSession, tables_dir: str, month=None) -> DataFrame:
 
 
 def km_by_group_of(rows: DataFrame, group: str) -> DataFrame:
-    """Curves per group value (as stored) for groups with at least 10 rows."""
+    """Curves per group value (as stored) for groups with at least 10 rows.
+
+    Group sizes come from the counts per group and time, so no account row
+    is shuffled on a group value."""
     keyed = rows.where(F.col(group).isNotNull()).withColumn("grupo", F.col(group).cast("string"))
-    sizes = keyed.groupBy("grupo").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= MIN_GROUP_ROWS)
-    kept = keyed.join(sizes.select("grupo"), "grupo", "left_semi")
-    return kaplan_meier(kept, "tiempo_al_evento", "churn", ["grupo"])
+    return kaplan_meier(keyed, "tiempo_al_evento", "churn", ["grupo"], min_rows=MIN_GROUP_ROWS)
 
 
 def km_by_group(spark: SparkSession, tables_dir: str, month=None, group: str = "segmento") -> DataFrame:
     """Curves per segmento, region or cuadrante over the scored accounts."""
     if group not in ("segmento", "region", "cuadrante"):
         raise ValueError("group must be segmento, region or cuadrante")
-    return km_by_group_of(scored_features(Tables(spark, tables_dir), month), group)
+    return km_by_group_of(scored_rows(Tables(spark, tables_dir), month, ["tiempo_al_evento"]), group)
 
 
 def km_horizons_of(rows: DataFrame) -> DataFrame:
@@ -184,7 +185,7 @@ def survival_uplift_report(spark: SparkSession, tables_dir: str, out_dir: str |
     _clean_month(spark, tables_dir, month).write.mode("overwrite").parquet(base)
     rows = spark.read.parquet(base)
     km_curve(rows).write.mode("overwrite").parquet(f"{out_dir}/km_global")
-    scored = scored_features(tables, month)
+    scored = scored_rows(tables, month, ["tiempo_al_evento"])
     for g, src in (("segmento", rows), ("region", rows), ("cuadrante", scored)):
         km_by_group_of(src, g).write.mode("overwrite").parquet(f"{out_dir}/km_by_group/{g}")
     km_90d_by_segment_of(rows).write.mode("overwrite").parquet(f"{out_dir}/km_90d_by_segment")
