@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.features import psi_label
 from churnscope.operators.bootstrap import auc_difference, paired_auc_bootstrap, ranking_gaps
+from churnscope.operators.distribution import histogram
 from churnscope.operators.drift import ks_two_sample, psi_against_reference, psi_table
 from churnscope.plans.features import CLEAN_ROWS_SQL, EARLIEST_MONTH_SQL, LATEST_MONTH_SQL, feature_table
 from churnscope.plans.scoring import champion_ids, evaluation_rows_for
@@ -179,6 +180,46 @@ def champion_challenger(spark: SparkSession, tables_dir: str, month=None, replic
     return champion_challenger_of(paired_rows(Tables(spark, tables_dir), month), replicates)
 
 
+def bootstrap_histogram_of(diffs: DataFrame, bins: int = 50) -> DataFrame:
+    """Equal-width histogram of replicate AUC differences with running shares."""
+    cells = histogram(diffs, "diff", bins)
+    width = (F.col("hi") - F.col("lo")) / bins
+    # One row per bin.
+    upto = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = Window.partitionBy()
+    return cells.select(
+        "bin",
+        (F.col("lo") + F.col("bin") * width).alias("desde"),
+        F.when(F.col("bin") == bins - 1, F.col("hi")).otherwise(F.col("lo") + (F.col("bin") + 1) * width).alias("hasta"),
+        "n",
+        (F.sum("n").over(upto) / F.sum("n").over(everything)).alias("pct_acumulado"),
+    )
+
+
+def bootstrap_histogram(spark: SparkSession, tables_dir: str, month=None, replicates: int = 1000) -> DataFrame:
+    """Distribution of the AUC differences behind the champion-challenger decision."""
+    gaps = ranking_gaps(paired_rows(Tables(spark, tables_dir), month))
+    return bootstrap_histogram_of(paired_auc_bootstrap(gaps, replicates).checkpoint(eager=True))
+
+
+def score_density_of(scored: DataFrame, r: dt.date, bins: int = 30) -> DataFrame:
+    """Score density of every month after R beside that of R, on common bins."""
+    cells = histogram(scored.where(F.col("month") >= F.lit(r)), "churn_score", bins, group="month", group_alias="periodo")
+    cells = cells.withColumn("periodo", F.col("periodo").cast("date"))
+    reference = cells.where(F.col("periodo") == F.lit(r)).select("bin", F.col("densidad").alias("densidad_ref"))
+    return cells.where(F.col("periodo") > F.lit(r)).join(F.broadcast(reference), "bin", "left").select(
+        "periodo", "bin", "lo", "hi", "n", "densidad", "densidad_ref"
+    )
+
+
+def score_density(spark: SparkSession, tables_dir: str, reference_month=None) -> DataFrame:
+    """Where on the score scale each month departs from the reference month."""
+    tables = Tables(spark, tables_dir)
+    r = resolve_month(tables.raw_accounts(), reference_month, default="earliest")
+    checkpoint_root(spark)
+    return score_density_of(monthly_champion_scores(tables).select("month", "churn_score").checkpoint(eager=True), r)
+
+
 def alerts_of(psi_rows: DataFrame, drift: DataFrame, cc: DataFrame, names: tuple[str, str]) -> DataFrame:
     """The alert table from PSI per month, drift of the last month and the
     champion-challenger result (three small inputs, one union)."""
@@ -433,6 +474,21 @@ SELECT r.model_id, r.dia, r.n_rows, r.n_rows - r.ids AS n_repeated,
 FROM r JOIN d USING (model_id, dia) LEFT JOIN k ON k.cliente_id = d.cliente_id
 GROUP BY r.model_id, r.dia, r.n_rows, r.ids, r.n_accounts"""
 
+SCORE_DENSITY_SQL = (
+    _MONTHLY_SCORES_SQL
+    + f""",
+lim AS (SELECT min(score) AS lo, max(score) AS hi FROM sr),
+hb AS (SELECT month, CASE WHEN hi = lo THEN 0 ELSE least(29, floor((score - lo) / ((hi - lo) / 30))) END::INTEGER AS bin FROM sr, lim),
+hc AS (SELECT month, bin, count(*) AS c FROM hb GROUP BY month, bin),
+hd AS (SELECT t.month, g.bin::INTEGER AS bin, COALESCE(hc.c, 0) AS n, lo, hi,
+              CASE WHEN hi > lo THEN COALESCE(hc.c, 0) / (t.n * ((hi - lo) / 30)) END AS densidad
+       FROM tot t CROSS JOIN range(30) g(bin) CROSS JOIN lim LEFT JOIN hc ON hc.month = t.month AND hc.bin = g.bin)
+SELECT a.month AS periodo, a.bin, a.lo, a.hi, a.n, a.densidad, r.densidad AS densidad_ref
+FROM hd a LEFT JOIN hd r ON r.bin = a.bin AND r.month = {EARLIEST_MONTH_SQL}
+WHERE a.month > {EARLIEST_MONTH_SQL}"""
+)
+
+
 def _psi_by_group_sql(g: str) -> str:
     """PSI per later month and value of column ``g``, each value against itself in the earliest month."""
     return f"""WITH {CLEAN_ROWS_SQL},

@@ -17,6 +17,7 @@ def reference_queries() -> dict[str, str]:
     from churnscope.plans import feature_stats as fs
     from churnscope.plans import ingest as ig
     from churnscope.plans import monitoring as mo
+    from churnscope.plans import movements as mv
     from churnscope.plans import overview as ov
     from churnscope.plans import scoring as sc
     from churnscope.plans import segmentation as sg
@@ -83,6 +84,9 @@ def reference_queries() -> dict[str, str]:
         "km_by_group": sv.KM_BY_GROUP_SQL,
         "campaign_effect": sv.CAMPAIGN_EFFECT_SQL,
         "retention_cohorts": sv.RETENTION_COHORTS_SQL,
+        "mrr_movements": mv.MRR_MOVEMENTS_SQL,
+        "quadrant_migration": mv.QUADRANT_MIGRATION_SQL,
+        "score_density": mo.SCORE_DENSITY_SQL,
         "psi": mo.PSI_SQL,
         "psi_by_period": mo.PSI_BY_PERIOD_SQL,
         "psi_by_segment": mo.PSI_BY_SEGMENT_SQL,

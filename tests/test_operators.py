@@ -385,3 +385,34 @@ def test_bootstrap_of_one_class_has_no_replicates(spark):
     gaps = ranking_gaps(pairs)
     assert auc_difference(gaps).first()["auc_diff"] is None
     assert paired_auc_bootstrap(gaps, 20).count() == 0
+
+
+def test_bootstrap_histogram_counts_every_difference(spark):
+    from churnscope.plans.monitoring import bootstrap_histogram_of
+
+    diffs = spark.createDataFrame([(i, d) for i, d in enumerate([0.0, 0.1, 0.5, 1.0, 1.0])], "b int, diff double")
+    cells = {r["bin"]: r for r in bootstrap_histogram_of(diffs, 2).collect()}
+    assert [(cells[b]["desde"], cells[b]["hasta"], cells[b]["n"]) for b in (0, 1)] == [(0.0, 0.5, 2), (0.5, 1.0, 3)]
+    assert cells[0]["pct_acumulado"] == pytest.approx(0.4) and cells[1]["pct_acumulado"] == 1.0
+    equal = {r["bin"]: r["n"] for r in bootstrap_histogram_of(diffs.where("diff = 1.0"), 3).collect()}
+    assert equal == {0: 2, 1: 0, 2: 0}
+    assert bootstrap_histogram_of(diffs.where("diff > 2"), 3).count() == 0
+
+
+def test_month_to_month_pairs_arrivals_and_departures(spark):
+    from churnscope.plans.movements import month_to_month
+
+    rows = spark.createDataFrame(
+        [("a", "2026-01-01", 1), ("a", "2026-03-01", 2), ("b", "2026-03-01", 3), ("b", "2026-04-01", None)],
+        "cliente_id string, m string, x int",
+    ).selectExpr("cliente_id", "cast(m as date) as snapshot_month", "x")
+    found = {
+        (str(r["periodo"]), r["cliente_id"]): (r["antes"] and r["antes"]["x"], r["ahora"] and ("row", r["ahora"]["x"]))
+        for r in month_to_month(rows, ["x"]).collect()
+    }
+    assert found == {
+        ("2026-03-01", "a"): (1, ("row", 2)),
+        ("2026-03-01", "b"): (None, ("row", 3)),
+        ("2026-04-01", "a"): (2, None),
+        ("2026-04-01", "b"): (3, ("row", None)),
+    }
