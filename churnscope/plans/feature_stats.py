@@ -5,6 +5,7 @@ statistics, histograms, density comparison and exports.
 
 from __future__ import annotations
 
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -204,13 +205,17 @@ def friction_by_segment(spark, tables_dir, month=None) -> DataFrame:
     return _friction_means(_row_features(spark, tables_dir, month), "segmento")
 
 
-def friction_by_region(spark, tables_dir, month=None) -> DataFrame:
-    means = _friction_means(_row_features(spark, tables_dir, month), "region")
+def friction_by_region_of(rows: DataFrame) -> DataFrame:
+    means = _friction_means(rows, "region")
     # One row per region after aggregation: a small, unpartitioned window.
     w = Window.orderBy(F.col("friccion_score").desc(), F.col("region").asc())
     return means.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def friction_by_region(spark, tables_dir, month=None) -> DataFrame:
+    return friction_by_region_of(_row_features(spark, tables_dir, month))
+
+
 def ltv_describe(spark, tables_dir, month=None) -> DataFrame:
     rows = _row_features(spark, tables_dir, month).where(F.col("segmento").isNotNull())
     basic = rows.groupBy("segmento").agg(
@@ -299,6 +304,25 @@ def scatter_grid(spark, tables_dir, month=None, bx: int = 50, by: int = 50) -> D
     return grid_counts(scored, "ltv_estimado", "churn_score", bx, by, "cuadrante")
 
 
+FEATURE_SCATTER_PAIRS = [("tasa_resolucion", "tasa_completacion"), ("profundidad_producto", "engagement_score")]
+
+
+def feature_scatter_of(features: DataFrame, bins: int = 50) -> DataFrame:
+    """Accounts on a grid of each pair of features, by churn. Rows without one
+    of the two values are left out, also of the axis limits."""
+    grids = [
+        grid_counts(features.where(F.col(x).isNotNull() & F.col(y).isNotNull()), x, y, bins, bins, "churn").select(
+            F.lit(x).alias("eje_x"), F.lit(y).alias("eje_y"), "churn", "bx", "by", "n", "x_medio", "y_medio"
+        )
+        for x, y in FEATURE_SCATTER_PAIRS
+    ]
+    return reduce(DataFrame.unionByName, grids)
+
+
+def feature_scatter(spark, tables_dir, month=None) -> DataFrame:
+    return feature_scatter_of(month_features(spark, tables_dir, month))
+
+
 # ---- reference SQL (DuckDB) --------------------------------------------------
 
 FE_RFM_RAW_SQL = row_feature_sql("SELECT cliente_id, rfm_recency, rfm_frequency, rfm_monetary, mrr FROM f0")

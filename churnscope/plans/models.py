@@ -28,7 +28,7 @@ from churnscope.operators.classification import auc_roc, average_precision
 from churnscope.operators.running import row_positions
 from churnscope.plans.features import feature_table
 from churnscope.plans.scoring import evaluation_rows_for, with_quadrant_and_decile
-from churnscope.schema import FEATURES, RISK_THRESHOLD
+from churnscope.schema import FEATURE_RULES, FEATURES, RISK_THRESHOLD
 from churnscope.sources.accounts import clean_accounts, clean_month, resolve_month
 from churnscope.session import checkpoint_root, fresh_work_path, work_path
 from churnscope.sources.catalog import Tables
@@ -42,7 +42,9 @@ RF = dict(numTrees=300, maxDepth=8, minInstancesPerNode=10, featureSubsetStrateg
 OOF_GB = dict(maxIter=100, maxDepth=3, stepSize=0.1)
 GB2 = dict(maxIter=200, maxDepth=3, stepSize=0.08)
 SURVIVAL_GB = dict(maxIter=200, maxDepth=3, stepSize=0.05)
-UPLIFT_GB = dict(maxIter=200, maxDepth=3, stepSize=0.1)
+# An arm has far fewer accounts than a month: small steps on row samples and
+# leaves of 20 accounts keep noise of single accounts out of the difference.
+UPLIFT_GB = dict(maxIter=200, maxDepth=3, stepSize=0.02, subsamplingRate=0.7, minInstancesPerNode=20)
 LR_C = 1.0
 BLEND = {"gb": 0.45, "rf": 0.40, "lr": 0.15}
 OOF_FOLDS = 5
@@ -207,7 +209,7 @@ class ChurnModels:
         self._rows: DataFrame | None = None
 
     def key(self, **settings) -> dict:
-        return {"month": self.month.isoformat(), "input": self.fingerprint, **settings}
+        return {"month": self.month.isoformat(), "input": self.fingerprint, "features": FEATURES, "rules": FEATURE_RULES, **settings}
 
     @property
     def rows(self) -> DataFrame:
@@ -299,52 +301,44 @@ class ChurnModels:
         return self.store.get_or_fit("survival", self.key(**SURVIVAL_GB), fit)
 
 
-def score_with(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    """(cliente_id, name) churn probabilities of a fitted classifier pipeline."""
-    return model.transform(rows).select("cliente_id", probability_of_churn().alias(name))
+def with_score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the churn probability of a fitted classifier pipeline as
+    one more column."""
+    return model.transform(rows).select(*rows.columns, probability_of_churn().alias(name))
 
 
-def blend_of(gb: DataFrame, rf: DataFrame, lr: DataFrame) -> DataFrame:
-    return gb.join(rf, "cliente_id").join(lr, "cliente_id").select(
-        "cliente_id", "gb", "rf", "lr",
-        (BLEND["gb"] * F.col("gb") + BLEND["rf"] * F.col("rf") + BLEND["lr"] * F.col("lr")).alias("blend"),
-    )
+def score_with(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
+    """(cliente_id, name) churn probabilities of a fitted classifier pipeline."""
+    return with_score(model, rows, name).select("cliente_id", name)
 
 
-# Weight of the blend in the calibrated score: isotonic maps are flat on
-# pooled blocks, so a vanishing share of the blend breaks those ties in blend
-# order while moving no probability by more than this amount.
-TIE_BREAK = 1e-6
+def with_blend(models: ChurnModels, rows: DataFrame) -> DataFrame:
+    """``rows`` with gb, rf, lr and their weighted mean, in one pass."""
+    for name in BLEND:
+        rows = with_score(getattr(models, name)(), rows, name)
+    blend = BLEND["gb"] * F.col("gb") + BLEND["rf"] * F.col("rf") + BLEND["lr"] * F.col("lr")
+    return rows.withColumn("blend", blend)
 
 
-def ensemble_scores(models: ChurnModels, rows: DataFrame) -> DataFrame:
-    """(cliente_id, gb, rf, lr, blend, churn_score) for any feature rows.
+def with_ensemble(models: ChurnModels, rows: DataFrame) -> DataFrame:
+    """``rows`` with gb, rf, lr, blend and churn_score.
 
-    churn_score is the blend through the isotonic map, clipped to [0, 1],
-    mixed with the blend at weight 1e-6: a convex combination of two values
-    in [0, 1], so it stays in [0, 1], keeps the calibration to within 1e-6
-    and orders accounts the isotonic map would tie by their blend.
+    churn_score is the blend through the isotonic map, clipped to [0, 1].
+    Accounts that the map puts on one step share a score; ``blend`` orders them.
     """
-    blended = blend_of(
-        score_with(models.gb(), rows, "gb"), score_with(models.rf(), rows, "rf"), score_with(models.lr(), rows, "lr")
-    )
-    iso = models.isotonic().transform(blended.withColumn("features", F.col("blend")))
+    blended = with_blend(models, rows)
+    mapped = models.isotonic().transform(blended.withColumn("features", F.col("blend")))
     calibrated = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("prediction")))
-    return iso.select(
-        "cliente_id", "gb", "rf", "lr", "blend",
-        ((1.0 - TIE_BREAK) * calibrated + TIE_BREAK * F.col("blend")).alias("churn_score"),
-    )
+    return mapped.select(*blended.columns, calibrated.alias("churn_score"))
 
 
-def test_metrics(scores: DataFrame, name: str) -> DataFrame:
-    """(model, auc_roc, auc_pr, brier, n_test) of test scores (cliente_id, y, score)."""
-    rows = scores.withColumn("model", F.lit(name))
+def quality(rows: DataFrame) -> DataFrame:
+    """(model, auc_roc, auc_pr, brier, n_test) of rows (model, y, score)."""
     auc = auc_roc(rows).select("model", "auc_roc")
-    ap = average_precision(rows)
-    br = rows.groupBy("model").agg(
+    errors = rows.groupBy("model").agg(
         F.avg(F.pow(F.col("score") - F.col("y"), 2)).alias("brier"), F.count(F.lit(1)).alias("n_test")
     )
-    return auc.join(ap, "model").join(br, "model")
+    return auc.join(average_precision(rows), "model").join(errors, "model")
 
 
 # ---- registered jobs ----------------------------------------------------------
@@ -390,47 +384,50 @@ def train_lr(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
 
 def blend_scores(spark: SparkSession, tables_dir: str, store_dir: str | None = None, month=None) -> DataFrame:
     models = ChurnModels(spark, tables_dir, store_dir, month)
-    test = models.test()
-    return blend_of(score_with(models.gb(), test, "gb"), score_with(models.rf(), test, "rf"), score_with(models.lr(), test, "lr"))
+    return with_blend(models, models.test()).select("cliente_id", "gb", "rf", "lr", "blend")
 
 
 def oof_scores(spark: SparkSession, tables_dir: str, store_dir: str | None = None, month=None) -> DataFrame:
     return ChurnModels(spark, tables_dir, store_dir, month).oof_scores().select("cliente_id", "fold", "oof_score")
 
 
-def two_stage(spark: SparkSession, tables_dir: str, store_dir: str | None = None, month=None) -> DataFrame:
-    """Forest scores, rescored as 0.4 rf + 0.6 gb2 where rf > 0.25 when more
-    than 20 test accounts are that risky."""
-    models = ChurnModels(spark, tables_dir, store_dir, month)
-    test = models.test()
-    both = score_with(models.rf(), test, "rf").join(score_with(models.gb2(), test, "gb2"), "cliente_id")
-    n_risky = both.where(F.col("rf") > 0.25).count()
+def two_stage_of(models: ChurnModels) -> DataFrame:
+    """Test accounts with the forest's score, rescored as 0.4 rf + 0.6 gb2 where
+    rf > 0.25 when more than 20 test accounts are that risky."""
+    both = with_score(models.gb2(), with_score(models.rf(), models.test(), "rf"), "gb2").select("cliente_id", "rf", "gb2")
     risky = F.col("rf") > 0.25
+    n_risky = both.where(risky).count()
     score = F.when(F.lit(n_risky > 20) & risky, 0.4 * F.col("rf") + 0.6 * F.col("gb2")).otherwise(F.col("rf"))
-    return both.select("cliente_id", "rf", "gb2", score.alias("score"))
+    return both.withColumn("score", score)
 
 
-def survival_risk(spark: SparkSession, tables_dir: str, store_dir: str | None = None, month=None) -> DataFrame:
-    """Boosted regression on ln(1 + time); risk = 1 - min-max scaled prediction."""
-    models = ChurnModels(spark, tables_dir, store_dir, month)
+def two_stage(spark: SparkSession, tables_dir: str, store_dir: str | None = None, month=None) -> DataFrame:
+    return two_stage_of(ChurnModels(spark, tables_dir, store_dir, month))
+
+
+def survival_risk_of(models: ChurnModels) -> DataFrame:
+    """Test accounts with the predicted log time to churn and the risk
+    1 - min-max scaled prediction."""
     pred = models.survival().transform(models.test()).select("cliente_id", F.col("prediction").alias("pred"))
     lo, hi = pred.agg(F.min("pred"), F.max("pred")).first()
     lo = 0.0 if lo is None else lo
     hi = 0.0 if hi is None else hi
     risk = 1.0 - (F.col("pred") - F.lit(lo)) / F.lit(hi - lo + 1e-9)
-    return pred.select("cliente_id", "pred", risk.alias("risk"))
+    return pred.withColumn("risk", risk)
+
+
+def survival_risk(spark: SparkSession, tables_dir: str, store_dir: str | None = None, month=None) -> DataFrame:
+    return survival_risk_of(ChurnModels(spark, tables_dir, store_dir, month))
 
 
 def train_churn_models(spark: SparkSession, tables_dir: str, store_dir: str | None = None, month=None) -> DataFrame:
-    """Fit and persist the ensemble; test-split quality per model."""
+    """Fit and persist the ensemble; test-split quality of its members, of their
+    blend and of the calibrated score."""
     models = ChurnModels(spark, tables_dir, store_dir, month)
-    test = models.test()
-    scores = ensemble_scores(models, test).join(test.select("cliente_id", F.col("churn").alias("y")), "cliente_id")
-    out = None
-    for name, col in (("gb", "gb"), ("rf", "rf"), ("lr", "lr"), ("ensemble", "churn_score")):
-        m = test_metrics(scores.select("cliente_id", "y", F.col(col).alias("score")), name)
-        out = m if out is None else out.unionByName(m)
-    return out
+    scored = with_ensemble(models, models.test())
+    columns = {"gb": "gb", "rf": "rf", "lr": "lr", "blend": "blend", "ensemble": "churn_score"}
+    pairs = [F.struct(F.lit(name).alias("model"), F.col(column).alias("score")) for name, column in columns.items()]
+    return quality(scored.select("cliente_id", F.col("churn").alias("y"), F.inline(F.array(*pairs))).checkpoint())
 
 
 def calibrated_scores(spark: SparkSession, tables_dir: str, reference_month=None, month=None) -> DataFrame:
@@ -493,16 +490,18 @@ def with_microsegments(scored: DataFrame) -> DataFrame:
     )
 
 
-def score_customers_of(models: ChurnModels, month=None) -> DataFrame:
+def ensemble_scored(models: ChurnModels, month=None) -> DataFrame:
     """Every feature row of month M scored by the persisted ensemble, with
-    split, quadrant, decile, money at risk and microsegment."""
+    split, quadrant, decile and money at risk."""
     m = resolve_month(models.tables.raw_accounts(), month)
-    rows = month_feature_rows(models.tables, m).checkpoint()
-    scores = ensemble_scores(models, rows).select("cliente_id", "churn_score")
+    scored = with_ensemble(models, month_feature_rows(models.tables, m)).drop(*BLEND, "blend")
     split = models.rows.select("cliente_id", "split")
-    scored = rows.join(scores, "cliente_id").join(split, "cliente_id", "left")
-    scored = with_quadrant_and_decile(scored)
-    return with_microsegments(scored.checkpoint())
+    return with_quadrant_and_decile(scored.join(split, "cliente_id", "left").checkpoint())
+
+
+def score_customers_of(models: ChurnModels, month=None) -> DataFrame:
+    """Scored accounts of month M with their microsegment."""
+    return with_microsegments(ensemble_scored(models, month).checkpoint())
 
 
 def score_customers(spark: SparkSession, tables_dir: str, store_dir: str | None = None, month=None, out_path: str | None = None) -> DataFrame:

@@ -424,7 +424,7 @@ def score_freshness(spark: SparkSession, tables_dir: str, stale_days: float = 31
 
 _PSI_BIN_SQL = (
     "CASE WHEN score >= 0 AND score <= 1 THEN ("
-    + " + ".join(f"(score >= {i / 10})::INTEGER" for i in range(1, 10))
+    + " + ".join(f"(score >= {i * 0.1!r}::DOUBLE)::INTEGER" for i in range(1, 10))
     + ") END"
 )
 _MONTHLY_SCORES_SQL = f"""WITH {CLEAN_ROWS_SQL},

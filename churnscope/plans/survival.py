@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.operators.survival import kaplan_meier, survival_at
-from churnscope.plans.features import CLEAN_ROWS_SQL, LATEST_MONTH_SQL
+from churnscope.operators.significance import normal_p_value
+from churnscope.operators.survival import cox_model, kaplan_meier, log_rank, survival_at
+from churnscope.plans.feature_stats import CORRELATION_VARIABLES
+from churnscope.plans.features import CLEAN_ROWS_SQL, LATEST_MONTH_SQL, with_row_features
 from churnscope.plans.scoring import scored_rows, scored_sql
 from churnscope.sources.accounts import clean_accounts, clean_month, resolve_month
-from churnscope.session import fresh_work_path
+from churnscope.session import checkpoint_root, fresh_work_path
 from churnscope.sources.catalog import Tables
 
 HORIZONS = [30, 60, 90, 180, 365]
@@ -72,6 +77,46 @@ def km_90d_by_segment(spark: SparkSession, tables_dir: str, month=None) -> DataF
     return km_90d_by_segment_of(_clean_month(spark, tables_dir, month))
 
 
+def logrank_test(spark: SparkSession, tables_dir: str, month=None) -> DataFrame:
+    """Which customer segments of month M differ in survival, pair by pair."""
+    checkpoint_root(spark)
+    return log_rank(_clean_month(spark, tables_dir, month), "tiempo_al_evento", "churn", "segmento", min_rows=MIN_GROUP_ROWS)
+
+
+def cox_hazards_of(features: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Hazard ratio of each variable per standard deviation, censoring respected.
+
+    Variables without spread are left out. All figures are null where the model
+    has no single finite maximum."""
+    values = [F.coalesce(F.col(v).cast("double"), F.lit(0.0)) for v in variables]
+    stats = features.agg(*[F.avg(v) for v in values], *[F.stddev_pop(v) for v in values]).first()
+    means, spreads = stats[: len(variables)], stats[len(variables) :]
+    used = [i for i in range(len(variables)) if spreads[i]]
+    schema = "variable string, coef double, hazard_ratio double, error_std double, z double"
+    if not used:
+        return features.sparkSession.createDataFrame([], schema).select("variable", "coef", "hazard_ratio", "error_std", F.col("z").alias("p_valor"))
+    rows = features.select(
+        F.col("tiempo_al_evento").cast("double").alias("t"),
+        F.when(F.col("churn") == 1, 1).otherwise(0).alias("event"),
+        F.array(*[(values[i] - means[i]) / spreads[i] for i in used]).alias("x"),
+    ).checkpoint()
+    fitted = cox_model(rows, len(used))
+    names = [variables[i] for i in used]
+    if fitted is None:
+        table = [(name, None, None, None, None) for name in names]
+    else:
+        table = [(name, float(b), math.exp(b), float(e), float(b / e)) for name, b, e in zip(names, *fitted)]
+    return features.sparkSession.createDataFrame(table, schema).select(
+        "variable", "coef", "hazard_ratio", "error_std", F.bround(normal_p_value(F.col("z")), 4).alias("p_valor")
+    )
+
+
+def cox_hazards(spark: SparkSession, tables_dir: str, month=None) -> DataFrame:
+    """How strongly each change and activity signal speeds up churn."""
+    checkpoint_root(spark)
+    return cox_hazards_of(with_row_features(_clean_month(spark, tables_dir, month)), CORRELATION_VARIABLES)
+
+
 def assigned_accounts(tables: Tables) -> DataFrame:
     """One row per (campaign, account) with a single arm.
 

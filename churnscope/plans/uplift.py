@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.functions.features import uplift_class
+from churnscope.operators.distribution import equal_width_bin
 from churnscope.operators.running import row_positions
 from churnscope.plans.features import feature_table
 from churnscope.plans.models import (
@@ -26,7 +27,7 @@ from churnscope.plans.models import (
     with_split,
 )
 from churnscope.plans.survival import campaign_outcomes
-from churnscope.schema import FEATURES
+from churnscope.schema import FEATURE_RULES, FEATURES
 from churnscope.session import checkpoint_root, fresh_work_path
 from churnscope.sources.accounts import clean_accounts
 from churnscope.sources.catalog import Tables
@@ -46,12 +47,7 @@ def campaign_rows(tables: Tables, campaign: str) -> DataFrame:
     joined = outcomes.select("cliente_id", "arm", "assigned_month", "y").join(
         feats.withColumnRenamed("snapshot_month", "assigned_month"), ["cliente_id", "assigned_month"], "inner"
     )
-    # Stratified by outcome within each arm: every outcome class still gets
-    # a test share within one row of 25 %, and both arms keep the same
-    # outcome mix in train and test, so the arm models learn the effect
-    # that the held-out accounts show.
-    strata = joined.withColumn("_stratum", F.concat_ws("|", F.col("arm"), F.col("y").cast("string")))
-    return with_split(strata, label="_stratum").drop("_stratum")
+    return with_split(joined, label="y")
 
 
 def uplift_scores(spark: SparkSession, tables_dir: str, store_dir: str | None = None, campaign: str = DEFAULT_CAMPAIGN) -> DataFrame:
@@ -68,7 +64,7 @@ def uplift_scores(spark: SparkSession, tables_dir: str, store_dir: str | None =
         def fit():
             est = GBTClassifier(seed=SEED, **UPLIFT_GB)
             return Pipeline(stages=[assembler(), est]).fit(sized(train.where(F.col("arm") == arm)))
-        return store.get_or_fit(f"uplift_{arm}", {"campaign": campaign, "input": fp, "split": "arm-outcome", **UPLIFT_GB}, fit)
+        return store.get_or_fit(f"uplift_{arm}", {"campaign": campaign, "input": fp, "features": FEATURES, "rules": FEATURE_RULES, **UPLIFT_GB}, fit)
 
     p_t = arm_model(TREATMENT).transform(test).select("cliente_id", "arm", probability_of_churn().alias("p_treat"))
     p_c = arm_model(CONTROL).transform(test).select("cliente_id", probability_of_churn().alias("p_control"))
@@ -94,6 +90,25 @@ def uplift_kpis(spark: SparkSession, tables_dir: str, store_dir: str | None = No
     return uplift_kpis_of(uplift_scores(spark, tables_dir, store_dir, campaign))
 
 
+def uplift_histogram_of(scores: DataFrame, bins: int = 25) -> DataFrame:
+    """Accounts per bin of uplift, split into those the campaign helps and the
+    others; both groups share the bins, empty ones included."""
+    helped, others = "Positivo (intervención ayuda)", "Nulo/negativo"
+    lo, hi = scores.agg(F.min("uplift"), F.max("uplift")).first()
+    if lo is None:
+        return scores.sparkSession.createDataFrame([], "grupo string, bin int, lo double, hi double, n bigint")
+    counts = scores.groupBy(
+        F.when(F.col("uplift") > 0, helped).otherwise(others).alias("grupo"),
+        equal_width_bin(F.col("uplift"), F.lit(lo), F.lit(hi), bins).alias("bin"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    cells = scores.sparkSession.createDataFrame([(g, b, lo, hi) for g in (helped, others) for b in range(bins)], "grupo string, bin int, lo double, hi double")
+    return cells.join(F.broadcast(counts), ["grupo", "bin"], "left").na.fill(0, ["n"])
+
+
+def uplift_histogram(spark: SparkSession, tables_dir: str, store_dir: str | None = None, campaign: str = DEFAULT_CAMPAIGN) -> DataFrame:
+    return uplift_histogram_of(uplift_scores(spark, tables_dir, store_dir, campaign))
+
+
 def uplift_gain_of(scores: DataFrame) -> DataFrame:
     """Cumulative uplift of the top pct % by uplift against random targeting.
 

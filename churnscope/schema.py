@@ -152,6 +152,10 @@ FEATURES = [
     "seg_Individual",
 ]
 
+# Version of the formulas behind FEATURES. Raise it when one changes: models
+# fitted on the old values are then fitted anew instead of reloaded.
+FEATURE_RULES = 1
+
 # The four customer segments the model matrix one-hot encodes.
 KNOWN_SEGMENTS = ["Enterprise", "SMB", "Startup", "Individual"]
 

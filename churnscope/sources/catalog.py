@@ -1,7 +1,7 @@
 """Locations of the input tables inside a data folder.
 
 A data folder holds one Parquet dataset per table: ``accounts``,
-``score_log``, ``campaign_assignments`` and ``model_registry``.
+``score_log``, ``campaign_assignments``, ``model_registry`` and ``sales_regions``.
 """
 
 from __future__ import annotations
@@ -35,3 +35,6 @@ class Tables:
 
     def campaigns(self) -> DataFrame:
         return read_campaigns(self.spark, self.path("campaign_assignments"))
+
+    def regions(self) -> DataFrame:
+        return self.spark.read.parquet(self.path("sales_regions"))

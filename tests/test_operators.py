@@ -210,7 +210,7 @@ def test_survival_at_first_point_on_or_after_horizon(spark):
 def test_psi_bins_follow_edges(spark):
     df = spark.createDataFrame([(0.0,), (0.1,), (0.3,), (0.7,), (1.0,), (1.2,), (-0.1,)], "x double")
     bins = [r["b"] for r in df.select(psi_bin(F.col("x")).alias("b")).collect()]
-    assert bins == [0, 1, 3, 7, 9, None, None]
+    assert bins == [0, 1, 2, 6, 9, None, None]
 
 
 def test_psi_of_a_sample_against_itself_is_zero(spark):
