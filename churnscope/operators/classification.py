@@ -81,13 +81,14 @@ def descending_curve(counts: DataFrame, keys: Sequence[str] = ("model",)) -> Dat
 
 
 def average_precision(rows: DataFrame, keys: Sequence[str] = ("model",), curve: DataFrame | None = None) -> DataFrame:
-    """Step-wise average precision: sum of (R_k - R_(k-1)) * P_k."""
+    """Step-wise average precision: sum of (R_k - R_(k-1)) * P_k; null without
+    positives."""
     keys = list(keys)
     curve = curve if curve is not None else descending_curve(score_counts(rows, keys), keys)
     return curve.groupBy(*keys).agg(
         F.when(
             F.max("P") > 0,
-            F.sum((F.col("pos") / F.col("P")) * (F.col("tp") / (F.col("tp") + F.col("fp")))),
+            F.sum(F.try_divide(F.col("pos").cast("double"), F.col("P")) * (F.col("tp") / (F.col("tp") + F.col("fp")))),
         ).alias("auc_pr")
     )
 

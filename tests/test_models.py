@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnscope.operators.classification import auc_roc
-from churnscope.plans import explain, models, uplift
+from churnscope.plans import explain, model_reports, models, uplift
 from churnscope.schema import FEATURES, QUADRANTS
 
 
@@ -72,10 +72,29 @@ def test_out_of_fold_scores_never_see_their_account(spark, data):
 
 def test_ensemble_report(spark, data):
     report = {r["model"]: r for r in models.train_churn_models(spark, data).collect()}
-    assert set(report) == {"gb", "rf", "lr", "ensemble"}
+    assert set(report) == {"gb", "rf", "lr", "blend", "ensemble"}
     assert all(r["auc_roc"] > 0.5 for r in report.values())
     best = max(report[m]["auc_roc"] for m in ("gb", "rf", "lr"))
-    assert report["ensemble"]["auc_roc"] >= best - 0.03
+    assert report["blend"]["auc_roc"] >= best - 0.03
+    m = models.ChurnModels(spark, data)
+    scored = models.with_ensemble(m, m.test()).toPandas().sort_values("blend")
+    assert (np.diff(scored["churn_score"].to_numpy()) >= 0).all()
+
+
+def test_trained_models_are_compared_on_the_same_accounts(spark, data, test_rows):
+    report = model_reports.trained_model_report(spark, data).toPandas().set_index("model")
+    assert set(report.index) == {"gb", "rf", "lr", "ensemble", "two_stage", "survival"}
+    assert (report["n_test"] == len(test_rows)).all() and report["brier"].isna().sum() == 1
+    assert (report.drop("survival")["auc_roc"] > 0.5).all()
+
+
+def test_work_list_holds_every_high_risk_account_in_order(spark, data):
+    listed = model_reports.retention_worklist(spark, data).toPandas().sort_values("prioridad")
+    scored = models.score_customers(spark, data).toPandas()
+    assert sorted(listed["cliente_id"]) == sorted(scored.loc[scored["churn_score"] >= 0.40, "cliente_id"])
+    assert list(listed["prioridad"]) == list(range(1, len(listed) + 1))
+    assert (np.diff(listed["churn_score"].to_numpy()) <= 0).all()
+    assert set(listed["cuadrante"]) <= {"Máxima Prioridad", "Intervención Ligera"}
 
 
 def test_scored_customers_partition_and_reload(spark, data):
@@ -115,9 +134,9 @@ def test_local_contributions_ranked_by_size(spark, data):
 
 def test_counterfactual_changes_never_raise_the_score(spark, data):
     cf = explain.counterfactuals(spark, data).toPandas()
-    if len(cf):
-        assert (cf["score_final"] <= cf["score_inicial"] + 1e-15).all()
-        assert (cf.groupby("cliente_id").size() <= 6).all()
+    assert (cf["score_final"] <= cf["score_inicial"]).all()
+    assert (cf["objetivo_alcanzado"] == (cf["score_final"] <= 0.30)).all()
+    assert (cf.groupby("cliente_id").size() <= 6).all()
 
 
 def test_microsegments_assign_nearest_centroid(spark, data):
