@@ -74,6 +74,10 @@ def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     return list(langs), np.log(np.vstack((grams / grams.sum(axis=0), counts[BUCKETS:] / max(1, counts[BUCKETS].sum())))).astype(np.float32)
 
 
+def _has_letter() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def predict(docs: DataFrame, langs: list[str], log_probability: np.ndarray, keep: list[str]) -> DataFrame:
     """The columns ``keep`` with ``lang_pred`` and ``score``, the posterior
     probability of the language. A text that is null or has no letter is
@@ -103,10 +107,9 @@ def predict(docs: DataFrame, langs: list[str], log_probability: np.ndarray, keep
             )
 
     kept = [F.col(f"`{c}`").alias(f"keep_{i}") for i, c in enumerate(keep)]
-    letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not langs:
         return docs.select(*[F.col(f"`{c}`") for c in keep], F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    rows = docs.select(*kept, "text" if "text" not in keep else F.col("text"), letter.alias("has_letter"))
+    rows = docs.select(*kept, "text" if "text" not in keep else F.col("text"), _has_letter().alias("has_letter"))
     types = ", ".join(f"keep_{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(keep))
     found = rows.mapInArrow(run, f"{types}, lang_pred string, score double")
     return found.select(*[F.col(f"keep_{i}").alias(c) for i, c in enumerate(keep)], "lang_pred", "score")
@@ -132,7 +135,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_unknown_language(docs: DataFrame) -> DataFrame:
     """The documents that are in some language, all columns kept: those whose
-    text is null or has no letter go."""
+    text is null or has no letter go, also if no language was learned."""
     langs, model = train(docs.where(~held_out()))
+    if not langs:
+        return docs.where(_has_letter())
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
-    return predict(packed, langs, model, ["row"]).where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    # Only a text without a letter has score 0; a learned label may itself be ``und``.
+    return predict(packed, langs, model, ["row"]).where("score > 0").select("row.*")

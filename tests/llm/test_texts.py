@@ -37,6 +37,12 @@ def test_texts_without_letters_have_no_language(odd_documents):
     assert language.drop_unknown_language(odd_documents.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_documents_stay_when_no_language_is_known(documents, lang):
+    docs = documents([(1, "some words"), (2, "12 34 !"), (3, None), (4, "日本")], lang=lang)
+    assert sorted(r.doc_id for r in language.drop_unknown_language(docs).collect()) == [1, 4]
+
+
 def _patterns(text):
     """The four patterns as plain expressions."""
     digits = lambda t: re.sub("[^0-9]", "", t)
