@@ -168,3 +168,28 @@ def test_counterfactual_search_closes_every_account(spark):
     # Without a way toward the mean the search ends with the scores as they are.
     stuck = explain.counterfactual_search(model, accounts, [39.0] + [1.0] * (len(FEATURES) - 1), 0.55, 0.30).toPandas()
     assert (stuck["score"] == stuck["score0"]).all()
+
+
+def test_counterfactual_search_moves_a_feature_again(spark):
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.functions import array_to_vector
+
+    from churnscope.operators.boosted_trees import BoostedTrees, read_trees
+
+    # Made-up trees: the first feature helps at 7, and below 3 only once the second is low.
+    #   first <= 7: (second <= 5: (first <= 3: -1 | 0.2) | 0.3) | 1
+    inf = np.inf
+    trees = BoostedTrees(
+        np.array([0]), np.array([0, 1, 0, 0, 0, 0, 0]), np.array([7, 5, 3, inf, inf, inf, inf]),
+        np.array([1, 2, 3, 3, 4, 5, 6]), np.array([6, 5, 4, 3, 4, 5, 6]), np.array([0, 0, 0, -1, 0.2, 0.3, 1]), 3,
+    )
+    moved, score = explain._lowered(trees, np.array([[10.0, 10.0]]), np.zeros(2), 0.30)
+    assert moved.tolist() == [[3.0, 5.0]] and score[0] < 0.30
+
+    draw = np.random.default_rng(2)
+    rows = [(draw.normal(size=4).round(2).tolist(),) for _ in range(400)]
+    data = spark.createDataFrame(rows, "x array<double>").select(array_to_vector("x").alias("features"), "x")
+    labelled = data.withColumn("label", (F.col("x")[0] * F.col("x")[1] + F.col("x")[2] > 0).cast("double"))
+    model = GBTClassifier(maxIter=8, maxDepth=4, seed=1).fit(labelled)
+    scored = model.transform(data).toPandas()
+    assert read_trees(model).scores(np.array(scored["x"].tolist())) == pytest.approx([p[1] for p in scored["probability"]], abs=1e-12)
