@@ -3,8 +3,9 @@
 Four patterns find the plain forms of e-mail addresses, IP addresses, payment
 cards and phone numbers. A conditional random field adds forms they miss, such
 as phone numbers without a country code. It labels the words of a text from
-their shape (which characters, how many digits in which groups); its weights are
-trained from the small labelled table beside this module, and Viterbi decodes
+their shape (which characters, how many digits in which groups) and that of the
+word before. The first word of an item has a label of its own, so neighbouring
+items of one kind, as in a list of numbers, stay apart. The weights are trained from the small labelled table beside this module, and Viterbi decodes
 many runs of words at once in numpy.
 
 A word without a digit or an ``@`` is never personal data, so the field's chain
@@ -36,8 +37,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 
 _WORD = re.compile(r"(?<![^ \t-\r])[^ \t-\r0-9@]*+[0-9@][^ \t-\r]*+")
-_LABELS = len(KINDS) + 1  # the last one: no personal data
-_NO = len(KINDS)
+# Labels: an item's first word by kind, its further words by kind, no personal data.
+_NO = 2 * len(KINDS)
+_LABELS = _NO + 1
 _FEATURES = 512
 
 
@@ -73,15 +75,22 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def _groups(shape: str) -> str:
+    return "-".join(str(min(len(r), 20)) for r in re.findall(r"0+", shape)[:6])
+
+
 @lru_cache(maxsize=1 << 15)
-def _shape_features(shape: str) -> tuple[int, ...]:
-    """Hashed features of a word whose digits are 0 and letters are a."""
+def _shape_features(shape: str, before: str) -> tuple[int, ...]:
+    """Hashed features of a word whose digits are 0 and letters are a, after
+    another whose digit groups are ``before``, with a line feed if the line ends
+    there."""
     runs = re.findall(r"0+", shape)
-    groups = "-".join(str(min(len(r), 20)) for r in runs[:6])
+    groups = _groups(shape)
     marks = "".join(sorted(set(shape) - {"0", "a"}))
     named = ["any", f"groups {groups}", f"first {len(runs[0]) if runs else 0}", f"last {len(runs[-1]) if runs else 0}"]
     named += [f"runs {min(len(runs), 5)}", f"digits {min(sum(map(len, runs)), 20)}", f"letters {min(shape.count('a'), 3)}"]
     named += [f"marks {marks}", *[f"has {c}" for c in marks], f"starts {shape[0]}", f"form {re.sub('a+', 'a', shape)[:24]}"]
+    named += [f"{before} then {groups}", f"new line {before[:1] == '\n'}"]
     return tuple(int.from_bytes(hashlib.blake2b(n.encode(), digest_size=4).digest()) % _FEATURES for n in named)
 
 
@@ -102,6 +111,18 @@ def _runs(text: str) -> list[list[re.Match]]:
     return runs
 
 
+def _words(text: str, run: list[re.Match]) -> list[str]:
+    """The words of a run; a line feed leads those that begin a further line."""
+    gaps = ["", *[text[a.end() : b.start()] for a, b in zip(run, run[1:])]]
+    return ["\n" * ("\n" in gap or "\r" in gap) + m[0] for gap, m in zip(gaps, run)]
+
+
+def _features(words: list[str]) -> list[tuple[int, ...]]:
+    shapes = [_shape(w.lstrip("\n")) for w in words]
+    before = ["", *[w[: w[0] == "\n"] + _groups(s) for w, s in zip(words[1:], shapes)]]
+    return [_shape_features(s, b) for s, b in zip(shapes, before)]
+
+
 class RandomField:
     """Weights of the features per label and of the steps between labels."""
 
@@ -110,12 +131,12 @@ class RandomField:
         self.step = np.zeros((_LABELS, _LABELS))
 
     def _scores(self, words: list[str]) -> np.ndarray:
-        return np.array([self.emission[list(_shape_features(_shape(w)))].sum(axis=0) for w in words])
+        return np.array([self.emission[list(f)].sum(axis=0) for f in _features(words)])
 
     def train(self, runs: list[tuple[list[str], list[int]]], rounds: int = 400, rate: float = 0.2, penalty: float = 0.01) -> None:
         """Fit by gradient ascent on the penalised log-likelihood; forward and
         backward sums give each round's expected counts."""
-        seen = [[_shape_features(_shape(w)) for w in words] for words, _ in runs]
+        seen = [_features(words) for words, _ in runs]
         grown = [np.full_like(self.emission, 1e-8), np.full_like(self.step, 1e-8)]
         for _ in range(rounds):
             d_emission, d_step = -penalty * self.emission, -penalty * self.step
@@ -172,18 +193,19 @@ class RandomField:
 
 
 def labelled_runs(table: str) -> list[tuple[list[str], list[int]]]:
-    """Runs of words and their labels from lines that mark ``<kind text>``."""
+    """Runs of words and their labels from lines that mark ``<kind text>`` and
+    write a line feed as ``\\n``."""
     runs = []
     for line in filter(None, table.splitlines()):
         text, spans = "", []
-        for part in re.split(r"(<\w+ [^>]*>)", line):
+        for part in re.split(r"(<\w+ [^>]*>)", line.replace("\\n", "\n")):
             marked = re.fullmatch(r"<(\w+) ([^>]*)>", part)
             if marked:
                 spans.append((len(text), len(text) + len(marked[2]), KINDS.index(marked[1])))
             text += marked[2] if marked else part
         for run in _runs(text):
-            labels = [next((k for a, b, k in spans if a < m.end() and m.start() < b), _NO) for m in run]
-            runs.append(([m[0] for m in run], labels))
+            labels = [next((k + len(KINDS) * (m.start() > a) for a, b, k in spans if a < m.end() and m.start() < b), _NO) for m in run]
+            runs.append((_words(text, run), labels))
     return runs
 
 
@@ -209,9 +231,11 @@ def field_spans(texts: list[str], field: RandomField) -> list[list[Span]]:
     """Spans that the random field finds in each text."""
     runs = [(i, run) for i, text in enumerate(texts) for run in _runs(text)]
     found: list[list[Span]] = [[] for _ in texts]
-    for (i, run), labels in zip(runs, field.decode([[m[0] for m in run] for _, run in runs])):
-        for group in np.split(np.arange(len(run)), np.flatnonzero(np.diff(labels)) + 1):
-            kind = int(labels[group[0]])
+    for (i, run), labels in zip(runs, field.decode([_words(texts[i], run) for i, run in runs])):
+        kinds = np.where(labels == _NO, _NO, labels % len(KINDS))
+        begins = (np.diff(kinds) != 0) | (labels[1:] < len(KINDS))
+        for group in np.split(np.arange(len(run)), np.flatnonzero(begins) + 1):
+            kind = int(kinds[group[0]])
             start, end = run[group[0]].start(), run[group[-1]].end()
             while start < end and not (texts[i][start].isalnum() or texts[i][start] in "(+"):
                 start += 1

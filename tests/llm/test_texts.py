@@ -70,6 +70,23 @@ def test_random_field_finds_forms_the_patterns_miss():
     assert [[text[a:b] for a, _, b in s] for s in spans] == [["555-014-4567", "(555) 013 4567"], []]
 
 
+@pytest.mark.parametrize("gap", ["\n", " ", "\r\n"])
+def test_neighbouring_items_stay_apart(documents, gap):
+    # Made-up numbers from ranges reserved for examples and tests.
+    lists = [
+        ["555-014-4567", "555-013-4568", "555-012-4569"],
+        ["(555) 013 4567", "(555) 013 4568"],
+        ["555 014 4567", "555 013 4568", "555 012 4569"],
+        ["4111.1111.1111.1111", "5500.0000.0000.0004"],
+        ["ann@mail.example.org", "555-014-4567", "555-013-4568"],
+        ["4111 1111 1111 1111", "555-014-4567"],
+    ]
+    texts = [gap.join(items) for items in lists]
+    rows = personal_data.find_personal_data(documents(list(enumerate(texts)))).collect()
+    found = {r.doc_id: [texts[r.doc_id][int(a) : int(b)] for _, a, b in (s.split(":") for s in r.spans.split(",") if s)] for r in rows}
+    assert found == dict(enumerate(lists))
+
+
 def test_personal_data_of_odd_rows(documents, odd_documents):
     # Made-up address with characters of several bytes before it.
     row = personal_data.find_personal_data(documents([(1, "éé ann@mail.example.org 😀")])).first()
