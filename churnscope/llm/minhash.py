@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,13 @@ SIMILARITY = 0.8
 #: 25 bands of 5 minima: a pair of similarity 0.8 shares a band in 99.99 %.
 BANDS, BAND_ROWS = 25, 5
 PERMUTATIONS = BANDS * BAND_ROWS
+#: Texts of a bucket that are all compared with each other; a larger bucket is
+#: split by more minima, up to the next of these numbers.
+BLOCK = 64
+SPLITS = (BAND_ROWS, 6, 7, 8, 10, 12, 15, 20, 30, 50, PERMUTATIONS)
+#: Estimate from which a pair of a block is verified: four standard deviations
+#: below ``SIMILARITY``.
+LIKELY = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / PERMUTATIONS) ** 0.5
 
 _random = np.random.default_rng(20240611)
 _BYTE_VALUE = _random.integers(0, 1 << 64, 256, np.uint64)
@@ -142,27 +150,63 @@ def _jaccard(a: np.ndarray, b: np.ndarray) -> float:
     return both / max(1, len(a) + len(b) - both)
 
 
+def _candidates(signed: DataFrame) -> DataFrame:
+    """Pairs (node, other) that may be similar, from each node's ``minima``.
+
+    In each bucket of a band all texts are paired with one drawn by a hash. In a
+    bucket of at most ``BLOCK`` texts, all likely pairs are added; a larger one is
+    split by the minima that follow the band's, until its parts are small enough
+    or all minima are equal. So the pairs grow with the texts, not their square.
+    """
+    node = signed.schema["node"].dataType.simpleString()
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for members in batch.column("members"):
+                nodes = members.values.field("node")
+                minima = np.frombuffer(b"".join(members.values.field("minima").to_pylist()), np.uint32).reshape(-1, PERMUTATIONS)
+                near = [np.flatnonzero(likeness(minima[i + 1 :], minima[i]) >= LIKELY) + i + 1 for i in range(len(minima))]
+                first = np.repeat(np.arange(len(near)), [len(n) for n in near])
+                yield pa.RecordBatch.from_arrays([nodes.take(pa.array(first)), nodes.take(pa.array(np.concatenate(near)))], ["node", "other"])
+
+    width = 4 * BAND_ROWS
+    turned = f"concat(substring(minima, band * {width} + 1), substring(minima, 1, band * {width}))"
+    rest = signed.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))))
+    drawn_pairs, blocks = [], []
+    for length in SPLITS:
+        keyed = rest.select("node", "band", F.expr(f"xxhash64(substring({turned}, 1, {4 * length}))").alias("key"))
+        drawn = keyed.groupBy("band", "key").agg(F.min_by("node", F.xxhash64("band", "node")).alias("other"), F.count(F.lit(1)).alias("n"))
+        shared = keyed.join(drawn.where("n > 1"), ["band", "key"]).checkpoint()
+        drawn_pairs.append(shared.where("node <> other").select("node", "other"))
+        small = shared.where(F.col("n").between(3, BLOCK))  # a bucket of two is one pair
+        blocks.append(small.groupBy("band", "key").agg(F.sort_array(F.collect_list("node")).alias("nodes")).select("nodes"))
+        large = shared.where(F.col("n") > BLOCK)
+        if large.isEmpty():
+            break
+        rest = large.select("node", "band").join(signed, "node")
+    # Bands often hold the same block.
+    members = reduce(DataFrame.union, blocks).distinct().select(F.xxhash64("nodes").alias("block"), F.explode("nodes").alias("node"))
+    compared = members.join(signed, "node").groupBy("block").agg(F.collect_list(F.struct("node", "minima")).alias("members"))
+    pairs = compared.select("members").mapInArrow(likely, f"node {node}, other {node}")
+    return reduce(DataFrame.union, drawn_pairs, pairs).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, group_id) of every document; group_id is the smallest doc_id
     of the texts linked to it, directly or over others.
 
     Texts are reduced to distinct ones first. Texts that share a band of their
-    fingerprints are candidates; in each band's bucket all are compared with
-    one text drawn by a hash that differs by band, so a bucket of any size
-    costs one comparison a text. A link needs a Jaccard similarity of
+    fingerprints are candidates; large buckets are split by further minima, so
+    near copies meet also inside a large family of texts that share a passage
+    (see ``_candidates``). A link needs a Jaccard similarity of
     ``SIMILARITY`` over the true shingle sets. Null texts count as empty;
     texts without words are grouped together. Rows without doc_id are left out.
     """
 
-    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            found = signatures(_texts(batch, "text")).reshape(-1, BANDS, BAND_ROWS).astype(np.uint64)
-            keys = np.zeros(found.shape[:2], np.uint64)
-            for i in range(BAND_ROWS):
-                keys = _mixed(keys * _WORD_BASE + found[:, :, i] + np.uint64(1))
-            flat = pa.array(keys.view(np.int64).ravel())
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, BANDS, dtype=np.int32)), flat)
-            yield pa.RecordBatch.from_arrays([batch.column("node"), lists], ["node", "bands"])
+            minima = [row.tobytes() for row in signatures(_texts(batch, "text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(minima, pa.binary())], ["node", "minima"])
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -180,9 +224,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
     node = texts.schema["node"].dataType.simpleString()
     distinct = texts.select("node", "text")
-    keyed = distinct.mapInArrow(bands, f"node {node}, bands array<bigint>").select("node", F.posexplode("bands").alias("band", "key"))
-    drawn = keyed.groupBy("band", "key").agg(F.min_by("node", F.xxhash64("band", "node")).alias("other"), F.count(F.lit(1)).alias("n"))
-    candidates = keyed.join(drawn.where("n > 1"), ["band", "key"]).where("node <> other").select("node", "other").distinct()
+    candidates = _candidates(distinct.mapInArrow(sign, f"node {node}, minima binary").checkpoint())
     with_texts = candidates.join(distinct, "node").join(
         distinct.select(F.col("node").alias("other"), F.col("text").alias("other_text")), "other"
     )

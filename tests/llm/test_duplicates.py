@@ -122,3 +122,12 @@ def test_minhash_groups(documents, odd_documents):
     groups = minhash.near_duplicate_groups(documents([(4, " ".join(base)), (3, near), (2, " ".join(base[:100])), (1, None), (0, "")])).collect()
     assert {r.doc_id: r.group_id for r in groups} == {4: 3, 3: 3, 2: 2, 1: 0, 0: 0}
     assert minhash.near_duplicate_groups(odd_documents).count() == 9
+
+
+def test_near_copies_meet_inside_a_large_family(documents):
+    """1500 texts share a passage (similarity 0.6); ten have a near copy."""
+    passage = " ".join(f"shared{i}" for i in range(94))
+    texts = [f"{passage} " + " ".join(f"own{n}x{i}" for i in range(30)) for n in range(1500)]
+    copies = [f"{t} end" for t in texts[:10]]
+    groups = minhash.near_duplicate_groups(documents(list(enumerate(texts + copies)))).collect()
+    assert {r.doc_id: r.group_id for r in groups} == {i: i if i < 1500 else i - 1500 for i in range(1510)}
