@@ -25,11 +25,18 @@ BLOCK_TOKENS = 1 << 20
 #: Documents of one source whose running total is one window.
 WINDOW_DOCUMENTS = 2000
 _CUTS = 16
+#: Thai to Burmese, Khmer, Japanese and Chinese characters.
+_NO_BLANKS = (
+    r"\u0E00-\u109F\u1780-\u17FF\u3040-\u312F\u31A0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF"
+    r"\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+)
 
 
 def token_count(text: str = "text") -> Column:
-    """Words of a text and one for its end; 1 for a null or blank text."""
-    return (F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^ \t-\r]+")), F.lit(0)) + 1).cast("bigint")
+    """Estimated tokens: words of a text, each character of a script without
+    blanks between words, and one for the end; 1 for a null or blank text."""
+    pattern = rf"[{_NO_BLANKS}]|[^ \t-\r{_NO_BLANKS}]+"
+    return (F.coalesce(F.regexp_count(F.col(text), F.lit(pattern)), F.lit(0)) + 1).cast("bigint")
 
 
 def _section(measure, sources: DataFrame, target: float) -> float:

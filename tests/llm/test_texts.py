@@ -160,6 +160,12 @@ def test_mix_keeps_weights_and_repetition_limit(documents):
     assert [sum(r.source == s for r in even) for s in ("large", "small")] == [800, 800]
 
 
+def test_tokens_of_scripts_without_blanks(documents):
+    texts = {"日本語の文": 6, "สวัสดี": 7, "ab日本 c": 5, "𠀀𠀁": 3, "안녕 세상": 3, "two  words\n": 3, " ": 1, None: 1}
+    rows = documents(list(enumerate(texts))).select("text", mixing.token_count().alias("n")).collect()
+    assert {r.text: r.n for r in rows} == texts
+
+
 def test_mix_of_odd_rows(odd_documents):
     mixed = mixing.mix_documents(odd_documents)
     assert mixed.columns == odd_documents.columns
