@@ -13,25 +13,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.session import checkpoint_root
+from churnscope.llm.documents import written
 
 
-def _to_smallest(links: DataFrame) -> DataFrame:
+#: Links per partition: rounds on few links should not start many tasks.
+PARTITION_LINKS = 200_000
+
+
+def _to_smallest(links: DataFrame, parts: int) -> DataFrame:
     """(u, v, m): every link with the smallest of u and its neighbours. The
-    minimum is combined before the shuffle, so a hub costs one row a task."""
-    smallest = links.groupBy("u").agg(F.min("v").alias("m"))
+    minimum is combined before the shuffle, so a hub costs one row a task. It is
+    written before the join: only then can Spark split the links of a hub."""
+    smallest = links.groupBy("u").agg(F.min("v").alias("m")).coalesce(parts)
+    smallest = written(smallest, "smallest-neighbours")
     return links.join(smallest, "u").select("u", "v", F.least("u", "m").alias("m"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, parts: int) -> DataFrame:
     both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    return _to_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    starred = _to_smallest(both, parts).where("v > u")
+    return written(starred.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct().coalesce(parts), "links")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    starred = _to_smallest(links)
-    members = starred.select(F.col("v").alias("u"), F.col("m").alias("v")).union(starred.select("u", F.col("m").alias("v")))
-    return members.where("u > v").distinct()
+def _small_star(links: DataFrame, parts: int) -> DataFrame:
+    starred = _to_smallest(links, parts)
+    members = starred.select(F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")), F.struct("u", F.col("m").alias("v")))).alias("l"))
+    return written(members.select("l.*").where("u > v").distinct().coalesce(parts), "links")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -41,18 +48,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     with repeats. Returns (node, component); nodes without a link to another
     node have no row. Links with a null end are ignored.
     """
-    checkpoint_root(links.sparkSession)
+    most = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     a, b = links.columns
-    pairs = (
-        links.where(F.col(a) != F.col(b))
-        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-        .distinct()
-        .checkpoint()
-    )
+    pairs = written(links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "links")
     seen = None
     while True:
         state = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if tuple(state) == seen:
             return pairs.select(F.col("u").alias("node"), F.col("v").alias("component"))
         seen = tuple(state)
-        pairs = _small_star(_large_star(pairs)).checkpoint()
+        parts = min(most, 1 + state[0] // PARTITION_LINKS)
+        pairs = _small_star(_large_star(pairs, parts), parts)

@@ -9,12 +9,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnscope.session import fresh_work_path
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table of a data folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work folder and read again: cuts lineage like
+    a checkpoint, and Spark plans on with the table's true size."""
+    path = fresh_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices of at most ``max_bytes`` of text.
 

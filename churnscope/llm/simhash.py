@@ -5,12 +5,9 @@ shingles' hashes have it. Two fingerprints are linked when they differ in at
 most ``MAX_BITS`` = 3 bits; linked documents form groups.
 
 Every fingerprint emits the variants that lie half the radius away, and
-fingerprints that meet in a variant are linked. A variant leaves one bit open
-and flips at most one other, so all fingerprints that meet in one differ by at
-most 1 + 2 bits: each is linked to the smallest of them, and no list of pairs
-is needed however many near copies there are. All variants of a 64-bit word
+fingerprints that meet in a variant are linked. All variants of a 64-bit word
 would be about two thousand, so they are made in two steps that give the same
-links:
+groups:
 
 1. Two fingerprints with up to three different bits share all but two bits of
    one 32-bit half at least. Each half is emitted as it is and with each bit
@@ -18,6 +15,10 @@ links:
 2. Those that met complete the variant with the other half, one bit left open.
    Three different bits in one half (the other half equal) leave the lowest
    open and flip one above it.
+
+All that meet in a completed variant differ by at most 1 + 2 bits, so no list of
+pairs is needed: groups grow in rounds, in each of which a group keeps two links
+to others that it met.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.llm.components import connected_components
-from churnscope.llm.documents import keep_rows, read_documents, row_key
+from churnscope.llm.documents import keep_rows, read_documents, row_key, written
 from churnscope.session import checkpoint_root
 
 SHINGLE_WORDS = 3
@@ -82,54 +83,110 @@ def _half(high: Column) -> Column:
     return F.when(high, F.shiftrightunsigned("fingerprint", 32)).otherwise(F.col("fingerprint").bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
-def near_links(fingerprints: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all ``fingerprint`` values within three bits.
-
-    Not every such pair is listed: those that meet in one variant are linked
-    to the smallest of them, so the groups are the same.
-    """
-    bits = [1 << i for i in range(32)]
-    distinct = fingerprints.select("fingerprint").distinct()
-    # Variants of the low half are below 2^32, those of the high half above.
-    low = [F.struct(F.lit(False).alias("high"), F.lit(b).cast("bigint").alias("flip")) for b in [0, *bits]]
-    high = [F.struct(F.lit(True).alias("high"), F.lit(b + (1 << 32)).cast("bigint").alias("flip")) for b in [0, *bits]]
-    keyed = distinct.select("fingerprint", F.explode(F.array(*low, *high)).alias("w")).select(
+def _meetings(prints: DataFrame) -> DataFrame:
+    """Where fingerprints meet in half of their bits, as it is or with one bit
+    flipped: fingerprint, variant (the half), exact (unflipped) and rest (the
+    other half). Variants of the low half are below 2^32, those of the high half
+    above."""
+    flips = [0, *[1 << i for i in range(32)]]
+    ways = [F.struct(F.lit(bool(h)).alias("high"), F.lit(b + (h << 32)).cast("bigint").alias("flip")) for h in (0, 1) for b in flips]
+    keyed = prints.select("fingerprint", F.explode(F.array(*ways)).alias("w")).select(
         "fingerprint", _half(F.col("w.high")).bitwiseXOR(F.col("w.flip")).alias("variant")
     )
     of_high = F.col("variant") >= F.lit(1 << 32)
     same_variant = Window.partitionBy("variant")
-    exact = F.col("variant").bitwiseAND(F.lit(0xFFFFFFFF)) == F.col("half")
-    met = (
+    return (
         keyed.withColumn("half", _half(of_high))
         .select(
             "fingerprint",
             "variant",
-            exact.alias("exact"),
+            (F.col("variant").bitwiseAND(F.lit(0xFFFFFFFF)) == F.col("half")).alias("exact"),
             F.count(F.lit(1)).over(same_variant).alias("n"),
-            F.sum(exact.cast("int")).over(same_variant).alias("n_exact"),
             (F.min("half").over(same_variant) != F.max("half").over(same_variant)).alias("mixed"),
         )
         # Where all have the same half, the unflipped variant shows it already.
         .where("n > 1 and (exact or mixed)")
-        .withColumn("rest", _half(~of_high))
+        .select("fingerprint", "variant", "exact", _half(~of_high).alias("rest"))
     )
-    open_bit = [F.struct(F.lit(i).alias("open"), F.lit(0).cast("bigint").alias("flip")) for i in range(32)]
-    flipped = [
-        F.struct(F.lit(i).alias("open"), F.lit(bits[j]).cast("bigint").alias("flip")) for i in range(32) for j in range(i + 1, 32)
-    ]
-    ways = F.when(F.col("exact") & (F.col("n_exact") > 1), F.array(*open_bit, *flipped)).otherwise(F.array(*open_bit))
-    completed = met.select("fingerprint", "variant", "rest", F.explode(ways).alias("w"))
+
+
+def _differ(*place: str | Column) -> Column:
+    """True where fingerprints of several components share ``place``."""
+    same = Window.partitionBy(*place)
+    return F.min("component").over(same) != F.max("component").over(same)
+
+
+def _linked(members: DataFrame, *place: str) -> DataFrame:
+    """Links (a, b) between components whose fingerprints share a place: each to
+    the smallest there, the smallest to the largest. Of its links a component
+    keeps two, so a dense group makes no more rows than a sparse one."""
+    same = Window.partitionBy(*place)
+    met = members.select("component", F.min("component").over(same).alias("first"), F.max("component").over(same).alias("last"))
+    other = F.when(F.col("component") == F.col("first"), F.col("last")).otherwise(F.col("first"))
+    kept = met.where("first < last").groupBy("component").agg(F.min(other).alias("near"), F.max(other).alias("far"))
+    return kept.select(F.col("component").alias("a"), F.explode(F.array("near", "far")).alias("b"))
+
+
+def _neighbour_links(met: DataFrame) -> DataFrame:
+    """Links of fingerprints that stand next to each other in the order of a
+    half's other bits. They find no links of their own, but join most of a dense
+    group, so the exact steps have few components left to bring together."""
+    before = Window.partitionBy("variant").orderBy("rest", "fingerprint")
+    pairs = met.select("component", "fingerprint", F.lag("component").over(before).alias("b"), F.lag("fingerprint").over(before).alias("last"))
+    near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("last"))) <= MAX_BITS
+    links = pairs.where(near & (F.col("component") != F.col("b"))).groupBy("component").agg(F.min("b").alias("near"), F.max("b").alias("far"))
+    return links.select(F.col("component").alias("a"), F.explode(F.array("near", "far")).alias("b"))
+
+
+def _one_bit_links(met: DataFrame) -> DataFrame:
+    """Links where the other half differs in one bit at most: that bit is left
+    open. Only bits of a byte are tried outside which somebody has the same."""
+    left_open = [F.when(_differ("variant", F.col("rest").bitwiseAND(F.lit(0xFFFFFFFF ^ 255 << 8 * i))), F.lit(8 * i)) for i in range(4)]
+    near = met.select("component", "variant", "rest", F.array_compact(F.array(*left_open)).alias("bytes")).where("size(bytes) > 0")
+    bits = F.flatten(F.transform("bytes", lambda first: F.sequence(first, first + 7)))
+    opened = near.select("component", "variant", "rest", F.explode(bits).alias("open"))
+    closed = F.col("rest").bitwiseAND(F.expr("~shiftleft(1L, open)"))
+    return _linked(opened.withColumn("closed", closed), "variant", "open", "closed")
+
+
+def _three_bit_links(met: DataFrame) -> DataFrame:
+    """Links where one half is equal and the other differs in three bits: the
+    lowest is left open and one above it flipped. Three bits leave two of five
+    parts untouched, so only fingerprints that share two parts are tried."""
+    parts = [0x7F, 0x7F << 7, 0x3F << 14, 0x3F << 20, 0x3F << 26]
+    masks = F.array(*[F.lit(a | b).cast("bigint") for i, a in enumerate(parts) for b in parts[i + 1 :]])
+    exact = met.where("exact").withColumn("differ", _differ("variant")).where("differ")
+    shared = exact.select("component", "variant", "rest", F.explode(masks).alias("mask")).withColumn("part", F.col("rest").bitwiseAND(F.col("mask")))
+    tried = shared.withColumn("differ", _differ("variant", "mask", "part")).where("differ").select("component", "variant", "rest").distinct()
+    ways = [F.struct(F.lit(i).alias("open"), F.lit(1 << j).cast("bigint").alias("flip")) for i in range(32) for j in range(i + 1, 32)]
+    flipped = tried.select("component", "variant", "rest", F.explode(F.array(*ways)).alias("w"))
     closed = F.col("rest").bitwiseXOR(F.col("w.flip")).bitwiseAND(F.expr("~shiftleft(1L, w.open)"))
-    return (
-        completed.groupBy("variant", F.col("w.open").alias("open"), (F.col("w.flip") > 0).alias("three"), closed.alias("closed"))
-        # At most 66 fingerprints can meet here: 33 halves, one open bit.
-        .agg(F.collect_set("fingerprint").alias("met"))
-        .where(F.size("met") > 1)
-        .select(F.array_min("met").alias("a"), F.explode("met").alias("b"))
-        .where("a <> b")
-        .distinct()
-        .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)
-    )
+    return _linked(flipped.select("component", "variant", F.col("w.open").alias("open"), closed.alias("closed")), "variant", "open", "closed")
+
+
+def near_components(fingerprints: DataFrame) -> DataFrame:
+    """(node, component) of every ``fingerprint`` that is linked to another by
+    steps of at most three bits; the component is its smallest member.
+
+    Components are linked and merged in rounds until no two of them meet. A
+    component that can grow does so in every round, so few rounds are needed.
+    """
+    met = written(_meetings(fingerprints.select("fingerprint").distinct()), "simhash-meetings")
+    alone = met.select(F.col("fingerprint").alias("node"), F.col("fingerprint").alias("component")).limit(0)
+    links, found = alone.toDF("a", "b"), alone
+    steps, idle = [_neighbour_links, _one_bit_links, _three_bit_links], 0
+    while idle < 2:
+        step = steps.pop(0)
+        if step is not _neighbour_links:
+            steps.append(step)
+        labelled = met.join(found, F.col("fingerprint") == F.col("node"), "left").drop("node")
+        fresh = written(step(labelled.withColumn("component", F.coalesce("component", "fingerprint"))), "simhash-links")
+        if fresh.isEmpty():
+            idle += 1
+            continue
+        links, idle = links.union(fresh), 0
+        found = connected_components(links)
+    return found
 
 
 def near_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
@@ -140,7 +197,7 @@ def near_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS) -> Data
     # Nulls sort first in structs; ids that are present come before missing ones.
     order = F.struct(F.col("key.id").isNull().alias("missing"), F.col("key").alias("key"))
     firsts = prints.groupBy("fingerprint").agg(F.min(order).alias("first"))
-    roots = connected_components(near_links(firsts))
+    roots = near_components(firsts)
     rooted = firsts.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("root")
     )

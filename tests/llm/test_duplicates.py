@@ -43,7 +43,18 @@ def test_fingerprint_bits_follow_the_majority_of_shingles():
     assert simhash.fingerprint(None) == simhash.fingerprint(b" \n") == 0
 
 
-def test_near_links_give_the_groups_of_all_pairs_within_three_bits(spark):
+def _near_components(spark, values):
+    """Component of each value by the operator and from all pairs."""
+    bits = np.array(values, np.int64).view(np.uint64)
+    near = np.concatenate([np.argwhere(np.bitwise_count(bits[i : i + 500, None] ^ bits) <= 3) + [i, 0] for i in range(0, len(bits), 500)])
+    expected = [values[i] for i in _smallest(len(values), near[near[:, 0] < near[:, 1]].tolist())]
+    found = simhash.near_components(spark.createDataFrame([(v,) for v in values], "fingerprint bigint")).collect()
+    component = {r.node: r.component for r in found}
+    assert len(component) == len(found)
+    return [component.get(v, v) for v in values], expected
+
+
+def test_near_components_are_those_of_all_pairs_within_three_bits(spark):
     draw = random.Random(4)
     values = []
     for _ in range(30):
@@ -55,12 +66,18 @@ def test_near_links_give_the_groups_of_all_pairs_within_three_bits(spark):
             for bit in draw.sample(reach, draw.randint(1, 4)):
                 value ^= 1 << bit
     values = sorted({v - (1 << 64) if v >> 63 else v for v in values})
-    bits = np.array(values, np.int64).view(np.uint64)
-    near = np.argwhere(np.bitwise_count(bits[:, None] ^ bits[None, :]) <= 3)
-    expected = _smallest(len(values), near.tolist())
-    links = simhash.near_links(spark.createDataFrame([(v,) for v in values], "fingerprint bigint")).collect()
-    place = {v: i for i, v in enumerate(values)}
-    assert _smallest(len(values), [(place[r.a], place[r.b]) for r in links]) == expected
+    found, expected = _near_components(spark, values)
+    assert found == expected
+
+
+def test_one_dense_group_of_fingerprints_and_its_outliers(spark):
+    """3000 fingerprints a few bits from one another, some out of reach."""
+    draw = random.Random(7)
+    centre, values = draw.getrandbits(62), set()
+    while len(values) < 3000:
+        values.add(centre ^ sum(1 << b for b in draw.sample(range(62), draw.randint(0, 5))))
+    found, expected = _near_components(spark, sorted(values))
+    assert found == expected and 1 < len(set(found)) < 3000
 
 
 def test_near_duplicates_keep_one_row_of_each_group(documents, odd_documents):
