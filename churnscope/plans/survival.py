@@ -83,8 +83,9 @@ def logrank_test(spark: SparkSession, tables_dir: str, month=None) -> DataFrame:
     return log_rank(_clean_month(spark, tables_dir, month), "tiempo_al_evento", "churn", "segmento", min_rows=MIN_GROUP_ROWS)
 
 
-def cox_hazards_of(features: DataFrame, variables: Sequence[str]) -> DataFrame:
+def cox_hazards_of(features: DataFrame, variables: Sequence[str], days_covered: float | None = None) -> DataFrame:
     """Hazard ratio of each variable per standard deviation, censoring respected.
+    Rows of several months each cover the ``days_covered`` days up to their time.
 
     Variables without spread are left out. All figures are null where the model
     has no single finite maximum."""
@@ -100,7 +101,7 @@ def cox_hazards_of(features: DataFrame, variables: Sequence[str]) -> DataFrame:
         F.when(F.col("churn") == 1, 1).otherwise(0).alias("event"),
         F.array(*[(values[i] - means[i]) / spreads[i] for i in used]).alias("x"),
     ).checkpoint()
-    fitted = cox_model(rows, len(used))
+    fitted = cox_model(rows, len(used), days_covered)
     names = [variables[i] for i in used]
     if fitted is None:
         table = [(name, None, None, None, None) for name in names]
