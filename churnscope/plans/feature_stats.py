@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.operators.distribution import box_stats as box_stats_op
@@ -29,6 +29,7 @@ from churnscope.schema import FEATURES, KNOWN_SEGMENTS
 from churnscope.sources.accounts import clean_accounts, clean_month, resolve_month
 from churnscope.session import fresh_work_path
 from churnscope.sources.catalog import Tables
+from churnscope.sources.sinks import read_back
 
 FEATURE_EXPORT_COLUMNS = [
     "cliente_id",
@@ -149,7 +150,7 @@ def build_feature_table(spark, tables_dir, month=None, out_path: str | None = No
     feats = feature_table(clean_month(clean_accounts(raw), m), materialize=True, keep_notes=True)
     out_path = out_path or fresh_work_path(spark, "features")
     write_feature_table(feats, out_path)
-    return spark.read.parquet(out_path).where(F.col("snapshot_month") == F.lit(m)).select(*FEATURE_TABLE_COLUMNS)
+    return read_back(feats, out_path).where(F.col("snapshot_month") == F.lit(m)).select(*FEATURE_TABLE_COLUMNS)
 
 
 def feature_export_of(feats: DataFrame) -> DataFrame:
@@ -240,9 +241,16 @@ def ltv_describe(spark, tables_dir, month=None) -> DataFrame:
 CORRELATION_VARIABLES = ["delta_logins", "pct_cambio_logins", "delta_nps", "dias_sin_login", "logins_30d", "nps_actual"]
 
 
+def correlation(x: Column, y: Column) -> Column:
+    """Pearson correlation over rows where both are present; null if either has no
+    spread there."""
+    both = x.isNotNull() & y.isNotNull()
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(F.when(both, x)) * F.stddev_pop(F.when(both, y)))
+
+
 def churn_correlation(spark, tables_dir, month=None) -> DataFrame:
     rows = _row_features(spark, tables_dir, month)
-    wide = rows.agg(*[F.corr(F.col(v).cast("double"), F.col("churn").cast("double")).alias(v) for v in CORRELATION_VARIABLES])
+    wide = rows.agg(*[correlation(F.col(v).cast("double"), F.col("churn").cast("double")).alias(v) for v in CORRELATION_VARIABLES])
     long = wide.select(
         F.inline(F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).alias("correlacion")) for v in CORRELATION_VARIABLES]))
     )

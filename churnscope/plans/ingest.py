@@ -15,7 +15,7 @@ from churnscope.session import fresh_work_path
 from churnscope.sources.catalog import Tables
 from churnscope.sources.current_state import current_state, merge_months
 from churnscope.sources.sinks import export_table as write_export
-from churnscope.sources.sinks import read_exported
+from churnscope.sources.sinks import read_back, read_exported
 
 EXPORT_COLUMNS = ["cliente_id", "snapshot_month", "segmento", "plan_precio", "churn"]
 
@@ -27,14 +27,14 @@ def ingest_accounts(spark: SparkSession, tables_dir: str, out_path: str | None =
     clean = clean_accounts(Tables(spark, tables_dir).raw_accounts())
     out_path = out_path or fresh_work_path(spark, "clean_accounts")
     write_clean_accounts(clean, out_path)
-    return spark.read.parquet(out_path).select(*clean.columns)
+    return read_back(clean, out_path)
 
 
 def merge_monthly_export(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merge every monthly export into the current-state table under
-    ``state_dir`` and return the table. Only rows exported after what was
-    applied there are merged, so a rerun changes nothing and a corrected export
-    replaces the month's old rows."""
+    ``state_dir`` and return the table. Only rows newer than their account's in
+    the table are merged, so a rerun changes nothing, and neither the order in
+    which exports arrive nor their parts matter."""
     state_dir = state_dir or fresh_work_path(spark, "current_state")
     clean = clean_accounts(Tables(spark, tables_dir).raw_accounts())
     return current_state(spark, merge_months(spark, clean, state_dir))

@@ -25,6 +25,7 @@ from churnscope.sources.accounts import clean_accounts, clean_month, resolve_mon
 from churnscope.session import checkpoint_root, fresh_work_path
 from churnscope.sources.catalog import Tables
 from churnscope.sources.scores import latest_scores, models_by_role
+from churnscope.sources.sinks import read_back
 
 SCORED_COLUMNS = [
     "cliente_id",
@@ -115,13 +116,16 @@ def scored_accounts(spark: SparkSession, tables_dir: str, month: dt.date | str |
     """Write the scored table of month M (one row per account with a champion
     score) partitioned by region, and return it read back."""
     out_path = out_path or fresh_work_path(spark, "scored_accounts")
-    write_scored_accounts(scored_rows(Tables(spark, tables_dir), month), out_path)
-    return spark.read.parquet(out_path).select(*SCORED_COLUMNS)
+    scored = scored_rows(Tables(spark, tables_dir), month)
+    write_scored_accounts(scored, out_path)
+    return read_back(scored, out_path)
 
 
 def write_scored_accounts(scored: DataFrame, path: str) -> None:
-    """Write the scored table partitioned by region (pruned by region filters)."""
-    scored.write.mode("overwrite").partitionBy("region").parquet(path)
+    """Write the scored table partitioned by region (``region_folder``, for
+    filters that skip folders). Folder names don't keep every text apart, so the
+    files hold the region too."""
+    scored.withColumn("region_folder", F.col("region")).write.mode("overwrite").partitionBy("region_folder").parquet(path)
 
 
 def risk_deciles_of(tables: Tables, month: dt.date | str | None = None, approximate: bool = False) -> DataFrame:

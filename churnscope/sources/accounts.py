@@ -27,6 +27,10 @@ from churnscope.schema import (
 )
 
 
+#: The latest month of a table without rows: a month in which there is nothing.
+NO_MONTH = dt.date(1970, 1, 1)
+
+
 class MissingSourceError(FileNotFoundError):
     """The source path does not exist."""
 
@@ -105,9 +109,10 @@ def load_clean_accounts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def month_bounds(raw: DataFrame) -> tuple[dt.date, dt.date]:
-    """Earliest and greatest snapshot_month (one small aggregate)."""
+    """Earliest and greatest snapshot_month (one small aggregate); ``NO_MONTH``
+    for a table without rows."""
     row = raw.agg(F.min("snapshot_month"), F.max("snapshot_month")).first()
-    return row[0], row[1]
+    return row[0] or NO_MONTH, row[1] or NO_MONTH
 
 
 def resolve_month(raw: DataFrame, month: dt.date | str | None, default: str = "latest") -> dt.date:

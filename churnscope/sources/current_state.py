@@ -1,12 +1,10 @@
 """The current-state account table: each account's latest clean row.
 
 Monthly exports are merged as upserts keyed by cliente_id. Each merge writes a
-new version folder (``<state>/version=N``) with the accounts and, last, the
-list of what has been applied: for each month the greatest ``exported_at``. A
-version counts once that list is complete, so a job that stops mid-write
-resumes from the version before. Rows exported later than what was applied for
-their month are pending, whichever month they correct; applying the same rows
-again changes nothing.
+new version folder (``<state>/version=N``), which counts once it is complete, so a
+job that stops mid-write resumes from the version before. A row replaces its
+account's if it is of a later month, or exported later for the same month; applying
+the same rows again changes nothing.
 """
 
 from __future__ import annotations
@@ -46,7 +44,7 @@ def latest_version(spark: SparkSession, state_dir: str) -> int | None:
         return None
     names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
     numbers = [int(n.split("=", 1)[1]) for n in names if n.startswith("version=")]
-    done = [n for n in numbers if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{_version_path(state_dir, n)}/applied/_SUCCESS"))]
+    done = [n for n in numbers if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{_version_path(state_dir, n)}/accounts/_SUCCESS"))]
     return max(done, default=None)
 
 
@@ -68,30 +66,25 @@ def upsert(state: DataFrame | None, month_rows: DataFrame) -> DataFrame:
 
 
 def merge_months(spark: SparkSession, clean: DataFrame, state_dir: str, months: list[dt.date] | None = None) -> str:
-    """Merge all pending rows of the given months (default: every month of
-    ``clean``) in one pass and return the path of the newest version.
+    """Merge the rows of the given months (default: every month of ``clean``) in
+    one pass and return the path of the newest version.
 
-    A corrected export of a month that was applied before is pending again. If
-    nothing is pending, the table stays as it is.
+    A row counts if its account is new or has an older row, so parts of a month may
+    come in any order and at any time. If no row does, the table stays as it is.
     """
     version = latest_version(spark, state_dir)
     rows = clean if months is None else clean.where(F.col("snapshot_month").isin(months))
-    state = None
-    applied = spark.createDataFrame([], f"snapshot_month date, applied_at {clean.schema['exported_at'].dataType.simpleString()}")
-    if version is not None:
-        path = _version_path(state_dir, version)
-        state, applied = spark.read.parquet(f"{path}/accounts"), spark.read.parquet(f"{path}/applied")
-    # One row per month: small enough for every task.
-    pending = rows.join(F.broadcast(applied), "snapshot_month", "left").where(
-        F.col("applied_at").isNull() | (F.col("exported_at") > F.col("applied_at"))
-    )
-    newest = pending.groupBy("snapshot_month").agg(F.max("exported_at").alias("applied_at"))
-    now_applied = applied.union(newest).groupBy("snapshot_month").agg(F.max("applied_at").alias("applied_at"))
-    if version is not None and pending.isEmpty():
-        return _version_path(state_dir, version)
+    if version is None:
+        state, pending = None, rows
+    else:
+        state = spark.read.parquet(f"{_version_path(state_dir, version)}/accounts")
+        held = state.select("cliente_id", F.struct("snapshot_month", "exported_at").alias("held"))
+        newer = F.col("held").isNull() | (F.struct("snapshot_month", "exported_at") > F.col("held"))
+        pending = rows.join(held, "cliente_id", "left").where(newer).drop("held")
+        if pending.isEmpty():
+            return _version_path(state_dir, version)
     path = _version_path(state_dir, 0 if version is None else version + 1)
     upsert(state, pending).write.mode("overwrite").parquet(f"{path}/accounts")
-    now_applied.write.mode("overwrite").parquet(f"{path}/applied")
     return path
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnscope.plans import ingest, models
+from churnscope.plans import feature_stats, ingest, models, overview, scoring
 from churnscope.schema import FEATURES
 from churnscope.sources.accounts import MissingColumnsError, MissingSourceError, clean_accounts, read_raw_accounts
 from churnscope.sources.current_state import current_state, merge_months
@@ -69,6 +69,52 @@ def test_corrected_export_of_an_applied_month_replaces_its_rows(spark, small_dir
     assert table.where("not is_active and num_usuarios = 4321").count() == 0
 
 
+@pytest.mark.parametrize("first_part", [0, 1])
+def test_a_month_may_arrive_in_parts(spark, small_dir, first_part):
+    clean = clean_accounts(read_raw_accounts(spark, f"{small_dir}/accounts.parquet"))
+    part = F.pmod(F.xxhash64("cliente_id"), F.lit(2))
+    state_dir = fresh("parts")
+    merge_months(spark, clean.where(part == first_part), state_dir)
+    found = merge_months(spark, clean.where(part != first_part), state_dir)
+    assert merge_months(spark, clean, state_dir) == found
+    assert_same_rows(current_state(spark, found).toPandas(), duckdb_result(small_dir, ingest.MERGE_MONTHLY_EXPORT_SQL))
+
+
+def _with_accounts(spark, folder, accounts):
+    """A data folder with other accounts and the other tables of ``folder``."""
+    made = fresh("changed")
+    for table in ("score_log", "model_registry", "campaign_assignments", "sales_regions"):
+        spark.read.parquet(f"{folder}/{table}.parquet").write.parquet(f"{made}/{table}.parquet")
+    accounts.write.parquet(f"{made}/accounts.parquet")
+    return made
+
+
+def test_a_table_without_accounts_gives_empty_results(spark, small_dir):
+    empty = _with_accounts(spark, small_dir, spark.read.parquet(f"{small_dir}/accounts.parquet").limit(0))
+    for job in (ingest.ingest_accounts, scoring.scored_accounts, feature_stats.build_feature_table, ingest.merge_monthly_export):
+        assert job(spark, empty).count() == 0
+    kpis = overview.kpi_summary(spark, empty).first()
+    assert (kpis.total_clientes, kpis.mrr_total, kpis.tasa_churn) == (0, 0, 0)
+    assert scoring.scored_accounts(spark, small_dir, "2031-01-01").count() == 0
+
+
+def test_odd_regions_and_constant_columns(spark, small_dir):
+    accounts = spark.read.parquet(f"{small_dir}/accounts.parquet")
+    regions = ["", "007", "a/b=c", " Norte", None]
+    text = F.element_at(F.array(*[F.lit(r) for r in regions]), (F.pmod(F.xxhash64("cliente_id"), F.lit(5)) + 1).cast("int"))
+    folder = _with_accounts(spark, small_dir, accounts.withColumn("region", text).withColumn("churn", F.lit(0).cast("bigint")).withColumn("nps_actual", F.lit(4).cast("bigint")))
+    found = scoring.scored_accounts(spark, folder)
+    assert {r[0] for r in found.select("region").distinct().collect()} == set(regions)
+    correlations = feature_stats.churn_correlation(spark, folder).collect()
+    assert len(correlations) == 6 and all(r.correlacion is None for r in correlations)
+    assert [r.variable for r in correlations] == sorted(r.variable for r in correlations)
+
+
+def test_header_names_that_collide(spark):
+    found = {r.raw_name: (r.normalized, r.collides) for r in ingest.normalize_columns_of(spark, ["Plan Precio ($)", "plan_precio", "Churn"]).collect()}
+    assert found == {"Plan Precio ($)": ("plan_precio", True), "plan_precio": ("plan_precio", True), "Churn": ("churn", False)}
+
+
 @pytest.mark.parametrize("fmt", ["csv", "parquet"])
 def test_export_round_trip(spark, odd_dir, fmt):
     clean = clean_accounts(read_raw_accounts(spark, f"{odd_dir}/accounts.parquet"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnscope.operators.classification import auc_roc
-from churnscope.plans import explain, model_reports, models, uplift
+from churnscope.plans import explain, model_reports, models, time_to_churn, uplift
 from churnscope.schema import FEATURES, QUADRANTS
 
 
@@ -185,3 +185,55 @@ def test_standardized_train_features(spark, data):
         z = part["z"].to_numpy()
         assert abs(z.mean()) < 1e-9
         assert z.std() == pytest.approx(1.0, abs=1e-9) or np.all(z == 0)
+
+
+def test_uplift_list_classes_and_filter(spark, data):
+    table = uplift.uplift_table(spark, data).toPandas()
+    scores = uplift.uplift_tlearner(spark, data).toPandas().set_index("cliente_id")
+    assert list(table.columns) == [
+        "cliente_id", "segmento", "region", "uplift_score", "p_churn_control", "p_churn_tratado", "tipo_cliente", "ltv_estimado", "mrr",
+    ]
+    assert len(table) == len(scores) and np.allclose(table["uplift_score"], scores.loc[table["cliente_id"], "uplift"], atol=0)
+    u = table["uplift_score"]
+    assert (table["tipo_cliente"] == np.select([u > 0.05, u > 0], ["Persuadible", "Poco persuadible"], "No intervenir")).all()
+    only = uplift.uplift_table(spark, data, tipo="Persuadible").toPandas()
+    assert sorted(only["cliente_id"]) == sorted(table.loc[u > 0.05, "cliente_id"])
+
+
+def test_microsegment_profile_has_the_means_of_its_accounts(spark, data):
+    scored = models.score_customers_of(models.ChurnModels(spark, data)).toPandas()
+    stats = models.microsegment_stats(spark, data).toPandas().set_index("microsegmento")
+    for label, part in scored[scored["microsegmento"] >= 0].groupby("microsegmento"):
+        row = stats.loc[label]
+        assert row["n"] == len(part)
+        for name, column in {"score_medio": "churn_score", "ltv_medio": "ltv_estimado", "churn_real": "churn"}.items():
+            assert row[name] == pytest.approx(part[column].mean())
+    assert len(stats) == scored.loc[scored["microsegmento"] >= 0, "microsegmento"].nunique()
+
+
+def test_shapley_contributions_add_up_to_the_score(spark, data):
+    found = explain.shapley_contributions(spark, data).toPandas()
+    assert (found.groupby("cliente_id").size() == len(FEATURES)).all() and found["base"].nunique() == 1
+    by_account = found.groupby("cliente_id")
+    assert np.allclose(by_account["contribution"].sum(), by_account["puntaje"].first() - found["base"].iloc[0])
+    unused = explain.native_importance(spark, data, top_n=29).toPandas().query("importance == 0")["feature"]
+    assert not found.loc[found["feature"].isin(unused), "contribution"].any()
+    m = models.ChurnModels(spark, data)
+    rows = models.month_feature_rows(m.tables, models.resolve_month(m.tables.raw_accounts(), None))
+    scored = models.with_score(m.gb(), rows, "p").select("cliente_id", "p").toPandas().set_index("cliente_id")["p"]
+    raw = by_account["puntaje"].first()
+    assert np.allclose(1 / (1 + np.exp(-2 * raw)), scored.loc[raw.index])
+
+
+def test_campaign_plan_stays_within_its_budget(spark, data):
+    plan = uplift.campaign_plan(spark, data).toPandas()
+    chosen = plan[plan["elegido"]]
+    assert plan["cliente_id"].is_unique and len(chosen) and (chosen["valor"] > 0).all() and (chosen["coste"] > 0).all()
+    assert chosen["coste"].sum() <= 0.05 * plan["coste"].sum() * (1 + 1e-12)
+    generous = uplift.campaign_plan(spark, data, budget=1e12).toPandas()
+    assert (generous["elegido"] == ((generous["valor"] > 0) & (generous["coste"] > 0))).all()
+
+
+def test_persisted_models_rank_accounts_by_time_to_churn(spark, data):
+    found = time_to_churn.censored_risk(spark, data).toPandas().sort_values("pred")
+    assert found["cliente_id"].is_unique and found["risk"].between(0, 1).all() and (np.diff(found["risk"]) <= 0).all()
