@@ -7,9 +7,10 @@ texts in its last place shows where the text begins inside the span, which gives
 the loss mask. A template that changes what it wrote for earlier turns is
 detected, because a rendering then doesn't start with the one before.
 
-Prefixes are rendered from at most ``WINDOW`` turns, with the last turn of the
-window before in front, so the work grows with the number of turns and memory
-holds one window, however long a conversation is.
+Prefixes begin with the conversation's first turn, so a conversation of many turns
+is rendered as often and has to fit in memory. The default template writes every
+turn by itself: for it, prefixes of the last ``WINDOW`` turns add the same, the work
+grows with the number of turns, and memory holds one window.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 Turn = tuple[str, str]  # role, text
 Template = Callable[[list[Turn]], str]
@@ -73,10 +75,11 @@ def _common(a: str, b: str) -> int:
 
 def locate_turns(turns: Iterator[Turn], template: Template = marked_turns) -> Iterator[Located]:
     """Render prefix after prefix and yield what each turn added."""
+    alone = template is marked_turns
     seen: list[Turn] = []
     before = ""
     for role, text in turns:
-        if len(seen) == WINDOW:
+        if alone and len(seen) == WINDOW:
             seen = seen[-1:]
             before = template(seen)
         now = template([*seen, (role, text)])
@@ -95,8 +98,8 @@ def conversation_digests(conversations: DataFrame, template: Template = marked_t
     """Format every conversation and digest what can be read back from it.
 
     ``conversations`` has conv_id, turn, role and text; a conversation's rows are
-    taken by turn (without turn first; repeated turns by role and text), null roles and texts are
-    empty, and rows without conv_id make one conversation. Returns conv_id,
+    taken by turn (without turn first; repeated turns by role and text, each counts),
+    null roles and texts are empty, and rows without conv_id make one conversation. Returns conv_id,
     n_turns, turns_sha256 (role, line feed, text, line feed per turn),
     loss_chars and loss_sha256 (the assistant's texts, which the loss mask
     covers), formatted_chars and rewrites_history. Where the template rewrites
@@ -138,8 +141,7 @@ def conversation_digests(conversations: DataFrame, template: Template = marked_t
     ordered = conversations.select("conv_id", "turn", *texts).repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     fields = [("n_turns", "bigint"), ("turns_sha256", "string"), ("loss_chars", "bigint"), ("loss_sha256", "string"), ("formatted_chars", "bigint")]
     kinds = {"bigint": pa.int64(), "string": pa.string()}
-    schema = pa.schema([("conv_id", pa.int64()), *[(n, kinds[t]) for n, t in fields], ("rewrites_history", pa.bool_())])
+    id_type = conversations.schema["conv_id"].dataType
+    schema = pa.schema([("conv_id", to_arrow_type(id_type)), *[(n, kinds[t]) for n, t in fields], ("rewrites_history", pa.bool_())])
     declared = ", ".join(f"{n} {t}" for n, t in fields)
-    return ordered.select(F.col("conv_id").cast("bigint").alias("conv_id"), "role", "text").mapInArrow(
-        run, f"conv_id bigint, {declared}, rewrites_history boolean"
-    )
+    return ordered.select("conv_id", "role", "text").mapInArrow(run, f"conv_id {id_type.simpleString()}, {declared}, rewrites_history boolean")

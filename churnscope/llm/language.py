@@ -135,10 +135,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_unknown_language(docs: DataFrame) -> DataFrame:
     """The documents that are in some language, all columns kept: those whose
-    text is null or has no letter go, also if no language was learned."""
+    text is null or has no letter go. The others get the predicted ``lang`` where
+    they have none, unless no language was learned."""
     langs, model = train(docs.where(~held_out()))
     if not langs:
         return docs.where(_has_letter())
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
     # Only a text without a letter has score 0; a learned label may itself be ``und``.
-    return predict(packed, langs, model, ["row"]).where("score > 0").select("row.*")
+    found = predict(packed, langs, model, ["row"]).where("score > 0")
+    return found.select(*[F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])

@@ -145,18 +145,21 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with each row as often as the mix reads it, all columns kept."""
+    """``docs`` with each row as often as the mix reads it, all columns kept.
+
+    Rows are dealt to partitions at random and lie there in the order of the mix:
+    each written file is a smaller run through all blocks, with the sources in their
+    weights from its start to its end.
+    """
     columns = [F.col(f"`{c}`") for c in docs.columns]
     key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"))
-    read = mix_sequence(docs).groupBy("key", "source").agg(F.count(F.lit(1)).alias("times"))
+    read = mix_sequence(docs).select("key", "source", "block", "position")
     # Repeated rows share a key: the first stands for all their readings.
     nth = F.row_number().over(Window.partitionBy("key", "source").orderBy("key"))
-    rows = docs.select(key.alias("key"), "source", F.struct(*columns).alias("row")).alias("d")
+    rows = docs.select(key.alias("key"), "source", F.struct(*columns).alias("row")).withColumn("nth", nth).where("nth = 1").alias("d")
     return (
         rows.join(read.alias("m"), F.expr("d.key = m.key and d.source <=> m.source"))
-        .select("d.key", "d.source", "row", "times")
-        .withColumn("nth", nth)
-        .where("nth = 1")
-        .select("row", F.explode(F.sequence(F.lit(1), F.col("times"))))
+        .select("row", "block", "position")
+        .sortWithinPartitions("block", "position")
         .select("row.*")
     )

@@ -40,3 +40,30 @@ def test_a_template_that_rewrites_history_is_detected(spark):
     rows = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (2, 0, "user", "a")]
     found = chat_format.conversation_digests(spark.createDataFrame(rows, SCHEMA), only_last_answer).collect()
     assert {r.conv_id: (r.rewrites_history, r.turns_sha256 is None) for r in found} == {1: (True, True), 2: (False, False)}
+
+
+def test_templates_see_the_whole_conversation():
+    turns = [("assistant" if i % 2 else "user", f"turn {i}") for i in range(200)]
+
+    def strict(given):
+        assert given[0][0] == "user"
+        return chat_format.marked_turns(given)
+
+    def numbered(given):
+        return "".join(f"{i}. {role}: {text}\n" for i, (role, text) in enumerate(given))
+
+    def forgetful(given):
+        """Rewrites the first turn once the conversation is long."""
+        return chat_format.marked_turns([(given[0][0], "..." if len(given) > 150 else given[0][1]), *given[1:]])
+
+    for template in (strict, numbered):
+        found = list(chat_format.locate_turns(iter(turns), template))
+        assert "".join(t.formatted for t in found) == template(turns) and not any(t.rewrites for t in found)
+        assert [t.formatted[t.text_start : t.text_end] for t in found] == [text for _, text in turns]
+    assert [i for i, t in enumerate(chat_format.locate_turns(iter(turns), forgetful)) if t.rewrites] == [150]
+
+
+def test_text_ids_and_repeated_rows(spark):
+    rows = [("b", 0, "user", "x"), ("b", 0, "user", "x"), ("b", 1, "assistant", "y"), (None, 0, "user", "z")]
+    found = chat_format.conversation_digests(spark.createDataFrame(rows, SCHEMA.replace("conv_id bigint", "conv_id string"))).collect()
+    assert {r.conv_id: (r.n_turns, r.turns_sha256) for r in found} == {"b": (3, _sha("user\nx\nuser\nx\nassistant\ny\n")), None: (1, _sha("user\nz\n"))}

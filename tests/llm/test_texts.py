@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -43,6 +44,15 @@ def test_documents_stay_when_no_language_is_known(documents, lang):
     assert sorted(r.doc_id for r in language.drop_unknown_language(docs).collect()) == [1, 4]
 
 
+def test_documents_without_a_language_get_the_predicted_one(documents):
+    known = [documents([(i, t * 3)], lang=lang) for i, (lang, t) in enumerate([("en", "the house and the garden "), ("de", "das Haus und der Garten ")] * 6)]
+    docs = known[0]
+    for more in [*known[1:], documents([(50, "der Garten und das Haus"), (51, "the garden")], lang=None)]:
+        docs = docs.union(more)
+    found = {r.doc_id: r.lang for r in language.drop_unknown_language(docs).collect()}
+    assert found == {**{i: "de" if i % 2 else "en" for i in range(12)}, 50: "de", 51: "en"}
+
+
 def _patterns(text):
     """The four patterns as plain expressions."""
     digits = lambda t: re.sub("[^0-9]", "", t)
@@ -138,6 +148,20 @@ def test_id_files_hold_all_documents_in_order(spark, odd_documents, tmp_path):
     assert rows[1].n_tokens == 1
 
 
+def test_ids_in_files_are_those_of_the_library(spark, odd_documents, tmp_path):
+    odd_documents.where("doc_id is not null").distinct().write.parquet(f"{tmp_path}/documents.parquet")
+    library = Tokenizer.from_file(_tokenizer("byte_bpe_50k.json"))
+    start = 0
+    rows = {r.doc_id: r for r in id_files.written_ids(spark, str(tmp_path)).collect()}
+    texts = {r.doc_id: r.text for r in odd_documents.where("doc_id is not null").collect()}
+    assert set(rows) == set(texts)
+    for doc_id in sorted(texts):
+        ids = np.array([*library.encode(texts[doc_id] or "", add_special_tokens=False).ids, 0], "<u4")
+        row = rows[doc_id]
+        assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes()))
+        start += len(ids)
+
+
 def test_shards_hold_every_row_once(odd_documents, documents, tmp_path):
     many = odd_documents.union(documents([(100 + i, f"text {i}") for i in range(90)]))
     sharding.write_shuffled(many, f"{tmp_path}/a", shards=7)
