@@ -21,7 +21,8 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text in any language."""
+    """Drop documents without text in any language, and name the language of those
+    that come without one."""
     return language.drop_unknown_language(docs)
 
 
@@ -36,7 +37,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of small sources so that sources meet their weights."""
+    """Repeat documents of small sources so that sources meet their weights, in the
+    order of the mix within each file."""
     return mixing.mix_documents(docs)
 
 
