@@ -18,6 +18,7 @@ def reference_queries() -> dict[str, str]:
     from churnscope.plans import ingest as ig
     from churnscope.plans import monitoring as mo
     from churnscope.plans import movements as mv
+    from churnscope.plans import outlook as ol
     from churnscope.plans import overview as ov
     from churnscope.plans import scoring as sc
     from churnscope.plans import segmentation as sg
@@ -86,6 +87,8 @@ def reference_queries() -> dict[str, str]:
         "retention_cohorts": sv.RETENTION_COHORTS_SQL,
         "mrr_movements": mv.MRR_MOVEMENTS_SQL,
         "quadrant_migration": mv.QUADRANT_MIGRATION_SQL,
+        "early_warning": ol.EARLY_WARNING_SQL,
+        "revenue_forecast": ol.REVENUE_FORECAST_SQL,
         "score_density": mo.SCORE_DENSITY_SQL,
         "psi": mo.PSI_SQL,
         "psi_by_period": mo.PSI_BY_PERIOD_SQL,
