@@ -83,8 +83,9 @@ def _coerced(name: str) -> Column:
     return F.col(name)
 
 
-def clean_accounts(raw: DataFrame) -> DataFrame:
-    """One typed row per (cliente_id, snapshot_month), latest export wins.
+def clean_accounts(raw: DataFrame, first: bool = False) -> DataFrame:
+    """One typed row per (cliente_id, snapshot_month), latest export wins; with
+    ``first``, the first export does.
 
     Each column is taken with ``max_by(column, exported_at)`` in one grouped
     aggregate: Spark combines repeats map-side before the shuffle instead of
@@ -96,9 +97,10 @@ def clean_accounts(raw: DataFrame) -> DataFrame:
     pushed below it into the scan.
     """
     rest = [c for c in CLEAN_COLUMNS if c not in ("cliente_id", "snapshot_month", "exported_at")]
+    pick, pick_by = (F.min, F.min_by) if first else (F.max, F.max_by)
     latest = raw.groupBy("cliente_id", "snapshot_month").agg(
-        F.max("exported_at").alias("exported_at"),
-        *[F.max_by(c, "exported_at").alias(c) for c in rest],
+        pick("exported_at").alias("exported_at"),
+        *[pick_by(c, "exported_at").alias(c) for c in rest],
     )
     return latest.select(*[_coerced(c) for c in CLEAN_COLUMNS])
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnscope.plans import feature_stats, ingest, models, overview, scoring
+from churnscope.plans import feature_stats, ingest, models, overview, restatement, scoring
 from churnscope.schema import FEATURES
 from churnscope.sources.accounts import MissingColumnsError, MissingSourceError, clean_accounts, read_raw_accounts
 from churnscope.sources.current_state import current_state, merge_months
@@ -110,6 +110,21 @@ def test_odd_regions_and_constant_columns(spark, small_dir):
     assert [r.variable for r in correlations] == sorted(r.variable for r in correlations)
 
 
+def test_restatement_reports_only_corrected_months(spark, small_dir):
+    once = spark.read.parquet(f"{small_dir}/accounts.parquet").dropDuplicates(["cliente_id", "snapshot_month"])
+    first, second = sorted(r[0] for r in once.select("snapshot_month").distinct().collect())[:2]
+    one = once.where((F.col("snapshot_month") == F.lit(second)) & (F.col("tenure_meses") > 0)).orderBy("cliente_id").limit(1)
+    later = one.withColumns({"tenure_meses": F.col("tenure_meses") + 100, "exported_at": F.col("exported_at") + F.expr("interval 9 days")})
+    folder = _with_accounts(spark, small_dir, once.union(later).union(later).union(one))
+    written = os.path.join(fresh("features"), "out")
+    rows = {(r.periodo, r.feature): r for r in restatement.restatement_run(spark, folder, written).collect()}
+    assert len(rows) == 29 * once.select("snapshot_month").distinct().count()
+    moved = rows[second, "tenure_meses"]
+    assert moved.n_cambiados == 1 and (moved.media_vigente - moved.media_primera) * moved.n == pytest.approx(100)
+    assert all(r.n_cambiados == 0 and r.media_primera == pytest.approx(r.media_vigente) for (m, _), r in rows.items() if m != second)
+    assert [r[0] for r in spark.read.parquet(written).select("snapshot_month").distinct().collect()] == [second]
+
+
 def test_header_names_that_collide(spark):
     found = {r.raw_name: (r.normalized, r.collides) for r in ingest.normalize_columns_of(spark, ["Plan Precio ($)", "plan_precio", "Churn"]).collect()}
     assert found == {"Plan Precio ($)": ("plan_precio", True), "plan_precio": ("plan_precio", True), "Churn": ("churn", False)}
