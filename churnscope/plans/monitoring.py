@@ -118,10 +118,9 @@ def drift_rows(tables: Tables, r: dt.date, m: dt.date) -> DataFrame:
     clean = clean_accounts(tables.raw_accounts()).where(F.col("snapshot_month").isin([r, m]))
     feats = feature_table(clean, keys=["snapshot_month"], materialize=True)
     vals = F.array(*[F.struct(F.lit(f).alias("feature"), F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias("value")) for f in FEATURES])
-    long = feats.select("snapshot_month", F.inline(vals))
-    a = long.where(F.col("snapshot_month") == F.lit(r)).select("feature", F.lit("a").alias("sample"), "value")
-    b = long.where(F.col("snapshot_month") == F.lit(m)).select("feature", F.lit("b").alias("sample"), "value")
-    return a.unionByName(b)
+    # A month compared with itself belongs to both samples.
+    samples = F.array_compact(F.array(*[F.when(F.col("snapshot_month") == F.lit(x), F.lit(name)) for x, name in ((r, "a"), (m, "b"))]))
+    return feats.select(F.explode(samples).alias("sample"), vals.alias("values")).select("sample", F.inline("values")).select("feature", "sample", "value")
 
 
 def ks_drift_of(tables: Tables, r: dt.date, m: dt.date) -> DataFrame:

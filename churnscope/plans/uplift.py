@@ -206,7 +206,8 @@ def _avoided(counts: np.ndarray) -> np.ndarray:
 def uplift_observed(spark: SparkSession, tables_dir: str, store_dir: str | None = None, campaign: str = DEFAULT_CAMPAIGN) -> DataFrame:
     """Whether contacting accounts in order of estimated uplift would have kept
     more of them than random order, with the band that chance alone gives."""
-    return observed_uplift_of(ArmModels(spark, tables_dir, store_dir, campaign).test_scores())
+    scores = ArmModels(spark, tables_dir, store_dir, campaign).test_scores()
+    return observed_uplift_of(scores.select("cliente_id", "uplift", "arm", "y"))
 
 
 def within_budget(accounts: DataFrame, budget: float, rounds: int = BUDGET_ROUNDS) -> DataFrame:

@@ -139,10 +139,12 @@ def write_clean_accounts(clean: DataFrame, path: str) -> None:
     """Write the clean table partitioned by snapshot_month.
 
     Dynamic partition overwrite replaces only the months present in
-    ``clean``, so re-ingesting one month leaves the others untouched.
+    ``clean``, so re-ingesting one month leaves the others untouched. Rows are
+    brought together by month first, large months in several parts, so tasks don't
+    each write a file for every month.
     """
     (
-        clean.write.mode("overwrite")
+        clean.hint("rebalance", "snapshot_month").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_month")
         .parquet(path)
