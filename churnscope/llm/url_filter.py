@@ -4,8 +4,9 @@ A rule allows or blocks a host with its subdomains below a path. URLs that no ru
 fits are judged by boosted trees that were trained on labelled URLs. The trees see
 lengths, depth, digits, character entropy and parameters of the address, and how
 often labelled URLs with the same host suffix or the same words in the host were
-unwanted. Training leaves a URL's own label out of these shares, so the trees learn
-to do without them for hosts that nobody has labelled.
+unwanted; training leaves a URL's own label out of these shares. The trees lean on
+them: of hosts whose words no labelled URL has, few are blocked, so give labelled URLs
+of the kind that a crawl meets.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ def fitting_rule(rules: Mapping[str, str], host: str = "host", path: str = "path
         inside = (F.col(host) == name) | F.col(host).endswith(f".{name}")
         found = F.struct(F.lit(len(rule)).alias("length"), F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict"))
         fits.append(F.when(inside & F.col(path).startswith(slash + below), found))
-    return F.array_max(F.array_compact(F.array(*fits)))
+    return F.array_max(F.array_compact(F.array(*fits))).cast("struct<length: int, rule: string, verdict: string>")
 
 
 def _host_parts(host: str) -> tuple[list[str], list[str]]:

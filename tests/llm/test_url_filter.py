@@ -44,6 +44,7 @@ def test_rules_and_odd_urls(spark):
         assert (r.host, r.path) == _address(URLS[r.page_id])
         assert r.rule == _rule(r.host, r.path)
         assert r.verdict == (url_filter.RULES[r.rule] if r.rule else "block" if r.p_unwanted > 0.5 else "allow")
+    assert {r.rule for r in url_filter.judge(pages, url_filter.example_urls(spark), {}).collect()} == {None}
     assert url_filter.judge(pages.limit(0), url_filter.example_urls(spark)).count() == 0
 
 
