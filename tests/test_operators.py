@@ -226,7 +226,7 @@ def test_psi_of_a_sample_against_itself_is_zero(spark):
 
 def brute_ks(a, b):
     values = sorted(set(a) | set(b))
-    fa = lambda v: sum(1 for x in a if x <= v) / len(a)  # noqa-free small helper
+    fa = lambda v: sum(1 for x in a if x <= v) / len(a)
     fb = lambda v: sum(1 for x in b if x <= v) / len(b)
     return max(abs(fa(v) - fb(v)) for v in values)
 
