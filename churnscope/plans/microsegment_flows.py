@@ -7,6 +7,7 @@ cluster passes its identity on to its partner.
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import permutations
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.plans.drift_history import snapshot_months
-from churnscope.plans.models import CLUSTER_COLUMNS, microsegment_labels
+from churnscope.plans.models import CLUSTER_COLUMNS, fit_together, microsegment_labels
 from churnscope.plans.scoring import scored_features
 from churnscope.session import checkpoint_root, fresh_work_path
 from churnscope.sources.catalog import Tables
@@ -90,14 +91,18 @@ def microsegment_flows(spark: SparkSession, tables_dir: str, out_path: str | Non
     """
     checkpoint_root(spark)
     tables = Tables(spark, tables_dir)
-    months, clustered = [], []
-    for month in snapshot_months(tables):
+
+    def labelled(month) -> DataFrame | None:
         scored = scored_features(tables, month).checkpoint()
         labels, wcss = microsegment_labels(scored)
-        if wcss is not None:
-            values = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in CLUSTER_COLUMNS]
-            months.append(month)
-            clustered.append(scored.select("cliente_id", *values).join(labels.withColumnRenamed("microsegmento", "label"), "cliente_id").checkpoint())
+        if wcss is None:
+            return None
+        values = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in CLUSTER_COLUMNS]
+        return scored.select("cliente_id", *values).join(labels.withColumnRenamed("microsegmento", "label"), "cliente_id").checkpoint()
+
+    every = snapshot_months(tables)
+    found_months = {m: rows for m, rows in zip(every, fit_together(spark, [partial(labelled, m) for m in every])) if rows is not None}
+    months, clustered = list(found_months), list(found_months.values())
     found = spark.createDataFrame([], "periodo date, cliente_id string, identidad int")
     for month, rows, named in zip(months, clustered, followed_clusters(clustered)):
         identity = F.create_map(*[F.lit(v).cast("int") for pair in named.items() for v in pair])
