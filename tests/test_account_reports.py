@@ -193,3 +193,14 @@ def test_counterfactual_search_moves_a_feature_again(spark):
     model = GBTClassifier(maxIter=8, maxDepth=4, seed=1).fit(labelled)
     scored = model.transform(data).toPandas()
     assert read_trees(model).scores(np.array(scored["x"].tolist())) == pytest.approx([p[1] for p in scored["probability"]], abs=1e-12)
+
+
+def test_profiles_of_several_features_come_from_one_pass(spark):
+    rows = spark.range(200).select(
+        (F.col("id") / 200).alias("churn_score"), F.col("id").alias("dias_sin_login"), F.when(F.col("id") % 3 > 0, F.col("id") % 7).alias("delta_nps")
+    )
+    both = explain.dependency_profiles_of(rows, ["dias_sin_login", "delta_nps"]).collect()
+    for feature in ("dias_sin_login", "delta_nps"):
+        alone = explain.dependency_profile_of(rows, feature).collect()
+        together = [r[1:] for r in both if r["feature"] == feature]
+        assert sorted(r[:3] for r in alone) == sorted(r[:3] for r in together) and len(alone) > 3
