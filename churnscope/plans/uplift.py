@@ -8,6 +8,8 @@ scored by a model that saw it.
 from __future__ import annotations
 
 import decimal
+import threading
+from functools import partial
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,6 +26,7 @@ from churnscope.plans.models import (
     UPLIFT_GB,
     ModelStore,
     assembler,
+    fit_together,
     input_fingerprint,
     month_feature_rows,
     probability_of_churn,
@@ -69,13 +72,15 @@ class ArmModels:
         self.store = ModelStore(spark, store_dir)
         self.fingerprint = input_fingerprint(spark, [self.tables.path("accounts"), self.tables.path("campaign_assignments")])
         self._rows: DataFrame | None = None
+        self._rows_lock = threading.Lock()
 
     @property
     def rows(self) -> DataFrame:
         """The campaign's accounts with arm, outcome y and split."""
-        if self._rows is None:
-            self._rows = campaign_rows(self.tables, self.campaign).checkpoint()
-        return self._rows
+        with self._rows_lock:
+            if self._rows is None:
+                self._rows = campaign_rows(self.tables, self.campaign).checkpoint()
+            return self._rows
 
     def _model(self, arm: str) -> PipelineModel:
         def fit():
@@ -89,8 +94,9 @@ class ArmModels:
     def score(self, accounts: DataFrame) -> DataFrame:
         """``accounts`` with p_treat, p_control and uplift, their difference."""
         made = ["features", "rawPrediction", "probability", "prediction"]
-        for arm, name in ((TREATMENT, "p_treat"), (CONTROL, "p_control")):
-            accounts = self._model(arm).transform(accounts).withColumn(name, probability_of_churn()).drop(*made)
+        fitted = fit_together(accounts.sparkSession, [partial(self._model, arm) for arm in (TREATMENT, CONTROL)])
+        for model, name in zip(fitted, ("p_treat", "p_control")):
+            accounts = model.transform(accounts).withColumn(name, probability_of_churn()).drop(*made)
         return accounts.withColumn("uplift", F.col("p_control") - F.col("p_treat"))
 
     def test_scores(self) -> DataFrame:
@@ -264,10 +270,9 @@ def campaign_plan(spark: SparkSession, tables_dir: str, store_dir: str | None =
 def uplift_table(spark: SparkSession, tables_dir: str, store_dir: str | None = None, campaign: str = DEFAULT_CAMPAIGN,
                  tipo: str = ALL_TYPES, out_path: str | None = None) -> DataFrame:
     """Per-account uplift list with both arms' probabilities and the class."""
-    tables = Tables(spark, tables_dir)
-    scores = uplift_scores(spark, tables_dir, store_dir, campaign)
-    feats = campaign_rows(tables, campaign).select("cliente_id", "segmento", "region", "ltv_estimado", "mrr")
-    table = scores.join(feats, "cliente_id").select(
+    models = ArmModels(spark, tables_dir, store_dir, campaign)
+    feats = models.rows.select("cliente_id", "segmento", "region", "ltv_estimado", "mrr")
+    table = models.test_scores().select("cliente_id", "uplift", "p_control", "p_treat").join(feats, "cliente_id").select(
         "cliente_id",
         "segmento",
         "region",
