@@ -14,7 +14,7 @@ groups:
    flipped (33 variants). Fingerprints that meet nobody are done.
 2. Those that met complete the variant with the other half, one bit left open.
    Three different bits in one half (the other half equal) leave the lowest
-   open and flip one above it.
+   open and flip one above it, of the bits in which close fingerprints differ.
 
 All that meet in a completed variant differ by at most 1 + 2 bits, so no list of
 pairs is needed: groups grow in rounds, in each of which a group keeps two links
@@ -24,6 +24,7 @@ to others that it met.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -149,19 +150,37 @@ def _one_bit_links(met: DataFrame) -> DataFrame:
     return _linked(opened.withColumn("closed", closed), "variant", "open", "closed")
 
 
-def _three_bit_links(met: DataFrame) -> DataFrame:
-    """Links where one half is equal and the other differs in three bits: the
-    lowest is left open and one above it flipped. Three bits leave two of five
-    parts untouched, so only fingerprints that share two parts are tried."""
-    parts = [0x7F, 0x7F << 7, 0x3F << 14, 0x3F << 20, 0x3F << 26]
-    masks = F.array(*[F.lit(a | b).cast("bigint") for i, a in enumerate(parts) for b in parts[i + 1 :]])
+def _sharing_all_but(parts: list[int], rows: DataFrame) -> DataFrame:
+    """Rows (component, variant, rest) that can differ in three bits of the other half
+    from another component with the same variant: three bits leave all but three
+    ``parts`` untouched. ``bits`` are those in which the rows that share them differ."""
+    masks = F.array(*[F.lit(sum(kept)).cast("bigint") for kept in combinations(parts, len(parts) - MAX_BITS)])
+    masked = rows.select("component", "variant", "rest", F.explode(masks).alias("mask"))
+    place = ("variant", "mask", F.col("rest").bitwiseAND(F.col("mask")))
+    same = Window.partitionBy(*place)
+    bits = F.bit_or("rest").over(same).bitwiseXOR(F.bit_and("rest").over(same))
+    shared = masked.select("component", "variant", "rest", bits.alias("bits"), _differ(*place).alias("differ"))
+    return shared.where((F.bit_count("bits") >= MAX_BITS) & F.col("differ")).groupBy("component", "variant", "rest").agg(F.bit_or("bits").alias("bits"))
+
+
+def _three_bit_variants(met: DataFrame) -> DataFrame:
+    """Fingerprints with an equal half and the other one completed: one bit left open
+    and one above it flipped. Five wide parts leave few fingerprints to be compared by
+    eight narrow ones; a dense group has many that share two wide parts by chance."""
     exact = met.where("exact").withColumn("differ", _differ("variant")).where("differ")
-    shared = exact.select("component", "variant", "rest", F.explode(masks).alias("mask")).withColumn("part", F.col("rest").bitwiseAND(F.col("mask")))
-    tried = shared.withColumn("differ", _differ("variant", "mask", "part")).where("differ").select("component", "variant", "rest").distinct()
-    ways = [F.struct(F.lit(i).alias("open"), F.lit(1 << j).cast("bigint").alias("flip")) for i in range(32) for j in range(i + 1, 32)]
-    flipped = tried.select("component", "variant", "rest", F.explode(F.array(*ways)).alias("w"))
+    wide = _sharing_all_but([0x7F, 0x7F << 7, 0x3F << 14, 0x3F << 20, 0x3F << 26], exact)
+    near = _sharing_all_but([0xF << i for i in range(0, 32, 4)], wide)
+    pairs = [(i, 1 << j, 1 << i | 1 << j) for i in range(32) for j in range(i + 1, 32)]
+    ways = F.array(*[F.struct(F.lit(i).alias("open"), *[F.lit(n).cast("bigint").alias(c) for n, c in ((flip, "flip"), (both, "both"))]) for i, flip, both in pairs])
+    differing = F.filter(ways, lambda way: F.col("bits").bitwiseAND(way["both"]) == way["both"])
+    flipped = near.select("component", "variant", "rest", F.explode(differing).alias("w"))
     closed = F.col("rest").bitwiseXOR(F.col("w.flip")).bitwiseAND(F.expr("~shiftleft(1L, w.open)"))
-    return _linked(flipped.select("component", "variant", F.col("w.open").alias("open"), closed.alias("closed")), "variant", "open", "closed")
+    return flipped.select("component", "variant", F.col("w.open").alias("open"), closed.alias("closed"))
+
+
+def _three_bit_links(met: DataFrame) -> DataFrame:
+    """Links where one half is equal and the other differs in three bits."""
+    return _linked(_three_bit_variants(met), "variant", "open", "closed")
 
 
 def near_components(fingerprints: DataFrame) -> DataFrame:

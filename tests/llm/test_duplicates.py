@@ -80,6 +80,17 @@ def test_one_dense_group_of_fingerprints_and_its_outliers(spark):
     assert found == expected and 1 < len(set(found)) < 3000
 
 
+def test_only_close_fingerprints_of_a_crowded_half_are_completed(spark):
+    draw = random.Random(9)
+    # All have one half and 14 bits of the other in common; two differ in three bits.
+    crowd = [draw.getrandbits(18) << 14 for _ in range(40)]
+    crowd = [v for i, v in enumerate(crowd) if all((v ^ w).bit_count() > 5 for w in crowd[:i])]
+    rests = [*crowd, crowd[0] ^ (1 << 3 | 1 << 9 | 1 << 30)]
+    met = spark.createDataFrame([(i, 7, True, rest) for i, rest in enumerate(rests)], "component bigint, variant bigint, exact boolean, rest bigint")
+    assert len(crowd) > 5 and simhash._three_bit_variants(met).count() < 50 * len(rests)
+    assert {(r.a, r.b) for r in simhash._three_bit_links(met).collect()} == {(0, len(crowd)), (len(crowd), 0)}
+
+
 def test_near_duplicates_keep_one_row_of_each_group(documents, odd_documents):
     base = " ".join(f"word{i}" for i in range(400))
     kept = simhash.drop_near_duplicates(documents([(3, base), (2, base + " end"), (1, "something else entirely"), (3, base)]))
