@@ -21,7 +21,7 @@ from churnscope.llm.documents import read_documents, text_slices
 BUCKETS = 1 << 16
 SMOOTHING = 0.1
 #: Text bytes scored at once; each character takes a row of scores.
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 17
 UNKNOWN = "und"
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 _SHIFT = np.uint32(16)
@@ -78,6 +78,20 @@ def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
+def _posterior(texts: list[str | None], log_probability: np.ndarray) -> np.ndarray:
+    """Probability of each language (column) for each text."""
+    table, prior = log_probability[:-1], log_probability[-1]
+    grams, starts = _features(texts)
+    per_char = np.zeros((len(grams) + 2, len(prior)), np.float32)
+    np.add(table[grams[:, 0]], table[grams[:, 1]], out=per_char[:-2])
+    # From each text's start to before its two blanks; [::2] drops the blanks.
+    cuts = np.stack((starts[:-1], starts[1:] - 2), axis=1).ravel()
+    sums = np.add.reduceat(per_char, cuts, axis=0, dtype=np.float64)[::2]
+    scores = sums * (cuts[1::2] > cuts[::2])[:, None] + prior
+    scores = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return scores / scores.sum(axis=1, keepdims=True)
+
+
 def predict(docs: DataFrame, langs: list[str], log_probability: np.ndarray, keep: list[str]) -> DataFrame:
     """The columns ``keep`` with ``lang_pred`` and ``score``, the posterior
     probability of the language. A text that is null or has no letter is
@@ -85,31 +99,24 @@ def predict(docs: DataFrame, langs: list[str], log_probability: np.ndarray, keep
     model = docs.sparkSession.sparkContext.broadcast(log_probability)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, prior = model.value[:-1], model.value[-1]
         for batch in text_slices(batches, "text", SLICE_BYTES):
-            grams, starts = _features(batch.column("text").to_pylist())
-            per_char = table[grams[:, 0]] + table[grams[:, 1]]
-            # From each text's start to before its two blanks; [::2] drops the blanks.
-            cuts = np.stack((starts[:-1], starts[1:] - 2), axis=1).ravel()
-            sums = np.add.reduceat(np.vstack((per_char, np.zeros((2, len(langs)), np.float32))), cuts, axis=0, dtype=np.float64)[::2]
-            scores = sums * (cuts[1::2] > cuts[::2])[:, None] + prior
-            scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-            scores /= scores.sum(axis=1, keepdims=True)
+            scores = _posterior(batch.column("text").to_pylist(), model.value)
             best = scores.argmax(axis=1)
             letters = batch.column("has_letter").to_pylist()
             yield pa.RecordBatch.from_arrays(
                 [
-                    *[batch.column(f"keep_{i}") for i in range(len(keep))],
+                    *[batch.column("text" if c == "text" else f"keep_{i}") for i, c in enumerate(keep)],
                     pa.array([langs[i] if known else UNKNOWN for i, known in zip(best, letters)], pa.string()),
                     pa.array(np.where(letters, scores[np.arange(len(best)), best], 0.0), pa.float64()),
                 ],
                 [*[f"keep_{i}" for i in range(len(keep))], "lang_pred", "score"],
             )
 
-    kept = [F.col(f"`{c}`").alias(f"keep_{i}") for i, c in enumerate(keep)]
+    # Texts are most of the data: they go to the tasks' Python workers once.
+    kept = [F.col(f"`{c}`").alias(f"keep_{i}") for i, c in enumerate(keep) if c != "text"]
     if not langs:
         return docs.select(*[F.col(f"`{c}`") for c in keep], F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    rows = docs.select(*kept, "text" if "text" not in keep else F.col("text"), _has_letter().alias("has_letter"))
+    rows = docs.select(*kept, "text", _has_letter().alias("has_letter"))
     types = ", ".join(f"keep_{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(keep))
     found = rows.mapInArrow(run, f"{types}, lang_pred string, score double")
     return found.select(*[F.col(f"keep_{i}").alias(c) for i, c in enumerate(keep)], "lang_pred", "score")
@@ -140,7 +147,8 @@ def drop_unknown_language(docs: DataFrame) -> DataFrame:
     langs, model = train(docs.where(~held_out()))
     if not langs:
         return docs.where(_has_letter())
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     # Only a text without a letter has score 0; a learned label may itself be ``und``.
-    found = predict(packed, langs, model, ["row"]).where("score > 0")
-    return found.select(*[F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
+    found = predict(docs.select(others.alias("row"), "text"), langs, model, ["row", "text"]).where("score > 0")
+    named = {"text": F.col("text"), "lang": F.coalesce("row.lang", "lang_pred")}
+    return found.select(*[named.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

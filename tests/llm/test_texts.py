@@ -5,14 +5,17 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from churnscope.llm import byte_bpe, id_files, language, mixing, personal_data, sharding
+from churnscope.llm.documents import text_slices
 
 ODD_TEXTS = ["", " ", "  a  b \n\n c", "\x1c\x1d!a\x85b\xa0c", "a" * 3000, "日本語 漢字 " * 40, "it's we'll 'S", "\n \n x", "a　 b", "😀 👩‍👩‍👧", "<|endoftext|>", "tab\tand\0nul"]
 
@@ -31,6 +34,17 @@ def test_languages_of_held_out_documents(spark, medium_dir):
     assert len(held) > 200 and (held.lang == held.lang_pred).mean() > 0.98
 
 
+def test_scoring_languages_takes_little_memory():
+    texts = pa.RecordBatch.from_pydict({"text": ["ab cd " * 10_000] * 16})
+    model = np.zeros((language.BUCKETS + 1, 12), np.float32)
+    tracemalloc.start()
+    found = [language._posterior(part.column("text").to_pylist(), model) for part in text_slices([texts], "text", language.SLICE_BYTES)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(np.concatenate(found), np.full((16, 12), 1 / 12))
+    assert peak < 40 << 20
+
+
 def test_texts_without_letters_have_no_language(odd_documents):
     kept = language.drop_unknown_language(odd_documents)
     assert kept.columns == odd_documents.columns
