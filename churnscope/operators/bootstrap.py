@@ -57,9 +57,11 @@ def ranking_gaps(pairs: DataFrame) -> DataFrame:
 
     ``gap`` is the share of the other class that the champion ranks correctly
     against the account, minus the challenger's. Its mean over either class is
-    the exact AUC difference. Materialised once for the passes that follow.
+    the exact AUC difference. Materialised once for the passes that follow, as are
+    the pairs, which are read three times.
     """
     checkpoint_root(pairs.sparkSession)
+    pairs = pairs.checkpoint()
     shares = pairs.join(_ranked_shares(pairs, "s_champ"), "s_champ").join(_ranked_shares(pairs, "s_chall"), "s_chall")
     gap = F.when(F.col("y") == 1, F.col("s_champ_pos") - F.col("s_chall_pos")).otherwise(
         F.col("s_champ_neg") - F.col("s_chall_neg")

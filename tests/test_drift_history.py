@@ -110,3 +110,12 @@ def test_new_months_leave_stored_ones_alone(spark, small_dir, tmp_path, monkeypa
     after = drift_history.drift_between_months(spark, small_dir, store)
     assert read == [months[2]] and len(before) == 29 and after.count() == 3 * 29
     assert set(before) == set(after.where(F.col("periodo_b") == months[1]).collect())
+
+
+def test_scores_of_a_month_are_read_once(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda y: read.add(1) or y, "int").asNondeterministic()
+    rows = spark.createDataFrame([(f"a{i}", i % 2, i / 10, i * 3 % 10 / 10) for i in range(10)], "cliente_id string, y int, s_champ double, s_chall double")
+    monkeypatch.setattr(drift_history, "paired_rows", lambda tables, month: rows.withColumn("y", seen("y")))
+    found = drift_history._month_evidence(None, dt.date(2026, 1, 1)).first()
+    assert found["n"] == 10 and read.value == 10
